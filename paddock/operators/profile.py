@@ -25,14 +25,18 @@ def _unfold(agg_row: DataFrame, items: Sequence[dict[str, Column]]) -> DataFrame
     return agg_row.select(F.inline(F.array(*[F.struct(*[c.alias(k) for k, c in it.items()]) for it in items])))
 
 
-def column_report(df: DataFrame, table: str | None = None, count_nulls: bool = True) -> DataFrame:
-    """One row per column: [table_name,] column_name, ordinal (1-based), dtype (lower case) and null_count.
+def column_report(df: DataFrame, table: str | None = None, count: str = "null_count") -> DataFrame:
+    """One row per column: [table_name,] column_name, ordinal (1-based), dtype (lower case) and a count.
 
+    ``count`` is ``"null_count"`` (cells that are NULL) or ``"non_null_count"``.
     Zero counts are kept.  The type names come from the analysed schema, with
     no job; the counts from a single aggregate over the table.
     """
     fields = df.schema.fields
-    aggs = [F.count_if(_q(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)]
+    if count == "null_count":
+        aggs = [F.count_if(_q(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)]
+    else:
+        aggs = [F.count(_q(f.name)).alias(f"n{i}") for i, f in enumerate(fields)]
     row = df.agg(*aggs) if aggs else df.agg(F.count(F.lit(1)).alias("_rows"))
     items = []
     for i, f in enumerate(fields):
@@ -42,12 +46,12 @@ def column_report(df: DataFrame, table: str | None = None, count_nulls: bool = T
         item["column_name"] = F.lit(f.name)
         item["ordinal"] = F.lit(i + 1)
         item["dtype"] = F.lit(f.dataType.simpleString())
-        item["null_count"] = F.col(f"n{i}").cast("bigint")
+        item[count] = F.col(f"n{i}").cast("bigint")
         items.append(item)
     if not items:
         return row.where(F.lit(False)).select(
             F.lit(table).alias("table_name"), F.lit("").alias("column_name"), F.lit(0).alias("ordinal"),
-            F.lit("").alias("dtype"), F.lit(0).cast("bigint").alias("null_count"),
+            F.lit("").alias("dtype"), F.lit(0).cast("bigint").alias(count),
         )
     return _unfold(row, items)
 

@@ -63,3 +63,44 @@ def assert_same(df, root: str, sql: str, ordered: bool = False):
     assert len(got) == len(exp), (len(got), len(exp))
     for a, b in zip(got, exp):
         assert a == b, (a, b)
+
+
+def parquet_rows(root: str, table: str, columns: str = "*"):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    cur = con.execute(f"SELECT {columns} FROM read_parquet('{os.path.join(root, table + '.parquet')}')")
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, r)) for r in cur.fetchall()]
+
+
+def split_csv(line: str):
+    """Fields of one CSV line: commas split outside double quotes, backslash escapes inside them.
+
+    Empty fields (quoted or not) are None.
+    """
+    fields, cur, quoted, i, was_quoted = [], [], False, 0, False
+    while i < len(line):
+        ch = line[i]
+        if quoted:
+            if ch == "\\" and i + 1 < len(line):
+                cur.append(line[i + 1])
+                i += 2
+                continue
+            if ch == '"':
+                quoted = False
+            else:
+                cur.append(ch)
+        elif ch == '"' and not cur:
+            quoted, was_quoted = True, True
+        elif ch == ",":
+            fields.append("".join(cur) or None)
+            cur, was_quoted = [], False
+        else:
+            cur.append(ch)
+        i += 1
+    fields.append("".join(cur) or None)
+    return fields
+
+
+def fit(fields, width):
+    return (fields + [None] * width)[:width]

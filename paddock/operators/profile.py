@@ -114,12 +114,20 @@ def approx_distinct(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     inside a 5% error.  Values are compared as stored (no case or space folding).
     """
     fields = df.schema.fields
-    aggs = [F.approx_count_distinct(_q(f.name), rsd).alias(f"d{i}") for i, f in enumerate(fields)]
-    items = [
-        {"table_name": F.lit(table), "column_name": F.lit(f.name), "approx_distinct": F.col(f"d{i}").cast("bigint")}
-        for i, f in enumerate(fields)
-    ]
-    return _unfold(df.agg(*aggs), items)
+    # Each row is unfolded into (column, 64-bit hash of its value): one sketch per
+    # column group, merged partially inside each task, and a plan whose size does
+    # not grow with the sketch's register count times the number of columns.
+    cells = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.when(_q(f.name).isNotNull(), F.xxhash64(_q(f.name))).alias("h"))
+            for i, f in enumerate(fields)
+        ]
+    )
+    est = df.select(F.inline(cells)).groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
+    return F.broadcast(names).join(est, "i", "left").select(
+        F.lit(table).alias("table_name"), "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
+    )
 
 
 def top_values(df: DataFrame, table: str, k: int = 5) -> DataFrame:

@@ -299,6 +299,45 @@ def stint_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Categories of agreement between a lap's time text and its milliseconds text.
+CONSISTENCY_CATEGORIES = ("equal", "differ", "time_only", "ms_only", "neither")
+
+
+def lap_time_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """How many lap rows state the same duration in their time text and their milliseconds text.
+
+    One global aggregate (partial counts per task) unfolded into the five
+    categories, zeros included.
+    """
+    lt = read_table(spark, root, "lap_times")
+    t, m = elapsed_millis("time"), as_int("milliseconds").cast("bigint")
+    cases = {
+        "equal": t.isNotNull() & m.isNotNull() & (t == m),
+        "differ": t.isNotNull() & m.isNotNull() & (t != m),
+        "time_only": t.isNotNull() & m.isNull(),
+        "ms_only": t.isNull() & m.isNotNull(),
+        "neither": t.isNull() & m.isNull(),
+    }
+    counts = lt.agg(*[F.count_if(cases[c]).alias(c) for c in CONSISTENCY_CATEGORIES])
+    return counts.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).cast("bigint").alias("row_count")) for c in CONSISTENCY_CATEGORIES]))
+    )
+
+
+def approx_lap_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lap time of every race.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per race whose rank
+    error is at most n/``accuracy``, and every value it returns is an actual
+    lap time.  One shuffle by race for the de-duplication; the sketch reuses it.
+    """
+    laps = lap_rows(spark, root, by=("raceId",)).where(F.col("ms").isNotNull())
+    q = F.percentile_approx("ms", [0.5, 0.9, 0.99], accuracy)
+    return laps.groupBy("raceId").agg(F.count("ms").alias("timed_laps"), q.alias("q")).select(
+        "raceId", "timed_laps", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms")
+    )
+
+
 # --- pit stops -----------------------------------------------------------
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -570,6 +609,15 @@ FROM e a JOIN e b ON a.raceId = b.raceId AND a.constructorId = b.constructorId A
 GROUP BY 1, 2
 """
 
+LAP_TIME_CONSISTENCY_CHECK_SQL = f"""
+WITH t AS (SELECT {duck_elapsed('time')} AS t, {_duck_ms()} AS m FROM lap_times),
+c AS (SELECT CASE WHEN t IS NOT NULL AND m IS NOT NULL AND t = m THEN 'equal'
+                  WHEN t IS NOT NULL AND m IS NOT NULL THEN 'differ'
+                  WHEN t IS NOT NULL THEN 'time_only' WHEN m IS NOT NULL THEN 'ms_only' ELSE 'neither' END AS category FROM t),
+k AS (SELECT unnest(['equal', 'differ', 'time_only', 'ms_only', 'neither']) AS category)
+SELECT k.category, count(c.category) AS row_count FROM k LEFT JOIN c USING (category) GROUP BY 1
+"""
+
 RACE_WEEKEND_SCHEDULE_SQL = f"""
 WITH u AS (
   SELECT raceId, 'fp1' AS session, fp1_date AS d, fp1_time AS t FROM races UNION ALL

@@ -15,15 +15,14 @@ applies that archive again in full, and nothing is ever deleted.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_double, as_int
 from paddock.functions.markers import without_marker
+from paddock.operators.store import SnapshotTable
 from paddock.sources.delivery import assembled_table
 
 STANDINGS_MEMBER_TABLE = "driver_standings"
@@ -83,60 +82,22 @@ def public_columns(df: DataFrame) -> DataFrame:
     return df.select(*STANDINGS_COLUMNS, "archive")
 
 
-class StandingsStore:
-    """A stored standings table with the list of archives applied to it."""
+class StandingsStore(SnapshotTable):
+    """The stored standings table; its commit labels are the archives applied so far."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def _head(self) -> tuple[int, str | None]:
-        log = self.log()
-        if log is None:
-            return 0, None
-        row = log.agg(F.max(F.struct("version", "snapshot")).alias("h")).first()
-        if row is None or row.h is None:
-            return 0, None
-        return int(row.h.version), row.h.snapshot
+        super().__init__(spark, root, TYPED_SCHEMA)
 
     def applied(self) -> set[str]:
-        log = self.log()
-        if log is None:
-            return set()
-        return {r.archive for r in log.select("archive").distinct().collect()}
-
-    def current(self) -> DataFrame:
-        """The stored standings of the last committed version (empty before the first)."""
-        _, snapshot = self._head()
-        if snapshot is None:
-            return self.spark.createDataFrame([], TYPED_SCHEMA)
-        return self.spark.read.parquet(snapshot)
+        return self.labels()
 
     def apply(self, typed_lines: DataFrame, archives: Iterable[tuple[str, object]]) -> int:
         """Merge the lines of ``archives`` ((name, delivered_at) pairs) and commit them as one new version."""
         archives = list(archives)
         if not archives:
-            return self._head()[0]
-        version, _ = self._head()
-        names = [a for a, _ in archives]
-        updates = typed_lines.where(F.col("archive").isin(names))
-        snapshot = f"{self.root}/data/v{version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        merge(self.current(), updates).write.mode("errorifexists").parquet(snapshot)
-        entries = [(version + 1, snapshot, a, d) for a, d in archives]
-        self.spark.createDataFrame(entries, "version bigint, snapshot string, archive string, delivered_at timestamp").write.mode(
-            "append"
-        ).parquet(self.log_path)
-        return version + 1
+            return self.head()[0]
+        updates = typed_lines.where(F.col("archive").isin([a for a, _ in archives]))
+        return self.commit(merge(self.current(), updates), archives)
 
 
 def pending_archives(typed_lines: DataFrame, store: StandingsStore) -> list[tuple[str, object]]:

@@ -26,6 +26,94 @@ DATETIME_PREFIX = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T\s]|$)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL text of each conversion, applied to the SQL text ``x`` of its input.  Used
+# for named columns: one expression per column keeps plan building cheap on
+# wide tables.  The Column functions below state the same rules.
+
+def _sql_stripped(x: str) -> str:
+    return f"regexp_replace(CAST({x} AS STRING), {sql_literal(r'^\s+|\s+$')}, '')"
+
+
+def sql_int(x: str, to: str = "int") -> str:
+    t = _sql_stripped(x)
+    whole = f"concat(regexp_extract({t}, {sql_literal('^([+-]?)')}, 1), '0', regexp_extract({t}, {sql_literal('^[+-]?([0-9]*)')}, 1))"
+    return f"CASE WHEN {t} RLIKE {sql_literal(INTEGER_TEXT)} THEN TRY_CAST({whole} AS {to.upper()}) END"
+
+
+def sql_double(x: str) -> str:
+    t = _sql_stripped(x)
+    return f"CASE WHEN {t} RLIKE {sql_literal(DECIMAL_TEXT)} OR {t} = 'NaN' THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def sql_date(x: str) -> str:
+    t = f"CAST({x} AS STRING)"
+    return f"CASE WHEN {t} RLIKE {sql_literal(DATE_PREFIX)} THEN TRY_CAST({t} AS DATE) END"
+
+
+def sql_local_datetime(x: str) -> str:
+    t = f"CAST({x} AS STRING)"
+    ok = f"({t} RLIKE {sql_literal(DATETIME_PREFIX)} OR {t} RLIKE {sql_literal(r'^\s*[0-9]{4}\s*$')})"
+    return f"CASE WHEN {ok} THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END"
+
+
+def sql_timestamp(x: str) -> str:
+    n = sql_local_datetime(x)
+    return (
+        f"timestamp_micros(CAST(unix_date(CAST({n} AS DATE)) AS BIGINT) * {_MICROS_PER_DAY}"
+        f" + CAST(hour({n}) * 3600 + minute({n}) * 60 AS BIGINT) * 1000000"
+        f" + CAST(extract(SECOND FROM {n}) * 1000000 AS BIGINT))"
+    )
+
+
+def sql_clock_seconds(x: str) -> str:
+    t = f"CAST({x} AS STRING)"
+    pat = sql_literal(CLOCK_TEXT)
+    h = f"TRY_CAST(regexp_extract({t}, {pat}, 1) AS INT)"
+    m = f"TRY_CAST(regexp_extract({t}, {pat}, 2) AS INT)"
+    sec = f"TRY_CAST(regexp_extract({t}, {pat}, 3) AS INT)"
+    return f"CASE WHEN {t} RLIKE {pat} AND {h} <= 23 THEN {h} * 3600 + {m} * 60 + {sec} END"
+
+
+def sql_clock(x: str) -> str:
+    return f"timestamp_seconds(CAST({sql_clock_seconds(x)} AS BIGINT))"
+
+
+def sql_elapsed(x: str) -> str:
+    t = f"CAST({x} AS STRING)"
+    pat = sql_literal(ELAPSED_TEXT)
+
+    def part(i: int) -> str:
+        g = f"regexp_extract({t}, {pat}, {i})"
+        return f"(CASE WHEN {g} = '' THEN CAST(0 AS BIGINT) ELSE TRY_CAST({g} AS BIGINT) END)"
+
+    total = (
+        f"try_add(try_add(try_multiply({part(1)}, 3600000), try_multiply({part(2)}, 60000)),"
+        f" try_add(try_multiply({part(3)}, 1000), {part(4)}))"
+    )
+    return f"CASE WHEN {t} RLIKE {pat} THEN {total} END"
+
+
+SQL_CONVERTERS = {
+    "int": lambda x: sql_int(x, "int"),
+    "bigint": lambda x: sql_int(x, "bigint"),
+    "double": sql_double,
+    "string": lambda x: f"CAST({x} AS STRING)",
+    "date": sql_date,
+    "timestamp": sql_timestamp,
+    "clock": sql_clock,
+    "elapsed_ms": sql_elapsed,
+}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,6 +134,8 @@ def as_int(c: Column | str, to: str = "int") -> Column:
     (``10.0`` gives 10, ``-1.9`` gives -1, ``.5`` gives 0).  Exponents, junk and
     values outside the target range give NULL.  Surrounding space is ignored.
     """
+    if isinstance(c, str):
+        return F.expr(sql_int(quote_name(c), to))
     t = strip_space(c)
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
@@ -59,6 +149,8 @@ def as_bigint(c: Column | str) -> Column:
 
 def as_double(c: Column | str) -> Column:
     """Decimal or exponent text to DOUBLE; ``NaN`` is allowed, clocks and junk are not."""
+    if isinstance(c, str):
+        return F.expr(sql_double(quote_name(c)))
     t = strip_space(c)
     return F.when(t.rlike(DECIMAL_TEXT) | (t == F.lit("NaN")), t.try_cast("double"))
 
@@ -74,6 +166,8 @@ def as_date(c: Column | str) -> Column:
     Reads ``yyyy-MM-dd``, unpadded ``yyyy-M-d``, a bare year and a date followed
     by a time of day.  Impossible dates and junk give NULL.
     """
+    if isinstance(c, str):
+        return F.expr(sql_date(quote_name(c)))
     t = _text(c)
     return F.when(t.rlike(DATE_PREFIX), t.try_cast("date"))
 
@@ -102,11 +196,15 @@ def local_to_utc_instant(ntz: Column) -> Column:
 
 def as_timestamp(c: Column | str) -> Column:
     """Date or date-and-time text to a TIMESTAMP read as UTC; midnight for a bare date."""
+    if isinstance(c, str):
+        return F.expr(sql_timestamp(quote_name(c)))
     return local_to_utc_instant(as_local_datetime(c))
 
 
 def clock_seconds(c: Column | str) -> Column:
     """Seconds after midnight of clock text ``H:MM:SS`` (hour 0-23), else NULL."""
+    if isinstance(c, str):
+        return F.expr(sql_clock_seconds(quote_name(c)))
     t = _text(c)
     h = F.regexp_extract(t, CLOCK_TEXT, 1).try_cast("int")
     m = F.regexp_extract(t, CLOCK_TEXT, 2).try_cast("int")
@@ -119,6 +217,8 @@ def clock_to_timestamp(c: Column | str) -> Column:
 
     The date is fixed so the value never depends on the day the job runs.
     """
+    if isinstance(c, str):
+        return F.expr(sql_clock(quote_name(c)))
     return F.timestamp_seconds(clock_seconds(c).cast("bigint"))
 
 
@@ -142,6 +242,8 @@ def elapsed_millis(c: Column | str) -> Column:
     h*3600000 + m*60000 + s*1000 + SSS; anything else (signs, junk, markers)
     gives NULL.  Overflow gives NULL.
     """
+    if isinstance(c, str):
+        return F.expr(sql_elapsed(quote_name(c)))
     t = _text(c)
 
     def part(i: int) -> Column:
@@ -180,6 +282,19 @@ CONVERTER_TYPES = {
 }
 
 
+def convert_sql(name: str, kind: str, source_type: str = "string") -> str:
+    """SQL text converting the named column (current simple type ``source_type``) with converter ``kind``."""
+    x = quote_name(name)
+    numeric = source_type in ("tinyint", "smallint", "int", "bigint", "float", "double") or source_type.startswith("decimal")
+    if source_type == CONVERTER_TYPES[kind] and kind not in ("clock", "elapsed_ms"):
+        return x
+    if numeric and kind in ("int", "bigint", "double"):
+        return f"TRY_CAST({x} AS {kind.upper()})"
+    if kind not in SQL_CONVERTERS:
+        raise ValueError(f"unknown converter {kind!r}")
+    return SQL_CONVERTERS[kind](x)
+
+
 def convert(c: Column | str, kind: str, source_type: str = "string") -> Column:
     """Apply the named converter to a column whose current simple type is ``source_type``.
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paddock.functions.casts import quote_name, sql_literal
+
 MARKER = "\\N"
 
 
@@ -34,10 +36,14 @@ def normalize_nulls(df: DataFrame, markers: Iterable[str] = (MARKER,)) -> DataFr
     row count and applying it twice equals applying it once.  One projection
     over the input, so it fuses with the scan and whatever follows.
     """
-    markers = list(markers)
-    changes = {
-        f.name: without_marker(F.col(f"`{f.name}`"), markers)
-        for f in df.schema.fields
-        if isinstance(f.dataType, StringType)
-    }
-    return df.withColumns(changes) if changes else df
+    listed = ", ".join(sql_literal(m) for m in markers)
+    exprs = []
+    changed = False
+    for f in df.schema.fields:
+        q = quote_name(f.name)
+        if isinstance(f.dataType, StringType):
+            exprs.append(f"CASE WHEN {q} IN ({listed}) THEN NULL ELSE {q} END AS {q}")
+            changed = True
+        else:
+            exprs.append(q)
+    return df.selectExpr(*exprs) if changed else df

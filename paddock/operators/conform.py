@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from paddock.functions.casts import CONVERTER_TYPES, convert
+from paddock.functions.casts import CONVERTER_TYPES, convert_sql, quote_name, sql_literal
 from paddock.functions.markers import MARKER, normalize_nulls
 
 
@@ -23,9 +23,17 @@ def conform(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
     the table's column order is kept.  A value that cannot be read becomes
     NULL and its row stays.  One projection, fused with the scan.
     """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    changes = {name: convert(_q(name), kind, types[name]) for name, kind in contract.items() if name in types}
-    return df.withColumns(changes) if changes else df
+    fields = df.schema.fields
+    if not any(f.name in contract for f in fields):
+        return df
+    exprs = []
+    for f in fields:
+        q = quote_name(f.name)
+        if f.name in contract:
+            exprs.append(f"{convert_sql(f.name, contract[f.name], f.dataType.simpleString())} AS {q}")
+        else:
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def clean_and_conform(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
@@ -38,8 +46,8 @@ def conform_dataset(tables: Mapping[str, DataFrame], contracts: Mapping[str, Map
     return {name: clean_and_conform(df, contracts.get(name, {})) for name, df in tables.items()}
 
 
-def failed_cells(df: DataFrame, contract: Mapping[str, str], skip_text: bool = True) -> list[tuple[str, Column, Column]]:
-    """For each declared column: (name, raw text, failed flag).
+def failed_cells(df: DataFrame, contract: Mapping[str, str], skip_text: bool = True) -> list[tuple[str, str, str]]:
+    """For each declared column: (name, SQL of its raw text, SQL of its failed flag).
 
     A cell fails when it is present (not NULL, not the marker) but its
     conversion gives NULL.  Declared text columns cannot fail and are left out
@@ -52,10 +60,9 @@ def failed_cells(df: DataFrame, contract: Mapping[str, str], skip_text: bool = T
             continue
         if skip_text and CONVERTER_TYPES[kind] == "string":
             continue
-        raw = _q(name)
-        text = raw.cast("string")
-        present = raw.isNotNull() & ~(text == F.lit(MARKER))
-        failed = present & convert(raw, kind, types[name]).isNull()
+        q = quote_name(name)
+        text = f"CAST({q} AS STRING)"
+        failed = f"({q} IS NOT NULL AND {text} <> {sql_literal(MARKER)} AND ({convert_sql(name, kind, types[name])}) IS NULL)"
         out.append((name, text, failed))
     return out
 
@@ -70,12 +77,9 @@ def cast_failures(df: DataFrame, table: str, contract: Mapping[str, str]) -> Dat
     schema = "table_name string, column_name string, failures bigint, distinct_failures bigint, example string"
     if not cells:
         return df.sparkSession.createDataFrame([], schema)
-    unfolded = F.filter(
-        F.array(*[F.struct(F.lit(n).alias("column_name"), t.alias("value"), f.alias("failed")) for n, t, f in cells]),
-        lambda s: s["failed"],
-    )
+    structs = ", ".join(f"named_struct('column_name', {sql_literal(n)}, 'value', {t}, 'failed', {f})" for n, t, f in cells)
     return (
-        df.select(F.explode(unfolded).alias("c"))
+        df.selectExpr(f"explode(filter(array({structs}), c -> c.failed)) AS c")
         .select("c.column_name", "c.value")
         .groupBy("column_name")
         .agg(F.count("*").alias("failures"), F.count_distinct("value").alias("distinct_failures"), F.min("value").alias("example"))
@@ -93,9 +97,9 @@ def tag_failures(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
     cells = failed_cells(df, contract)
     if not cells:
         return df.withColumn("_failed", F.array().cast("array<struct<column_name:string,raw_value:string>>"))
-    arr = F.array(*[F.struct(F.lit(n).alias("column_name"), t.alias("raw_value"), f.alias("failed")) for n, t, f in cells])
-    kept = F.transform(F.filter(arr, lambda s: s["failed"]), lambda s: F.struct(s["column_name"].alias("column_name"), s["raw_value"].alias("raw_value")))
-    return df.withColumn("_failed", kept)
+    structs = ", ".join(f"named_struct('column_name', {sql_literal(n)}, 'raw_value', {t}, 'failed', {f})" for n, t, f in cells)
+    kept = f"transform(filter(array({structs}), c -> c.failed), c -> named_struct('column_name', c.column_name, 'raw_value', c.raw_value))"
+    return df.withColumn("_failed", F.expr(kept))
 
 
 def string_columns(df: DataFrame) -> list[str]:

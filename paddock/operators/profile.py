@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paddock.functions.casts import quote_name, sql_literal
 from paddock.functions.markers import MARKER
 
 
@@ -20,9 +21,10 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _unfold(agg_row: DataFrame, items: Sequence[dict[str, Column]]) -> DataFrame:
-    """Turn the one-row aggregate into one row per item (each item a dict of output columns)."""
-    return agg_row.select(F.inline(F.array(*[F.struct(*[c.alias(k) for k, c in it.items()]) for it in items])))
+def _unfold(agg_row: DataFrame, items: Sequence[dict[str, str]]) -> DataFrame:
+    """Turn the one-row aggregate into one row per item (each item maps output names to SQL text)."""
+    structs = ", ".join("named_struct(" + ", ".join(f"{sql_literal(k)}, {v}" for k, v in it.items()) + ")" for it in items)
+    return agg_row.selectExpr(f"inline(array({structs}))")
 
 
 def column_report(df: DataFrame, table: str | None = None, count: str = "null_count") -> DataFrame:
@@ -34,19 +36,19 @@ def column_report(df: DataFrame, table: str | None = None, count: str = "null_co
     """
     fields = df.schema.fields
     if count == "null_count":
-        aggs = [F.count_if(_q(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)]
+        aggs = [f"count_if({quote_name(f.name)} IS NULL) AS n{i}" for i, f in enumerate(fields)]
     else:
-        aggs = [F.count(_q(f.name)).alias(f"n{i}") for i, f in enumerate(fields)]
-    row = df.agg(*aggs) if aggs else df.agg(F.count(F.lit(1)).alias("_rows"))
+        aggs = [f"count({quote_name(f.name)}) AS n{i}" for i, f in enumerate(fields)]
+    row = df.selectExpr(*aggs) if aggs else df.agg(F.count(F.lit(1)).alias("_rows"))
     items = []
     for i, f in enumerate(fields):
         item = {}
         if table is not None:
-            item["table_name"] = F.lit(table)
-        item["column_name"] = F.lit(f.name)
-        item["ordinal"] = F.lit(i + 1)
-        item["dtype"] = F.lit(f.dataType.simpleString())
-        item[count] = F.col(f"n{i}").cast("bigint")
+            item["table_name"] = sql_literal(table)
+        item["column_name"] = sql_literal(f.name)
+        item["ordinal"] = str(i + 1)
+        item["dtype"] = sql_literal(f.dataType.simpleString())
+        item[count] = f"CAST(n{i} AS BIGINT)"
         items.append(item)
     if not items:
         return row.where(F.lit(False)).select(
@@ -93,18 +95,18 @@ def marker_counts(df: DataFrame, table: str, marker: str = MARKER) -> DataFrame:
         return df.sparkSession.createDataFrame([], schema)
     aggs = []
     for i, c in enumerate(cols):
-        aggs.append(F.count_if(_q(c) == F.lit(marker)).alias(f"m{i}"))
-        aggs.append(F.count_if(_q(c).isNull()).alias(f"n{i}"))
+        aggs.append(f"count_if({quote_name(c)} = {sql_literal(marker)}) AS m{i}")
+        aggs.append(f"count_if({quote_name(c)} IS NULL) AS n{i}")
     items = [
         {
-            "table_name": F.lit(table),
-            "column_name": F.lit(c),
-            "marker_count": F.col(f"m{i}").cast("bigint"),
-            "null_count": F.col(f"n{i}").cast("bigint"),
+            "table_name": sql_literal(table),
+            "column_name": sql_literal(c),
+            "marker_count": f"CAST(m{i} AS BIGINT)",
+            "null_count": f"CAST(n{i} AS BIGINT)",
         }
         for i, c in enumerate(cols)
     ]
-    return _unfold(df.agg(*aggs), items)
+    return _unfold(df.selectExpr(*aggs), items)
 
 
 def approx_distinct(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
@@ -117,13 +119,11 @@ def approx_distinct(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     # Each row is unfolded into (column, 64-bit hash of its value): one sketch per
     # column group, merged partially inside each task, and a plan whose size does
     # not grow with the sketch's register count times the number of columns.
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.when(_q(f.name).isNotNull(), F.xxhash64(_q(f.name))).alias("h"))
-            for i, f in enumerate(fields)
-        ]
+    cells = ", ".join(
+        f"named_struct('i', {i}, 'h', CASE WHEN {quote_name(f.name)} IS NOT NULL THEN xxhash64({quote_name(f.name)}) END)"
+        for i, f in enumerate(fields)
     )
-    est = df.select(F.inline(cells)).groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    est = df.selectExpr(f"inline(array({cells}))").groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
     names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
     return F.broadcast(names).join(est, "i", "left").select(
         F.lit(table).alias("table_name"), "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
@@ -142,10 +142,10 @@ def top_values(df: DataFrame, table: str, k: int = 5) -> DataFrame:
     schema = "table_name string, column_name string, rank int, value string, occurrences bigint"
     if not cols:
         return df.sparkSession.createDataFrame([], schema)
-    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).alias("value")) for c in cols])).alias("c"))
+    structs = ", ".join(f"named_struct('column_name', {sql_literal(c)}, 'value', {quote_name(c)})" for c in cols)
+    cells = df.selectExpr(f"inline(array({structs}))")
     counts = (
-        cells.select("c.column_name", "c.value")
-        .where(F.col("value").isNotNull())
+        cells.where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("occurrences"))
     )

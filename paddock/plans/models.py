@@ -1,9 +1,10 @@
-"""Learned models over the cleaned tables, trained and scored with Spark ML.
+"""Learned models over the cleaned tables.
 
-Both models are linear, fitted by distributed L-BFGS (one pass over the
-training rows per iteration, partial gradients combined per task), and both
-hold out the most recent seasons so their quality is measured on races the
-model has not seen.
+The finish model is a Spark ML logistic regression fitted by distributed
+L-BFGS (partial gradients combined per task) on all but the latest seasons,
+so its quality is measured on seasons it has not seen.  The lap-time model is
+a robust additive model fitted with grouped medians, so it needs no list of
+categories on the Spark driver however many races and drivers there are.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_int
+from paddock.operators.sinks import ensure_checkpoint_dir
 from paddock.sources.tables import read_table
 
 HELD_OUT_SEASONS = 0.2
@@ -83,7 +85,7 @@ def finish_probability_model(spark: SparkSession, root: str) -> DataFrame:
         inputCols=["grid", "pit_lane_start", "quali_pos", "no_quali", "season", "team_vec", "circuit_vec"],
         outputCol="features",
     )
-    lr = LogisticRegression(labelCol="finished", featuresCol="features", maxIter=50, regParam=0.01, standardization=True)
+    lr = LogisticRegression(labelCol="finished", featuresCol="features", maxIter=25, regParam=0.01, standardization=True)
     model = Pipeline(stages=[*_categorical(["team", "circuit"]), features, lr]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(
@@ -94,7 +96,7 @@ def finish_probability_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct timed laps with their race's circuit and season (one shuffle by race)."""
+    """Distinct timed laps with their race's circuit and season and the log lap time."""
     laps = (
         read_table(spark, root, "lap_times")
         .repartition("raceId")
@@ -104,30 +106,59 @@ def lap_examples(spark: SparkSession, root: str) -> DataFrame:
     )
     races = read_table(spark, root, "races").select("raceId", "circuitId", as_int("year").alias("year"))
     return laps.join(races, "raceId").select(
-        "raceId", "driverId", "lap", "ms", "year",
-        F.concat_ws("-", F.col("circuitId").cast("string"), F.col("year").cast("string")).alias("circuit_season"),
-        F.col("driverId").cast("string").alias("driver"),
-        F.col("lap").cast("double").alias("lap_number"),
-        F.log(F.col("ms").cast("double")).alias("log_ms"),
+        "raceId", "driverId", "lap", "ms", "circuitId", "year", F.log(F.col("ms").cast("double")).alias("y")
     )
 
 
+def _median_effect(df: DataFrame, keys: list[str], target, name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.percentile_approx(target, 0.5, 1000).alias(name))
+
+
+def fit_lap_model(laps: DataFrame, rounds: int = 2) -> tuple[DataFrame, DataFrame, float]:
+    """Robust additive model of log lap time: circuit-season level + driver effect + lap trend.
+
+    Fitted by backfitting medians: each round re-estimates the circuit-season
+    levels from what the driver effects leave, then the driver effects from
+    what the levels leave.  Every step is a grouped approximate median (a
+    mergeable sketch, combined inside each task, so a driver present in every
+    race costs no more than any other) joined back to the laps.  The lap trend
+    is one least-squares slope of the remaining residual on the lap number.
+    Returns the level table, the driver table and the slope.  The effect
+    tables are small (one row per circuit-season or driver) and are
+    checkpointed each round, so the plan does not grow with the rounds.
+    """
+    ensure_checkpoint_dir(laps.sparkSession)
+    drivers = laps.select("driverId").distinct().withColumn("d", F.lit(0.0)).checkpoint()
+    for _ in range(rounds):
+        with_d = laps.join(drivers, "driverId", "left").withColumn("d", F.coalesce("d", F.lit(0.0)))
+        levels = _median_effect(with_d, ["circuitId", "year"], F.col("y") - F.col("d"), "b").checkpoint()
+        with_b = laps.join(levels, ["circuitId", "year"])
+        drivers = _median_effect(with_b, ["driverId"], F.col("y") - F.col("b"), "d").checkpoint()
+    rest = laps.join(levels, ["circuitId", "year"]).join(drivers, "driverId").withColumn("r", F.col("y") - F.col("b") - F.col("d"))
+    stats = rest.agg(F.covar_pop("r", "lap").alias("c"), F.var_pop("lap").alias("v")).first()
+    slope = float(stats.c / stats.v) if stats.v else 0.0
+    return levels, drivers, slope
+
+
 def lap_time_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0, min_ratio: float = 1.5) -> DataFrame:
     """Flag lap times far from what a model of circuit, season, lap and driver predicts.
 
-    A robust (Huber) linear model of log lap time with an effect per circuit
-    and season, per driver and per lap number.  A lap is flagged when its
-    residual exceeds ``threshold`` robust deviations (1.4826 x median absolute
-    residual) of its race and the lap is at least ``min_ratio`` times slower
-    or faster than predicted, as stoppage or incident laps are; ordinary pit
-    laps stay unflagged.  Columns: raceId, driverId, lap, ms, expected_ms,
-    residual (log of actual over expected), is_anomaly.
+    The model is ``fit_lap_model``.  A lap is flagged when its residual
+    exceeds ``threshold`` robust deviations (1.4826 x median absolute
+    residual) of its race and it is at least ``min_ratio`` times slower or
+    faster than predicted, as stoppage or incident laps are; ordinary pit laps
+    stay unflagged.  Columns: raceId, driverId, lap, ms, expected_ms, residual
+    (log of actual over expected), is_anomaly.
     """
-    data = lap_examples(spark, root)
-    features = VectorAssembler(inputCols=["lap_number", "circuit_season_vec", "driver_vec"], outputCol="features")
-    lr = LinearRegression(labelCol="log_ms", featuresCol="features", loss="huber", maxIter=50, regParam=0.001)
-    model = Pipeline(stages=[*_categorical(["circuit_season", "driver"]), features, lr]).fit(data)
-    scored = model.transform(data).withColumn("residual", F.col("log_ms") - F.col("prediction"))
+    laps = lap_examples(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    levels, drivers, slope = fit_lap_model(laps)
+    pred = F.col("b") + F.col("d") + F.lit(slope) * F.col("lap")
+    scored = (
+        laps.join(levels, ["circuitId", "year"])
+        .join(drivers, "driverId")
+        .withColumn("prediction", pred)
+        .withColumn("residual", F.col("y") - F.col("prediction"))
+    )
     race = Window.partitionBy("raceId")
     med = F.percentile_approx("residual", 0.5, 1000).over(race)
     centred = scored.withColumn("centred", F.col("residual") - med)

@@ -7,6 +7,8 @@ runs the nine scans side by side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +75,21 @@ def quarantine_bad_rows(spark: SparkSession, root: str, dest: str | None = None)
     """
     dest = dest or work_root(spark, "quarantine")
     contracts = quarantine_contracts()
-    frames = []
-    for name, df in read_tables(spark, root).items():
+
+    def split(item):
+        name, df = item
         c = contracts[name]
         tagged = tag_failures(df, c).withColumn("_row_key", row_key(GRAIN[name]))
         bad = F.size("_failed") > 0
         clean = clean_and_conform(tagged.where(~bad).drop("_failed", "_row_key"), c)
         write_table(clean, f"{dest}/clean", name)
         write_table(tagged.where(bad).withColumn("_table", F.lit(name)), f"{dest}/quarantine", name)
+        return name
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = list(pool.map(split, read_tables(spark, root).items()))
+    frames = []
+    for name in names:
         back = spark.read.parquet(f"{dest}/quarantine/{name}")
         frames.append(
             back.select(F.col("_table").alias("table_name"), F.col("_row_key").alias("row_key"), F.explode("_failed").alias("f")).select(

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Plain decimal or exponent number, as a CSV writer renders a double.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same with surrounding space, or NaN.
+SPACED_DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
 # Elapsed time: s.SSS, m:ss.SSS or h:mm:ss.SSS.
 ELAPSED_TEXT = r"^(?:(?:([0-9]+):)?([0-9]+):)?([0-9]+)\.([0-9]{3})$"
 # Clock time of day: H:MM:SS or HH:MM:SS.
@@ -22,9 +24,8 @@ CLOCK_TEXT = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 # Calendar text starts with a four-digit year (date, year-month, or date and time).
 DATE_PREFIX = r"^\s*[0-9]{4}([-T\s]|$)"
 DATETIME_PREFIX = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T\s]|$)"
-
-_MICROS_PER_DAY = 86_400_000_000
-
+# A calendar date, optionally with a time of day, or a bare year.
+DATETIME_TEXT = r"^\s*[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}([T\s]|$)|\s*$)"
 
 def sql_literal(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
@@ -44,14 +45,18 @@ def _sql_stripped(x: str) -> str:
 
 
 def sql_int(x: str, to: str = "int") -> str:
+    # Plain integer text takes Spark's own cast (which also trims space and
+    # rejects fractions and exponents); only text it rejects is looked at again
+    # for a fraction to truncate.
     t = _sql_stripped(x)
     whole = f"concat(regexp_extract({t}, {sql_literal('^([+-]?)')}, 1), '0', regexp_extract({t}, {sql_literal('^[+-]?([0-9]*)')}, 1))"
-    return f"CASE WHEN {t} RLIKE {sql_literal(INTEGER_TEXT)} THEN TRY_CAST({whole} AS {to.upper()}) END"
+    fraction = f"CASE WHEN {t} RLIKE {sql_literal(INTEGER_TEXT)} THEN TRY_CAST({whole} AS {to.upper()}) END"
+    return f"coalesce(TRY_CAST(CAST({x} AS STRING) AS {to.upper()}), {fraction})"
 
 
 def sql_double(x: str) -> str:
-    t = _sql_stripped(x)
-    return f"CASE WHEN {t} RLIKE {sql_literal(DECIMAL_TEXT)} OR {t} = 'NaN' THEN TRY_CAST({t} AS DOUBLE) END"
+    t = f"CAST({x} AS STRING)"
+    return f"CASE WHEN {t} RLIKE {sql_literal(SPACED_DECIMAL_TEXT)} THEN TRY_CAST({t} AS DOUBLE) END"
 
 
 def sql_date(x: str) -> str:
@@ -61,17 +66,13 @@ def sql_date(x: str) -> str:
 
 def sql_local_datetime(x: str) -> str:
     t = f"CAST({x} AS STRING)"
-    ok = f"({t} RLIKE {sql_literal(DATETIME_PREFIX)} OR {t} RLIKE {sql_literal(r'^\s*[0-9]{4}\s*$')})"
-    return f"CASE WHEN {ok} THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {t} RLIKE {sql_literal(DATETIME_TEXT)} THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END"
 
 
 def sql_timestamp(x: str) -> str:
-    n = sql_local_datetime(x)
-    return (
-        f"timestamp_micros(CAST(unix_date(CAST({n} AS DATE)) AS BIGINT) * {_MICROS_PER_DAY}"
-        f" + CAST(hour({n}) * 3600 + minute({n}) * 60 AS BIGINT) * 1000000"
-        f" + CAST(extract(SECOND FROM {n}) * 1000000 AS BIGINT))"
-    )
+    # The wall clock printed with an explicit 'Z' zone is read as that UTC
+    # instant, exactly and whatever the session time zone.
+    return f"TRY_CAST(concat(CAST({sql_local_datetime(x)} AS STRING), 'Z') AS TIMESTAMP)"
 
 
 def sql_clock_seconds(x: str) -> str:
@@ -88,18 +89,23 @@ def sql_clock(x: str) -> str:
 
 
 def sql_elapsed(x: str) -> str:
+    # Once the whole text matches, its parts are the pieces between ':' and
+    # '.', read from the right: milliseconds, seconds, minutes, hours.
     t = f"CAST({x} AS STRING)"
-    pat = sql_literal(ELAPSED_TEXT)
+    parts = f"reverse(split({t}, '[:.]'))"
 
     def part(i: int) -> str:
-        g = f"regexp_extract({t}, {pat}, {i})"
-        return f"(CASE WHEN {g} = '' THEN CAST(0 AS BIGINT) ELSE TRY_CAST({g} AS BIGINT) END)"
+        return f"coalesce(TRY_CAST(try_element_at({parts}, {i}) AS BIGINT), CAST(0 AS BIGINT))"
+
+    def exact(i: int) -> str:
+        return f"TRY_CAST(try_element_at({parts}, {i}) AS BIGINT)"
 
     total = (
-        f"try_add(try_add(try_multiply({part(1)}, 3600000), try_multiply({part(2)}, 60000)),"
-        f" try_add(try_multiply({part(3)}, 1000), {part(4)}))"
+        f"try_add(try_add(try_multiply({part(4)}, 3600000), try_multiply({part(3)}, 60000)),"
+        f" try_add(try_multiply({exact(2)}, 1000), {exact(1)}))"
     )
-    return f"CASE WHEN {t} RLIKE {pat} THEN {total} END"
+    big = f"(size(split({t}, '[:.]')) = 4 AND {exact(4)} IS NULL) OR (size(split({t}, '[:.]')) >= 3 AND {exact(3)} IS NULL)"
+    return f"CASE WHEN {t} RLIKE {sql_literal(ELAPSED_TEXT)} AND NOT ({big}) THEN {total} END"
 
 
 SQL_CONVERTERS = {
@@ -179,19 +185,17 @@ def as_local_datetime(c: Column | str) -> Column:
     time or an elapsed time, gives NULL instead of taking today's date.
     """
     t = _text(c)
-    return F.when(t.rlike(DATETIME_PREFIX) | t.rlike(r"^\s*[0-9]{4}\s*$"), t.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(DATETIME_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def local_to_utc_instant(ntz: Column) -> Column:
     """Read a TIMESTAMP_NTZ wall clock as UTC and return the TIMESTAMP instant.
 
-    Computed from epoch days and seconds, so it is exact for any date (before
-    1900 included) and does not depend on the session time zone.
+    The wall clock is printed with an explicit ``Z`` zone and read back, so it
+    is exact for any date (before 1900 included) and does not depend on the
+    session time zone.
     """
-    day_micros = F.unix_date(ntz.cast("date")).cast("bigint") * F.lit(_MICROS_PER_DAY)
-    clock_micros = (F.hour(ntz) * 3600 + F.minute(ntz) * 60).cast("bigint") * F.lit(1_000_000)
-    second_micros = (F.extract(F.lit("SECOND"), ntz) * F.lit(1_000_000)).cast("bigint")
-    return F.timestamp_micros(day_micros + clock_micros + second_micros)
+    return F.concat(ntz.cast("string"), F.lit("Z")).try_cast("timestamp")
 
 
 def as_timestamp(c: Column | str) -> Column:
@@ -282,9 +286,12 @@ CONVERTER_TYPES = {
 }
 
 
-def convert_sql(name: str, kind: str, source_type: str = "string") -> str:
-    """SQL text converting the named column (current simple type ``source_type``) with converter ``kind``."""
-    x = quote_name(name)
+def convert_sql(name: str, kind: str, source_type: str = "string", x: str | None = None) -> str:
+    """SQL text converting the named column (current simple type ``source_type``) with converter ``kind``.
+
+    ``x`` replaces the column reference with other SQL text of the same type.
+    """
+    x = x or quote_name(name)
     numeric = source_type in ("tinyint", "smallint", "int", "bigint", "float", "double") or source_type.startswith("decimal")
     if source_type == CONVERTER_TYPES[kind] and kind not in ("clock", "elapsed_ms"):
         return x

@@ -46,45 +46,67 @@ def conform_dataset(tables: Mapping[str, DataFrame], contracts: Mapping[str, Map
     return {name: clean_and_conform(df, contracts.get(name, {})) for name, df in tables.items()}
 
 
-def failed_cells(df: DataFrame, contract: Mapping[str, str], skip_text: bool = True) -> list[tuple[str, str, str]]:
-    """For each declared column: (name, SQL of its raw text, SQL of its failed flag).
+def checked(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
+    """The raw columns, each declared non-text column converted once (``__typed_<i>``), and ``_failed``.
 
-    A cell fails when it is present (not NULL, not the marker) but its
-    conversion gives NULL.  Declared text columns cannot fail and are left out
-    when ``skip_text`` is set.
+    ``_failed`` lists (column_name, raw_value) for every cell that is present
+    (not NULL, not the marker) but whose conversion gives NULL.  The converted
+    values are computed in one projection and referenced by name afterwards,
+    so each cell is converted once however often it is used.
     """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    out = []
-    for name, kind in contract.items():
-        if name not in types:
-            continue
-        if skip_text and CONVERTER_TYPES[kind] == "string":
-            continue
-        q = quote_name(name)
-        text = f"CAST({q} AS STRING)"
-        failed = f"({q} IS NOT NULL AND {text} <> {sql_literal(MARKER)} AND ({convert_sql(name, kind, types[name])}) IS NULL)"
-        out.append((name, text, failed))
-    return out
+    fields = df.schema.fields
+    types = {f.name: f.dataType.simpleString() for f in fields}
+    declared = [
+        (i, f.name, contract[f.name]) for i, f in enumerate(fields)
+        if f.name in contract and CONVERTER_TYPES[contract[f.name]] != "string"
+    ]
+    typed = df.selectExpr(
+        *[quote_name(f.name) for f in fields],
+        *[f"{convert_sql(name, kind, types[name])} AS __typed_{i}" for i, name, kind in declared],
+    )
+    marker = sql_literal(MARKER)
+    structs = ", ".join(
+        f"named_struct('column_name', {sql_literal(name)}, 'raw_value', CAST({quote_name(name)} AS STRING), "
+        f"'failed', {quote_name(name)} IS NOT NULL AND CAST({quote_name(name)} AS STRING) <> {marker} AND __typed_{i} IS NULL)"
+        for i, name, _ in declared
+    )
+    if not declared:
+        return typed.withColumn("_failed", F.array().cast("array<struct<column_name:string,raw_value:string>>"))
+    failed = f"transform(filter(array({structs}), c -> c.failed), c -> named_struct('column_name', c.column_name, 'raw_value', c.raw_value))"
+    return typed.withColumn("_failed", F.expr(failed))
+
+
+def typed_from_checked(df: DataFrame, checked_df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
+    """The conformed table from ``checked`` output: converted values, markers NULL, source order."""
+    exprs = []
+    marker = sql_literal(MARKER)
+    for i, f in enumerate(df.schema.fields):
+        q = quote_name(f.name)
+        kind = contract.get(f.name)
+        if kind is not None and CONVERTER_TYPES[kind] != "string":
+            exprs.append(f"__typed_{i} AS {q}")
+        elif isinstance(f.dataType, StringType):
+            exprs.append(f"CASE WHEN {q} = {marker} THEN NULL ELSE {q} END AS {q}")
+        else:
+            exprs.append(f"{convert_sql(f.name, kind, f.dataType.simpleString()) if kind else q} AS {q}")
+    return checked_df.selectExpr(*exprs)
 
 
 def cast_failures(df: DataFrame, table: str, contract: Mapping[str, str]) -> DataFrame:
     """Per declared non-text column with failures: count, distinct count and the smallest failing text.
 
-    One scan of the table: each row is unfolded into its failing cells only,
-    then aggregated per column (partial aggregation before the shuffle).
+    One scan of the table: each row is unfolded into its failing cells only
+    (``explode_outer`` keeps Spark from re-evaluating the conversions in an
+    inferred filter), counted per distinct failing value with a hash
+    aggregate, then summarised per column over the distinct values.
     """
-    cells = failed_cells(df, contract)
-    schema = "table_name string, column_name string, failures bigint, distinct_failures bigint, example string"
-    if not cells:
-        return df.sparkSession.createDataFrame([], schema)
-    structs = ", ".join(f"named_struct('column_name', {sql_literal(n)}, 'value', {t}, 'failed', {f})" for n, t, f in cells)
-    return (
-        df.selectExpr(f"explode(filter(array({structs}), c -> c.failed)) AS c")
-        .select("c.column_name", "c.value")
-        .groupBy("column_name")
-        .agg(F.count("*").alias("failures"), F.count_distinct("value").alias("distinct_failures"), F.min("value").alias("example"))
-        .select(F.lit(table).alias("table_name"), "column_name", "failures", "distinct_failures", "example")
+    cells = checked(df, contract).select(F.explode_outer("_failed").alias("c")).where(F.col("c").isNotNull())
+    per_value = cells.groupBy(F.col("c.column_name").alias("column_name"), F.col("c.raw_value").alias("value")).agg(
+        F.count("*").alias("n")
     )
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("failures"), F.count("*").alias("distinct_failures"), F.min("value").alias("example")
+    ).select(F.lit(table).alias("table_name"), "column_name", "failures", "distinct_failures", "example")
 
 
 def row_key(columns: tuple[str, ...]) -> Column:
@@ -92,15 +114,5 @@ def row_key(columns: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.coalesce(_q(c).cast("string"), F.lit("")) for c in columns])
 
 
-def tag_failures(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
-    """Add ``_failed``: array of (column_name, raw_value) for every failing cell of the row."""
-    cells = failed_cells(df, contract)
-    if not cells:
-        return df.withColumn("_failed", F.array().cast("array<struct<column_name:string,raw_value:string>>"))
-    structs = ", ".join(f"named_struct('column_name', {sql_literal(n)}, 'raw_value', {t}, 'failed', {f})" for n, t, f in cells)
-    kept = f"transform(filter(array({structs}), c -> c.failed), c -> named_struct('column_name', c.column_name, 'raw_value', c.raw_value))"
-    return df.withColumn("_failed", F.expr(kept))
-
-
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

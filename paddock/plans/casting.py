@@ -106,7 +106,7 @@ def pit_stop_clock_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_time_millis(spark: SparkSession, root: str) -> DataFrame:
     """Lap time text as whole milliseconds, keeping minute and hour forms; repeated rows kept."""
-    lt = read_table(spark, root, "lap_times")
+    lt = read_table(spark, root, "lap_times", spread_rows=True)
     return lt.select("raceId", "driverId", "lap", F.col("time").alias("time_text"), elapsed_millis("time").alias("millis"))
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.conform import cast_failures, clean_and_conform, row_key, tag_failures
+from paddock.operators.conform import cast_failures, checked, clean_and_conform, row_key, typed_from_checked
 from paddock.operators.contracts import DECLARED, ELAPSED_OVERRIDES, GRAIN, shipped_contracts
 from paddock.operators.profile import (
     approx_distinct,
@@ -36,7 +37,7 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The scanned tables with markers removed and the shipped contracts applied (ids BIGINT)."""
     contracts = shipped_contracts()
-    return {name: clean_and_conform(df, contracts.get(name, {})) for name, df in read_tables(spark, root).items()}
+    return {name: clean_and_conform(df, contracts.get(name, {})) for name, df in read_tables(spark, root, spread_rows=True).items()}
 
 
 def cleaned_validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -51,13 +52,13 @@ def conformed_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing-value markers and NULL cells per text column of every table as delivered."""
-    return union_all([marker_counts(df, name) for name, df in read_tables(spark, root).items()])
+    return union_all([marker_counts(df, name) for name, df in read_tables(spark, root, spread_rows=True).items()])
 
 
 def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table and declared non-text column: present values that their declared cast turns into NULL."""
     contracts = shipped_contracts()
-    return union_all([cast_failures(df, name, contracts[name]) for name, df in read_tables(spark, root).items()])
+    return union_all([cast_failures(df, name, contracts[name]) for name, df in read_tables(spark, root, spread_rows=True).items()])
 
 
 def quarantine_contracts() -> dict[str, dict[str, str]]:
@@ -77,17 +78,21 @@ def quarantine_bad_rows(spark: SparkSession, root: str, dest: str | None = None)
     contracts = quarantine_contracts()
 
     def split(item):
+        # Conversions run once per row: the checked rows are kept (memory, then
+        # local disk) for the two writes that read them, then released.
         name, df = item
         c = contracts[name]
-        tagged = tag_failures(df, c).withColumn("_row_key", row_key(GRAIN[name]))
-        bad = F.size("_failed") > 0
-        clean = clean_and_conform(tagged.where(~bad).drop("_failed", "_row_key"), c)
-        write_table(clean, f"{dest}/clean", name)
-        write_table(tagged.where(bad).withColumn("_table", F.lit(name)), f"{dest}/quarantine", name)
+        tagged = checked(df, c).withColumn("_bad", F.size("_failed") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(typed_from_checked(df, tagged.where(~F.col("_bad")), c), f"{dest}/clean", name)
+            held = tagged.where("_bad").select(*[F.col(f"`{n}`") for n in df.columns], "_failed")
+            write_table(held.withColumn("_row_key", row_key(GRAIN[name])).withColumn("_table", F.lit(name)), f"{dest}/quarantine", name)
+        finally:
+            tagged.unpersist()
         return name
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        names = list(pool.map(split, read_tables(spark, root).items()))
+        names = list(pool.map(split, read_tables(spark, root, spread_rows=True).items()))
     frames = []
     for name in names:
         back = spark.read.parquet(f"{dest}/quarantine/{name}")
@@ -182,19 +187,10 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct values of every column of every table, one pass per table."""
-    tables = read_tables(spark, root, (*SCANNED_TABLES, DELIVERY_LINES))
+    tables = read_tables(spark, root, (*SCANNED_TABLES, DELIVERY_LINES), spread_rows=True)
     return union_all([approx_distinct(df, name) for name, df in tables.items()])
 
 
 def top_values_profile(spark: SparkSession, root: str) -> DataFrame:
     """The five most frequent values of every text column of every table, markers included."""
-    return union_all([top_values(df, name) for name, df in read_tables(spark, root).items()])
-
-
-def failing_cells(df: DataFrame, table: str) -> DataFrame:
-    """Every failing cell of a table under the quarantine contracts, without writing anything."""
-    c = quarantine_contracts()[table]
-    tagged = tag_failures(df, c).withColumn("_row_key", row_key(GRAIN[table]))
-    return tagged.select(F.lit(table).alias("table_name"), F.col("_row_key").alias("row_key"), F.explode("_failed").alias("f")).select(
-        "table_name", "row_key", "f.column_name", "f.raw_value"
-    )
+    return union_all([top_values(df, name) for name, df in read_tables(spark, root, spread_rows=True).items()])

@@ -253,7 +253,7 @@ def laps_led_from(lap_times: DataFrame) -> DataFrame:
 
 def laps_led(spark: SparkSession, root: str) -> DataFrame:
     """Laps led by each driver in each race, from the running order of every lap."""
-    return laps_led_from(read_table(spark, root, "lap_times"))
+    return laps_led_from(read_table(spark, root, "lap_times", spread_rows=True))
 
 
 def lap_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
@@ -309,8 +309,8 @@ def lap_time_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     One global aggregate (partial counts per task) unfolded into the five
     categories, zeros included.
     """
-    lt = read_table(spark, root, "lap_times")
-    t, m = elapsed_millis("time"), as_int("milliseconds").cast("bigint")
+    lt = read_table(spark, root, "lap_times", spread_rows=True).select(elapsed_millis("time").alias("t"), as_int("milliseconds").cast("bigint").alias("m"))
+    t, m = F.col("t"), F.col("m")
     cases = {
         "equal": t.isNotNull() & m.isNotNull() & (t == m),
         "differ": t.isNotNull() & m.isNotNull() & (t != m),

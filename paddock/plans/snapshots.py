@@ -39,7 +39,7 @@ def typed_lap_times_frame(lap_times: DataFrame) -> DataFrame:
 
 def typed_lap_times(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Lap times cleaned and typed, every row kept, written as a Parquet table folder."""
-    return _write_and_read(spark, typed_lap_times_frame(read_table(spark, root, "lap_times")), "lap_times", dest)
+    return _write_and_read(spark, typed_lap_times_frame(read_table(spark, root, "lap_times", spread_rows=True)), "lap_times", dest)
 
 
 def typed_pit_stops(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

@@ -26,10 +26,49 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One scanned table.  Lazy: column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(root, name))
+# Inputs smaller than this are never worth spreading; larger than the maximum
+# they are stored in enough row groups to scan in parallel by themselves, and
+# the extra shuffle would no longer be cheap.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+SPREAD_MAX_BYTES = 1024 * 1024 * 1024
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str] = SCANNED_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``, from the filesystem's metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, path: str, min_bytes: int = SPREAD_MIN_BYTES, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small-but-not-tiny input over the cluster before CPU-heavy per-row work.
+
+    A Parquet file scans in one task per row group, so a file of a few row
+    groups keeps most cores idle however many there are.  Inputs between
+    ``min_bytes`` and ``max_bytes`` are dealt round-robin to the cluster's
+    default parallelism; the shuffle this costs is bounded by ``max_bytes``.
+    Larger tables already scan in many tasks and are left alone.
+    """
+    spark = df.sparkSession
+    size = stored_bytes(spark, path)
+    if not (min_bytes <= size <= max_bytes):
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """One scanned table.  Lazy: column pruning and filters reach the Parquet scan.
+
+    ``spread_rows`` applies ``spread`` for jobs whose per-row parsing, not the
+    scan, is the cost.
+    """
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    return spread(df, path) if spread_rows else df
+
+
+def read_tables(
+    spark: SparkSession, root: str, names: Iterable[str] = SCANNED_TABLES, spread_rows: bool = False
+) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name, spread_rows) for name in names}

@@ -109,51 +109,62 @@ def marker_counts(df: DataFrame, table: str, marker: str = MARKER) -> DataFrame:
     return _unfold(df.selectExpr(*aggs), items)
 
 
-def approx_distinct(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, in one pass.
+def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-null values per column of every table, in one pass each.
 
     ``rsd`` is the relative standard deviation; 0.01 keeps every column well
-    inside a 5% error.  Values are compared as stored (no case or space folding).
+    inside a 5% error.  Values are compared as stored (no case or space
+    folding).  Each row is unfolded into (table, column, 64-bit hash of its
+    value), so one sketch per column is merged partially inside each task and
+    the plan does not grow with the sketch size times the number of columns.
     """
-    fields = df.schema.fields
-    # Each row is unfolded into (column, 64-bit hash of its value): one sketch per
-    # column group, merged partially inside each task, and a plan whose size does
-    # not grow with the sketch's register count times the number of columns.
-    cells = ", ".join(
-        f"named_struct('i', {i}, 'h', CASE WHEN {quote_name(f.name)} IS NOT NULL THEN xxhash64({quote_name(f.name)}) END)"
-        for i, f in enumerate(fields)
-    )
-    est = df.selectExpr(f"inline(array({cells}))").groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
-    return F.broadcast(names).join(est, "i", "left").select(
-        F.lit(table).alias("table_name"), "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
+    names, frames = [], []
+    for t, df in tables.items():
+        cells = []
+        for f in df.schema.fields:
+            q = quote_name(f.name)
+            cells.append(f"named_struct('i', {len(names)}, 'h', CASE WHEN {q} IS NOT NULL THEN xxhash64({q}) END)")
+            names.append((len(names), t, f.name))
+        frames.append(df.selectExpr(f"inline(array({', '.join(cells)}))"))
+    spark = next(iter(tables.values())).sparkSession
+    est = union_all(frames).groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    listing = spark.createDataFrame(names, "i int, table_name string, column_name string")
+    return F.broadcast(listing).join(est, "i", "left").select(
+        "table_name", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
     )
 
 
-def top_values(df: DataFrame, table: str, k: int = 5) -> DataFrame:
-    """The ``k`` most frequent values of every STRING column (NULL is not a value).
+def top_values(tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
+    """The ``k`` most frequent values of every STRING column of every table (NULL is not a value).
 
     Ranked by count descending, then value ascending in code-point order.  The
+    text cells of all tables are stacked and counted in one aggregate; the
     rank filter lets Spark keep only the top rows per column inside each task
-    before the shuffle, so a column with many distinct values never lands in
-    one task whole.
+    before the final shuffle, so a column with many distinct values never
+    lands in one task whole.
     """
-    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    schema = "table_name string, column_name string, rank int, value string, occurrences bigint"
-    if not cols:
-        return df.sparkSession.createDataFrame([], schema)
-    structs = ", ".join(f"named_struct('column_name', {sql_literal(c)}, 'value', {quote_name(c)})" for c in cols)
-    cells = df.selectExpr(f"inline(array({structs}))")
+    frames = []
+    for t, df in tables.items():
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        if cols:
+            structs = ", ".join(
+                f"named_struct('table_name', {sql_literal(t)}, 'column_name', {sql_literal(c)}, 'value', {quote_name(c)})" for c in cols
+            )
+            frames.append(df.selectExpr(f"inline(array({structs}))"))
+    if not frames:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, rank int, value string, occurrences bigint")
     counts = (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+        union_all(frames)
+        .where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value")
         .agg(F.count("*").alias("occurrences"))
     )
-    w = Window.partitionBy("column_name").orderBy(F.col("occurrences").desc(), F.col("value").asc())
+    w = Window.partitionBy("table_name", "column_name").orderBy(F.col("occurrences").desc(), F.col("value").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select(F.lit(table).alias("table_name"), "column_name", F.col("rank").cast("int"), "value", "occurrences")
+        .select("table_name", "column_name", F.col("rank").cast("int"), "value", "occurrences")
     )
 
 

@@ -121,7 +121,7 @@ def read_back_counts(spark: SparkSession, root: str, names: list[str]) -> DataFr
     return out
 
 
-def publish(tables: Mapping[str, DataFrame], dest_root: str, parallelism: int = 4) -> DataFrame:
+def publish(tables: Mapping[str, DataFrame], dest_root: str, parallelism: int = 8) -> DataFrame:
     """Write every table to ``<dest_root>/<table>``, replacing earlier copies, and report rows read back.
 
     All plans are resolved and the destination is checked against the inputs

@@ -186,11 +186,15 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct values of every column of every table, one pass per table."""
+    """Estimated distinct values of every column of every table, one pass per table.
+
+    The tables' cells are stacked first, so all the sketches come from one
+    aggregate instead of one small job per table.
+    """
     tables = read_tables(spark, root, (*SCANNED_TABLES, DELIVERY_LINES), spread_rows=True)
-    return union_all([approx_distinct(df, name) for name, df in tables.items()])
+    return approx_distinct(tables)
 
 
 def top_values_profile(spark: SparkSession, root: str) -> DataFrame:
     """The five most frequent values of every text column of every table, markers included."""
-    return union_all([top_values(df, name) for name, df in read_tables(spark, root, spread_rows=True).items()])
+    return top_values(read_tables(spark, root, spread_rows=True))

@@ -31,12 +31,16 @@ from paddock.sources.tables import read_table
 
 # --- shared inputs -------------------------------------------------------
 
+LAP_KEY = ("raceId", "driverId", "lap")
+
+
 def lap_rows(spark: SparkSession, root: str, by: tuple[str, ...] = ("raceId", "driverId")) -> DataFrame:
     """Distinct lap rows with ``ms`` (the milliseconds text as an integer) and ``pos``.
 
-    Repeated rows are exact copies, so they are dropped after one shuffle by
-    ``by``; the de-duplication and whatever groups by a superset of ``by``
-    afterwards reuse that partitioning.
+    Repeated rows are dropped with a hash aggregate over whole rows; since rows
+    with equal (raceId, driverId, lap) are copies, lap numbers are then unique
+    per driver and race.  One shuffle by ``by``; the de-duplication and
+    whatever groups by a superset of ``by`` afterwards reuse that partitioning.
     """
     lt = read_table(spark, root, "lap_times")
     return (
@@ -201,8 +205,8 @@ def lap_time_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and race: laps, timed laps, best, mean and (lower) median lap time."""
     laps = lap_rows(spark, root)
     return laps.groupBy("raceId", "driverId").agg(
-        F.count_distinct("lap").alias("laps"),
-        F.count_distinct(F.when(F.col("ms").isNotNull(), F.col("lap"))).alias("timed_laps"),
+        F.count("lap").alias("laps"),
+        F.count("ms").alias("timed_laps"),
         F.min("ms").alias("best_ms"),
         F.avg("ms").alias("mean_ms"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").cast("bigint").alias("median_ms"),
@@ -241,9 +245,11 @@ def laps_led_from(lap_times: DataFrame) -> DataFrame:
     """Laps led per (raceId, driverId): distinct laps at position 1, first and last such lap.
 
     Distinct counts and extremes are insensitive to repeated rows, so no
-    separate de-duplication pass is needed.
+    separate de-duplication pass is needed.  The leading laps (a small share
+    of all rows) are clustered by driver and race once, and the distinct count
+    and extremes are computed without a second shuffle.
     """
-    led = lap_times.where(as_int("position") == 1)
+    led = lap_times.where(as_int("position") == 1).select("raceId", "driverId", "lap").repartition("raceId", "driverId")
     return led.groupBy("raceId", "driverId").agg(
         F.count_distinct("lap").alias("laps_led"),
         F.min("lap").alias("first_led"),
@@ -294,7 +300,7 @@ def stint_summary(spark: SparkSession, root: str) -> DataFrame:
     return numbered.groupBy("raceId", "driverId", "stint").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
-        F.count_distinct("lap").alias("laps"),
+        F.count("lap").alias("laps"),
         F.avg("ms").alias("mean_ms"),
     )
 
@@ -349,8 +355,8 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("dur", elapsed_millis("duration"))
     )
     return stops.groupBy("raceId", "driverId").agg(
-        F.count_distinct("stop").alias("stops"),
-        F.count_distinct(F.when(F.col("dur").isNotNull(), F.col("stop"))).alias("timed_stops"),
+        F.count("stop").alias("stops"),
+        F.count("dur").alias("timed_stops"),
         F.sum("dur").alias("total_ms"),
         F.max("dur").alias("longest_ms"),
     )

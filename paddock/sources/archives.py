@@ -11,66 +11,69 @@ archive must fit the binaryFile limit of about 2 GB.
 
 from __future__ import annotations
 
-import io
-import posixpath
-import zipfile
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 LINES_SCHEMA = "archive string, delivered_at timestamp, member string, line_no bigint, line string"
-_ARROW_SCHEMA = pa.schema(
-    [
-        ("archive", pa.string()),
-        ("delivered_at", pa.timestamp("us", tz="UTC")),
-        ("member", pa.string()),
-        ("line_no", pa.int64()),
-        ("line", pa.string()),
-    ]
-)
 BATCH_LINES = 8192
 
 
-def _member_lines(data: bytes) -> Iterator[str]:
-    text = data.decode("utf-8", errors="replace")
-    parts = text.split("\n")
-    if parts and parts[-1] == "":
-        parts.pop()
-    for p in parts:
-        yield p[:-1] if p.endswith("\r") else p
+def _unpacker(batch_lines: int):
+    """The executor-side function: archive rows in, Arrow batches of lines out.
+
+    Built as a closure with its imports inside, so it is shipped by value and
+    executors need nothing but the standard library and pyarrow.
+    """
+
+    def unpack(batches):
+        import io
+        import posixpath
+        import zipfile
+
+        import pyarrow as pa
 
+        schema = pa.schema(
+            [
+                ("archive", pa.string()),
+                ("delivered_at", pa.timestamp("us", tz="UTC")),
+                ("member", pa.string()),
+                ("line_no", pa.int64()),
+                ("line", pa.string()),
+            ]
+        )
+        buf = {n: [] for n in schema.names}
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buf: dict[str, list] = {n: [] for n in _ARROW_SCHEMA.names}
+        def flush():
+            out = pa.RecordBatch.from_pydict(buf, schema=schema)
+            for v in buf.values():
+                v.clear()
+            return out
 
-    def flush():
-        out = pa.RecordBatch.from_pydict(buf, schema=_ARROW_SCHEMA)
-        for v in buf.values():
-            v.clear()
-        return out
+        for batch in batches:
+            cols = batch.to_pydict()
+            for path, mtime, content in zip(cols["path"], cols["modificationTime"], cols["content"]):
+                archive = posixpath.basename(path)
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        parts = zf.read(info).decode("utf-8", errors="replace").split("\n")
+                        if parts and parts[-1] == "":
+                            parts.pop()
+                        for n, line in enumerate(parts, start=1):
+                            buf["archive"].append(archive)
+                            buf["delivered_at"].append(mtime)
+                            buf["member"].append(info.filename)
+                            buf["line_no"].append(n)
+                            buf["line"].append(line[:-1] if line.endswith("\r") else line)
+                            if len(buf["line"]) >= batch_lines:
+                                yield flush()
+        if buf["line"]:
+            yield flush()
 
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, mtime, content in zip(cols["path"], cols["modificationTime"], cols["content"]):
-            archive = posixpath.basename(path)
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    for n, line in enumerate(_member_lines(zf.read(info)), start=1):
-                        buf["archive"].append(archive)
-                        buf["delivered_at"].append(mtime)
-                        buf["member"].append(info.filename)
-                        buf["line_no"].append(n)
-                        buf["line"].append(line)
-                        if len(buf["line"]) >= BATCH_LINES:
-                            yield flush()
-    if buf["line"]:
-        yield flush()
+    return unpack
 
 
-def load_archives(spark: SparkSession, path: str) -> DataFrame:
+def load_archives(spark: SparkSession, path: str, batch_lines: int = BATCH_LINES) -> DataFrame:
     """Every line of every member of the ZIP archives at ``path`` (a folder, file or glob)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.select("path", "modificationTime", "content").mapInArrow(_unpack, LINES_SCHEMA)
+    return files.select("path", "modificationTime", "content").mapInArrow(_unpacker(batch_lines), LINES_SCHEMA)

@@ -150,7 +150,12 @@ def lap_time_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.
     stay unflagged.  Columns: raceId, driverId, lap, ms, expected_ms, residual
     (log of actual over expected), is_anomaly.
     """
-    laps = lap_examples(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    # The laps are read by every fitting round and by the scoring; they are
+    # written once to the shared checkpoint folder instead of being recomputed.
+    examples = lap_examples(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    laps = examples.checkpoint()
+    examples.unpersist()
     levels, drivers, slope = fit_lap_model(laps)
     pred = F.col("b") + F.col("d") + F.lit(slope) * F.col("lap")
     scored = (

@@ -62,7 +62,7 @@ def finish_examples(spark: SparkSession, root: str) -> DataFrame:
         .select(
             "resultId", "raceId", "driverId", "year", "finished",
             F.coalesce("grid", F.lit(0)).cast("double").alias("grid"),
-            (F.col("grid") == 0).cast("double").alias("pit_lane_start"),
+            F.coalesce(F.col("grid") == 0, F.lit(False)).cast("double").alias("pit_lane_start"),
             F.coalesce("quali_pos", F.lit(0)).cast("double").alias("quali_pos"),
             F.col("quali_pos").isNull().cast("double").alias("no_quali"),
             F.col("constructorId").cast("string").alias("team"),

@@ -29,3 +29,12 @@ def test_lap_time_anomalies_catch_stoppage_laps(spark, sf):
     long_laps = scored.where("ms >= 600000")
     assert long_laps.count() > 0
     assert long_laps.where("NOT is_anomaly").count() == 0
+
+
+def test_finish_probability_scores_every_odd_result(spark, data_dir):
+    odd = f"{data_dir}/odd"
+    scored = models.finish_probability_model(spark, odd)
+    assert scored.where("p_finish IS NULL").count() == 0
+    assert scored.count() == spark.read.parquet(f"{odd}/results.parquet").join(
+        spark.read.parquet(f"{odd}/races.parquet").where("year IS NOT NULL").select("raceId"), "raceId"
+    ).count()

@@ -23,6 +23,7 @@ from paddock.operators.profile import (
     marker_counts,
     top_values,
     union_all,
+    validate_dataset,
 )
 from paddock.operators.sinks import write_table, work_root
 from paddock.sources.delivery import collect_headers, table_headers
@@ -31,7 +32,7 @@ from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, r
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Type name and null count of every column of the tables as delivered (markers are not NULL here)."""
-    return union_all([column_report(df, name) for name, df in read_tables(spark, root).items()])
+    return validate_dataset(read_tables(spark, root))
 
 
 def cleaned_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -42,7 +43,7 @@ def cleaned_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def cleaned_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Type name and missing values of every column after cleaning and typing (markers and failed casts count)."""
-    return union_all([column_report(df, name) for name, df in cleaned_tables(spark, root).items()])
+    return validate_dataset(cleaned_tables(spark, root))
 
 
 def conformed_dataset_summary(spark: SparkSession, root: str) -> DataFrame:

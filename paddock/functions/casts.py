@@ -23,7 +23,6 @@ ELAPSED_TEXT = r"^(?:(?:([0-9]+):)?([0-9]+):)?([0-9]+)\.([0-9]{3})$"
 CLOCK_TEXT = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 # Calendar text starts with a four-digit year (date, year-month, or date and time).
 DATE_PREFIX = r"^\s*[0-9]{4}([-T\s]|$)"
-DATETIME_PREFIX = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T\s]|$)"
 # A calendar date, optionally with a time of day, or a bare year.
 DATETIME_TEXT = r"^\s*[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}([T\s]|$)|\s*$)"
 

@@ -112,7 +112,3 @@ def cast_failures(df: DataFrame, table: str, contract: Mapping[str, str]) -> Dat
 def row_key(columns: tuple[str, ...]) -> Column:
     """The grain columns of a row as text joined by ``|``."""
     return F.concat_ws("|", *[F.coalesce(_q(c).cast("string"), F.lit("")) for c in columns])
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

@@ -60,17 +60,27 @@ def start_laps_led(laps_stream: DataFrame, table: SnapshotTable, checkpoint: str
     )
 
 
-def stream_dedup_lap_times(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Store each driver's lap once while lap rows stream in; returns the stored rows."""
-    base = work_root(spark, "stream_dedup_lap_times")
+def stream_dedup_lap_times(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, dest: str | None = None
+) -> DataFrame:
+    """Store each driver's lap once while lap rows stream in; returns the stored rows.
+
+    ``dest`` holds the table and the stream's checkpoint, so a rerun resumes.
+    """
+    base = dest or work_root(spark, "stream_dedup_lap_times")
     source = read_stream(spark, root, "lap_times.parquet", max_files_per_trigger)
     run_to_end(start_lap_dedup(source, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
 
-def stream_laps_led(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep laps led per driver and race up to date while lap rows stream in; returns the stored table."""
-    base = work_root(spark, "stream_laps_led")
+def stream_laps_led(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, dest: str | None = None
+) -> DataFrame:
+    """Keep laps led per driver and race up to date while lap rows stream in; returns the stored table.
+
+    ``dest`` holds the table and the stream's checkpoint, so a rerun resumes.
+    """
+    base = dest or work_root(spark, "stream_laps_led")
     table = SnapshotTable(spark, f"{base}/table", LAPS_LED_SCHEMA)
     source = read_stream(spark, root, "lap_times.parquet", max_files_per_trigger)
     run_to_end(start_laps_led(source, table, f"{base}/checkpoint"))

@@ -52,17 +52,28 @@ def start_latest_standings(lines_stream: DataFrame, store: StandingsStore, check
     return typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def stream_delivery_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parse archive lines into the standings table as they arrive; returns the table written so far."""
-    base = work_root(spark, "stream_delivery_ingest")
+def stream_delivery_ingest(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, dest: str | None = None
+) -> DataFrame:
+    """Parse archive lines into the standings table as they arrive; returns the table written so far.
+
+    ``dest`` holds the table and the stream's checkpoint; running again with
+    the same ``dest`` resumes after the last line already ingested.
+    """
+    base = dest or work_root(spark, "stream_delivery_ingest")
     source = read_stream(spark, root, "delivery_lines.parquet", max_files_per_trigger)
     run_to_end(start_standings_ingest(source, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
 
-def stream_standings_latest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the latest delivery of every standing while archive lines stream in; returns the stored table."""
-    base = work_root(spark, "stream_standings_latest")
+def stream_standings_latest(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, dest: str | None = None
+) -> DataFrame:
+    """Keep the latest delivery of every standing while archive lines stream in; returns the stored table.
+
+    ``dest`` holds the store and the stream's checkpoint, so a rerun resumes.
+    """
+    base = dest or work_root(spark, "stream_standings_latest")
     store = StandingsStore(spark, f"{base}/store")
     source = read_stream(spark, root, "delivery_lines.parquet", max_files_per_trigger)
     run_to_end(start_latest_standings(source, store, f"{base}/checkpoint"))

@@ -89,3 +89,10 @@ def test_stream_jobs_on_whole_tables(spark, sf):
 
 def stream_count(df):
     return df.count()
+
+
+def test_stream_jobs_resume_from_dest(spark, sf, tmp_path):
+    dest = str(tmp_path / "laps_led")
+    first = sorted(tuple(r) for r in lap_streams.stream_laps_led(spark, sf, dest=dest).collect())
+    again = sorted(tuple(r) for r in lap_streams.stream_laps_led(spark, sf, dest=dest).collect())
+    assert first == again == sorted(tuple(r) for r in racing.laps_led(spark, sf).collect())

@@ -410,6 +410,8 @@ def connected_components(memberships: DataFrame, node: str, group: str, max_roun
     smallest label among a node's neighbours and then the label of that
     label.  Labels are checkpointed each round to cut lineage, and the loop
     stops when no label changes.  Only a count reaches the driver per round.
+    Pointer jumping needs few rounds even on long chains; if ``max_rounds``
+    pass without convergence the job fails rather than return partial labels.
     """
     ensure_checkpoint_dir(memberships.sparkSession)
     m = memberships.select(F.col(node).alias("v"), F.col(group).alias("g")).where(F.col("v").isNotNull()).distinct()
@@ -433,8 +435,8 @@ def connected_components(memberships: DataFrame, node: str, group: str, max_roun
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+            return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def teammate_components(spark: SparkSession, root: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_teammate_components_brute_force(spark, sf):
         size[c] = size.get(c, 0) + 1
     got = {r.driverId: (r.component, r.size) for r in racing.teammate_components(spark, sf).collect()}
     assert got == {d: (c, size[c]) for d, c in comp.items()}
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A made-up chain 1-2-3-...-60 plus a separate pair 100-101: one group per link.
+    links = [(i, f"g{i}") for i in range(1, 60)] + [(i + 1, f"g{i}") for i in range(1, 60)] + [(100, "h"), (101, "h"), (7, "g6")]
+    df = spark.createDataFrame(links, "driverId long, team_race string")
+    got = {r.driverId: r.component for r in racing.connected_components(df, "driverId", "team_race").collect()}
+    assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}

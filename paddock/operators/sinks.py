@@ -7,6 +7,7 @@ passes through the Spark driver except file listings and row counts.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -60,6 +61,11 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{base}/paddock/{app}/{name}"
 
 
+def source_slot(root: str) -> str:
+    """A short stable name for a source folder, so state kept for one source is never reused for another."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def fresh_root(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` that no earlier run has used."""
     return f"{work_root(spark, name)}-{uuid.uuid4().hex[:12]}"

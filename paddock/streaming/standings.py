@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.sinks import work_root
+from paddock.operators.sinks import source_slot, work_root
 from paddock.operators.standings import STANDINGS_COLUMNS, StandingsStore, merge, public_columns, type_standings
 from paddock.sources.delivery import is_data_line, split_fields
 from paddock.streaming.sources import read_stream, run_to_end
@@ -60,7 +60,7 @@ def stream_delivery_ingest(
     ``dest`` holds the table and the stream's checkpoint; running again with
     the same ``dest`` resumes after the last line already ingested.
     """
-    base = dest or work_root(spark, "stream_delivery_ingest")
+    base = dest or work_root(spark, f"stream_delivery_ingest/{source_slot(root)}")
     source = read_stream(spark, root, "delivery_lines.parquet", max_files_per_trigger)
     run_to_end(start_standings_ingest(source, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
@@ -73,7 +73,7 @@ def stream_standings_latest(
 
     ``dest`` holds the store and the stream's checkpoint, so a rerun resumes.
     """
-    base = dest or work_root(spark, "stream_standings_latest")
+    base = dest or work_root(spark, f"stream_standings_latest/{source_slot(root)}")
     store = StandingsStore(spark, f"{base}/store")
     source = read_stream(spark, root, "delivery_lines.parquet", max_files_per_trigger)
     run_to_end(start_latest_standings(source, store, f"{base}/checkpoint"))

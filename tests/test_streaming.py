@@ -96,3 +96,10 @@ def test_stream_jobs_resume_from_dest(spark, sf, tmp_path):
     first = sorted(tuple(r) for r in lap_streams.stream_laps_led(spark, sf, dest=dest).collect())
     again = sorted(tuple(r) for r in lap_streams.stream_laps_led(spark, sf, dest=dest).collect())
     assert first == again == sorted(tuple(r) for r in racing.laps_led(spark, sf).collect())
+
+
+def test_stream_state_is_kept_per_source(spark, data_dir):
+    small = lap_streams.stream_dedup_lap_times(spark, f"{data_dir}/sf0.001").count()
+    larger = lap_streams.stream_dedup_lap_times(spark, f"{data_dir}/sf0.01").count()
+    assert small == duck(f"{data_dir}/sf0.001", "SELECT count(*) FROM (SELECT DISTINCT raceId, driverId, lap FROM lap_times)")[1][0][0]
+    assert larger == duck(f"{data_dir}/sf0.01", "SELECT count(*) FROM (SELECT DISTINCT raceId, driverId, lap FROM lap_times)")[1][0][0]

@@ -25,7 +25,7 @@ from paddock.operators.profile import (
     union_all,
     validate_dataset,
 )
-from paddock.operators.sinks import write_table, work_root
+from paddock.operators.sinks import source_slot, write_table, work_root
 from paddock.sources.delivery import collect_headers, table_headers
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
 
@@ -75,7 +75,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str, dest: str | None = None)
     cells, to ``<dest>/quarantine/<table>``.  The result is read back from the
     quarantine folders: one row per failing cell.
     """
-    dest = dest or work_root(spark, "quarantine")
+    dest = dest or work_root(spark, f"quarantine/{source_slot(root)}")
     contracts = quarantine_contracts()
 
     def split(item):

@@ -17,14 +17,14 @@ from paddock.functions.casts import as_int, elapsed_millis
 from paddock.functions.markers import normalize_nulls
 from paddock.operators.conform import clean_and_conform
 from paddock.operators.contracts import ELAPSED_OVERRIDES, contract, shipped_contracts
-from paddock.operators.sinks import check_destination, publish, source_files, work_root, write_table
+from paddock.operators.sinks import check_destination, publish, source_files, source_slot, work_root, write_table
 from paddock.sources.delivery import collect_headers, delivered_tables, empty_members
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str, dest: str | None) -> DataFrame:
-    root = dest or work_root(spark, "typed")
-    path = write_table(df, root, name)
+def _write_and_read(spark: SparkSession, df: DataFrame, name: str, dest: str | None, source: str) -> DataFrame:
+    folder = dest or work_root(spark, f"typed/{source_slot(source)}")
+    path = write_table(df, folder, name)
     return spark.read.parquet(path)
 
 
@@ -39,31 +39,31 @@ def typed_lap_times_frame(lap_times: DataFrame) -> DataFrame:
 
 def typed_lap_times(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Lap times cleaned and typed, every row kept, written as a Parquet table folder."""
-    return _write_and_read(spark, typed_lap_times_frame(read_table(spark, root, "lap_times", spread_rows=True)), "lap_times", dest)
+    return _write_and_read(spark, typed_lap_times_frame(read_table(spark, root, "lap_times", spread_rows=True)), "lap_times", dest, root)
 
 
 def typed_pit_stops(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Pit stops cleaned and typed: clock time on a fixed date, duration in milliseconds; written as Parquet."""
     c = contract("pit_stops", overrides=ELAPSED_OVERRIDES["pit_stops"])
     typed = clean_and_conform(read_table(spark, root, "pit_stops"), c).withColumnRenamed("duration", "duration_ms")
-    return _write_and_read(spark, typed, "pit_stops", dest)
+    return _write_and_read(spark, typed, "pit_stops", dest, root)
 
 
 def typed_races(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Races cleaned and typed by the declared contract, written as Parquet."""
-    return _write_and_read(spark, clean_and_conform(read_table(spark, root, "races"), contract("races")), "races", dest)
+    return _write_and_read(spark, clean_and_conform(read_table(spark, root, "races"), contract("races")), "races", dest, root)
 
 
 def typed_drivers(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Drivers cleaned and typed by the declared contract (birth date a UTC timestamp), written as Parquet."""
-    return _write_and_read(spark, clean_and_conform(read_table(spark, root, "drivers"), contract("drivers")), "drivers", dest)
+    return _write_and_read(spark, clean_and_conform(read_table(spark, root, "drivers"), contract("drivers")), "drivers", dest, root)
 
 
 def typed_qualifying(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Qualifying cleaned and typed; session times kept as text and added as milliseconds."""
     q = clean_and_conform(read_table(spark, root, "qualifying"), contract("qualifying"))
     typed = q.withColumns({f"{s}_ms": elapsed_millis(s) for s in ("q1", "q2", "q3")})
-    return _write_and_read(spark, typed, "qualifying", dest)
+    return _write_and_read(spark, typed, "qualifying", dest, root)
 
 
 def dedup_lap_times(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def parquet_snapshot(spark: SparkSession, root: str, dest: str | None = None) ->
     The second write replaces the first; no session calendar setting is touched
     (the default writes the proleptic Gregorian calendar that every reader uses).
     """
-    folder = dest or work_root(spark, "snapshots")
+    folder = dest or work_root(spark, f"snapshots/{source_slot(root)}")
     frame = driver_snapshot_frame(read_table(spark, root, "drivers"))
     write_table(frame, folder, "drivers")
     path = write_table(frame, folder, "drivers")
@@ -97,7 +97,7 @@ def season_partitioned_export(spark: SparkSession, root: str, dest: str | None =
     task writes few season folders and a large season spreads over many
     tasks, instead of every task opening a file in every season.
     """
-    folder = f"{dest or work_root(spark, 'exports')}/lap_times_by_season"
+    folder = f"{dest or work_root(spark, f'exports/{source_slot(root)}')}/lap_times_by_season"
     laps = dedup_lap_times(spark, root)
     years = read_table(spark, root, "races").select("raceId", as_int("year").alias("year"))
     rows = laps.join(years, "raceId", "left")
@@ -156,5 +156,5 @@ def refresh(
 
 def full_refresh(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Daily full refresh of every scanned and archive-delivered table into one destination root."""
-    dest = dest or work_root(spark, "refresh")
+    dest = dest or work_root(spark, f"refresh/{source_slot(root)}")
     return refresh(read_tables(spark, root, SCANNED_TABLES), read_table(spark, root, DELIVERY_LINES), dest)

@@ -183,6 +183,7 @@ def head_to_head_teammates(spark: SparkSession, root: str) -> DataFrame:
     """
     entries = (
         read_table(spark, root, "results")
+        .repartition("raceId", "constructorId")
         .groupBy("raceId", "constructorId", "driverId")
         .agg(F.min("positionOrder").alias("order"))
     )
@@ -288,6 +289,7 @@ def stint_summary(spark: SparkSession, root: str) -> DataFrame:
     pits = (
         read_table(spark, root, "pit_stops")
         .select("raceId", "driverId", "lap")
+        .repartition("raceId")
         .distinct()
         .select("raceId", "driverId", "lap", F.lit(None).cast("bigint").alias("ms"), F.lit(1).alias("kind"))
     )

@@ -129,3 +129,22 @@ def test_approx_quantiles_within_rank_error(spark, data_dir):
             target = math.ceil(q * n)
             lo, hi = vals.index(v) + 1, n - vals[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_write_table_keeps_old_instants_for_any_reader(spark, tmp_path):
+    import datetime as dt
+
+    import duckdb
+
+    from paddock.functions.casts import as_timestamp
+    from paddock.operators.sinks import write_table
+
+    df = spark.createDataFrame([(1, "1500-03-01"), (2, "1896-12-28"), (3, "2001-02-03 04:05:06")], "k int, t string")
+    path = write_table(df.select("k", as_timestamp("t").alias("ts")), str(tmp_path), "old")
+    back = {r.k: r.ts for r in spark.read.parquet(path).selectExpr("k", "CAST(ts AS STRING) AS ts").collect()}
+    assert back == {1: "1500-03-01 00:00:00", 2: "1896-12-28 00:00:00", 3: "2001-02-03 04:05:06"}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    rows = dict(con.execute(f"SELECT k, ts FROM read_parquet('{path}/*.parquet')").fetchall())
+    assert rows[1].replace(tzinfo=None) == dt.datetime(1500, 3, 1)
+    assert rows[2].replace(tzinfo=None) == dt.datetime(1896, 12, 28)

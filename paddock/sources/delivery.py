@@ -116,7 +116,8 @@ def table_headers(headers: list[Header]) -> dict[str, Header]:
     return best
 
 
-def _small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of rows already on the Spark driver, broadcast when their count is under the limit."""
     df = spark.createDataFrame(rows, schema)
     return F.broadcast(df) if len(rows) <= BROADCAST_HEADER_ROWS else df
 
@@ -133,7 +134,7 @@ def member_records(lines: DataFrame, headers: list[Header] | None = None) -> Dat
             "archive", "delivered_at", "member", "table_name", "line_no", F.array().cast("array<string>").alias("fields")
         )
     widest = max(h.width for h in headers)
-    widths = _small_frame(spark, [(h.archive, h.member, h.width) for h in headers], "archive string, member string, width int")
+    widths = small_frame(spark, [(h.archive, h.member, h.width) for h in headers], "archive string, member string, width int")
     data = csv_lines(lines).where(is_data_line()).join(widths, ["archive", "member"])
     return data.select(
         "archive", "delivered_at", "member", "table_name", "line_no",

@@ -199,3 +199,28 @@ def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
 def top_values_profile(spark: SparkSession, root: str) -> DataFrame:
     """The five most frequent values of every text column of every table, markers included."""
     return top_values(read_tables(spark, root, spread_rows=True))
+
+
+# --- DuckDB statements of the same results -------------------------------
+
+EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS surplus_rows"
+    for t in (*SCANNED_TABLES, DELIVERY_LINES)
+)
+
+KEY_UNIQUENESS_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, "
+    f"(SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS distinct_keys, "
+    f"(SELECT count(*) FROM (SELECT {', '.join(k)} FROM {t} GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys, "
+    f"(SELECT count(*) FROM (SELECT {', '.join(k)} FROM (SELECT DISTINCT * FROM {t}) GROUP BY ALL HAVING count(*) > 1)) AS conflicting_keys"
+    for t, k in GRAIN.items()
+)
+
+ORPHAN_REFERENCE_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{child}.{col}' AS child, '{parent}.{col}' AS parent, count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_values "
+    f"FROM {child} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {col} FROM {parent} WHERE {col} IS NOT NULL)"
+    for child, col, parent in REFERENCES
+)

@@ -17,6 +17,7 @@ from paddock.functions.casts import as_int, elapsed_millis
 from paddock.functions.markers import normalize_nulls
 from paddock.operators.conform import clean_and_conform
 from paddock.operators.contracts import ELAPSED_OVERRIDES, contract, shipped_contracts
+from paddock.plans.casting import duck_elapsed, duck_int
 from paddock.operators.sinks import check_destination, publish, source_files, source_slot, work_root, write_table
 from paddock.sources.delivery import collect_headers, delivered_tables, empty_members
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
@@ -158,3 +159,15 @@ def full_refresh(spark: SparkSession, root: str, dest: str | None = None) -> Dat
     """Daily full refresh of every scanned and archive-delivered table into one destination root."""
     dest = dest or work_root(spark, f"refresh/{source_slot(root)}")
     return refresh(read_tables(spark, root, SCANNED_TABLES), read_table(spark, root, DELIVERY_LINES), dest)
+
+
+# --- DuckDB statements of the same results -------------------------------
+
+_LAP_COLUMNS_SQL = (
+    "raceId, driverId, CAST(lap AS INTEGER) AS lap, "
+    f"{duck_int('position')} AS position, {duck_elapsed('time')} AS time_ms, {duck_int('milliseconds')} AS milliseconds"
+)
+
+TYPED_LAP_TIMES_SQL = f"SELECT {_LAP_COLUMNS_SQL} FROM lap_times"
+
+DEDUP_LAP_TIMES_SQL = f"SELECT {_LAP_COLUMNS_SQL} FROM (SELECT DISTINCT * FROM lap_times)"

@@ -207,3 +207,11 @@ def test_schema_drift_report(spark, root):
     assert all(state == "undeclared" for (t, _), (_, state) in got.items() if t == "standings_copy.csv")
     scanned_states = {state for (t, _), (_, state) in got.items() if t in SCANNED_TABLES}
     assert scanned_states <= {"match", "extra", "missing", "case_only"}
+
+
+def test_duplicate_key_and_orphan_reports_match_duckdb(spark, root):
+    from support import assert_same
+
+    assert_same(quality.exact_duplicate_rows(spark, root), root, quality.EXACT_DUPLICATE_ROWS_SQL)
+    assert_same(quality.key_uniqueness_check(spark, root), root, quality.KEY_UNIQUENESS_CHECK_SQL)
+    assert_same(quality.orphan_reference_check(spark, root), root, quality.ORPHAN_REFERENCE_CHECK_SQL)

@@ -18,9 +18,7 @@ def test_typed_lap_times(spark, sf, tmp_path):
     assert out.columns == ["raceId", "driverId", "lap", "position", "time_ms", "milliseconds"]
     assert _types(out) == ["bigint", "bigint", "int", "int", "bigint", "int"]
     assert out.count() == duck(sf, "SELECT count(*) FROM lap_times")[1][0][0]
-    sql = f"""SELECT raceId, driverId, CAST(lap AS INTEGER) AS lap, {casting.duck_int("nullif(position, '\\N')")} AS position,
-              {casting.duck_elapsed('time')} AS time_ms, {casting.duck_int("nullif(milliseconds, '\\N')")} AS milliseconds FROM lap_times"""
-    assert_same(out, sf, sql)
+    assert_same(out, sf, snapshots.TYPED_LAP_TIMES_SQL)
 
 
 def test_typed_pit_stops(spark, sf, tmp_path):
@@ -52,6 +50,7 @@ def test_typed_qualifying(spark, sf, tmp_path):
 def test_dedup_lap_times(spark, data_dir):
     odd = f"{data_dir}/odd"
     out = snapshots.dedup_lap_times(spark, odd)
+    assert_same(out, odd, snapshots.DEDUP_LAP_TIMES_SQL)
     distinct = duck(odd, "SELECT count(*) FROM (SELECT DISTINCT * FROM lap_times)")[1][0][0]
     assert out.count() == distinct
     assert out.select("raceId", "driverId", "lap").distinct().count() == distinct

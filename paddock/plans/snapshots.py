@@ -171,3 +171,29 @@ _LAP_COLUMNS_SQL = (
 TYPED_LAP_TIMES_SQL = f"SELECT {_LAP_COLUMNS_SQL} FROM lap_times"
 
 DEDUP_LAP_TIMES_SQL = f"SELECT {_LAP_COLUMNS_SQL} FROM (SELECT DISTINCT * FROM lap_times)"
+
+SEASON_PARTITIONED_EXPORT_SQL = """
+SELECT CAST(x.year AS INTEGER) AS year, count(*) AS rows
+FROM (SELECT DISTINCT * FROM lap_times) l LEFT JOIN races x USING (raceId) GROUP BY 1
+"""
+
+_SCANNED_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SCANNED_TABLES)
+
+FULL_REFRESH_SQL = (
+    _SCANNED_COUNTS_SQL
+    + " UNION ALL SELECT regexp_replace(member, '\\.csv$', '') AS table_name, "
+    + "count(*) FILTER (WHERE line_no > 1 AND line <> '') AS row_count FROM delivery_lines WHERE member LIKE '%.csv' GROUP BY 1"
+)
+
+TYPED_QUALIFYING_SQL = f"""
+SELECT qualifyId, raceId, driverId, constructorId, CAST(number AS INTEGER) AS number, CAST(position AS INTEGER) AS position,
+       nullif(q1, '\\N') AS q1, nullif(q2, '\\N') AS q2, nullif(q3, '\\N') AS q3,
+       {duck_elapsed('q1')} AS q1_ms, {duck_elapsed('q2')} AS q2_ms, {duck_elapsed('q3')} AS q3_ms
+FROM qualifying
+"""
+
+PARQUET_SNAPSHOT_SQL = """
+SELECT driverId, nullif(forename, '\\N') AS forename, nullif(surname, '\\N') AS surname,
+       CAST(TRY_CAST(regexp_extract(dob, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS TIMESTAMP) AS dob
+FROM drivers
+"""

@@ -147,3 +147,12 @@ def test_write_table_keeps_old_instants_for_any_reader(spark, tmp_path):
     rows = dict(con.execute(f"SELECT k, ts FROM read_parquet('{path}/*.parquet')").fetchall())
     assert rows[1].replace(tzinfo=None) == dt.datetime(1500, 3, 1)
     assert rows[2].replace(tzinfo=None) == dt.datetime(1896, 12, 28)
+
+
+def test_snapshot_jobs_match_duckdb(spark, data_dir, tmp_path):
+    for d in ("sf0.01", "odd"):
+        root = f"{data_dir}/{d}"
+        assert_same(snapshots.season_partitioned_export(spark, root, str(tmp_path / d / "e")), root, snapshots.SEASON_PARTITIONED_EXPORT_SQL)
+        assert_same(snapshots.full_refresh(spark, root, str(tmp_path / d / "r")), root, snapshots.FULL_REFRESH_SQL)
+        assert_same(snapshots.typed_qualifying(spark, root, str(tmp_path / d / "q")), root, snapshots.TYPED_QUALIFYING_SQL)
+        assert_same(snapshots.parquet_snapshot(spark, root, str(tmp_path / d / "s")), root, snapshots.PARQUET_SNAPSHOT_SQL)

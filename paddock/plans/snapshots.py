@@ -197,3 +197,33 @@ SELECT driverId, nullif(forename, '\\N') AS forename, nullif(surname, '\\N') AS
        CAST(TRY_CAST(regexp_extract(dob, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS TIMESTAMP) AS dob
 FROM drivers
 """
+
+TYPED_RACES_SQL = """
+SELECT raceId, CAST(year AS INTEGER) AS year, CAST(round AS INTEGER) AS round, circuitId, nullif(name, '\\N') AS name,
+       TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{4}$') THEN date || '-01-01'
+                     ELSE regexp_extract(date, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) END AS DATE) AS date,
+       nullif(time, '\\N') AS time, nullif(url, '\\N') AS url,
+       nullif(fp1_date, '\\N') AS fp1_date, nullif(fp1_time, '\\N') AS fp1_time,
+       nullif(fp2_date, '\\N') AS fp2_date, nullif(fp2_time, '\\N') AS fp2_time,
+       nullif(fp3_date, '\\N') AS fp3_date, nullif(fp3_time, '\\N') AS fp3_time,
+       nullif(quali_date, '\\N') AS quali_date, nullif(quali_time, '\\N') AS quali_time,
+       nullif(sprint_date, '\\N') AS sprint_date, nullif(sprint_time, '\\N') AS sprint_time
+FROM races
+"""
+
+TYPED_DRIVERS_SQL = """
+SELECT driverId, nullif(driverRef, '\\N') AS driverRef, nullif(number, '\\N') AS number, nullif(code, '\\N') AS code,
+       nullif(forename, '\\N') AS forename, nullif(surname, '\\N') AS surname,
+       CAST(TRY_CAST(regexp_extract(dob, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1) AS DATE) AS TIMESTAMP) AS dob,
+       nullif(nationality, '\\N') AS nationality, nullif(url, '\\N') AS url
+FROM drivers
+"""
+
+TYPED_PIT_STOPS_SQL = f"""
+SELECT raceId, driverId, CAST(stop AS INTEGER) AS stop, CAST(lap AS INTEGER) AS lap,
+       CASE WHEN regexp_matches(time, '^([0-9]{{1,2}}):([0-5][0-9]):([0-5][0-9])$')
+             AND CAST(regexp_extract(time, '^([0-9]{{1,2}})', 1) AS INTEGER) <= 23
+            THEN TIMESTAMP '1970-01-01 00:00:00' + CAST(time AS INTERVAL) END AS time,
+       {duck_elapsed('duration')} AS duration_ms, {duck_int('milliseconds')} AS milliseconds
+FROM pit_stops
+"""

@@ -156,3 +156,6 @@ def test_snapshot_jobs_match_duckdb(spark, data_dir, tmp_path):
         assert_same(snapshots.full_refresh(spark, root, str(tmp_path / d / "r")), root, snapshots.FULL_REFRESH_SQL)
         assert_same(snapshots.typed_qualifying(spark, root, str(tmp_path / d / "q")), root, snapshots.TYPED_QUALIFYING_SQL)
         assert_same(snapshots.parquet_snapshot(spark, root, str(tmp_path / d / "s")), root, snapshots.PARQUET_SNAPSHOT_SQL)
+        assert_same(snapshots.typed_races(spark, root, str(tmp_path / d / "t")), root, snapshots.TYPED_RACES_SQL)
+        assert_same(snapshots.typed_drivers(spark, root, str(tmp_path / d / "t")), root, snapshots.TYPED_DRIVERS_SQL)
+        assert_same(snapshots.typed_pit_stops(spark, root, str(tmp_path / d / "t")), root, snapshots.TYPED_PIT_STOPS_SQL)

@@ -159,3 +159,21 @@ def test_snapshot_jobs_match_duckdb(spark, data_dir, tmp_path):
         assert_same(snapshots.typed_races(spark, root, str(tmp_path / d / "t")), root, snapshots.TYPED_RACES_SQL)
         assert_same(snapshots.typed_drivers(spark, root, str(tmp_path / d / "t")), root, snapshots.TYPED_DRIVERS_SQL)
         assert_same(snapshots.typed_pit_stops(spark, root, str(tmp_path / d / "t")), root, snapshots.TYPED_PIT_STOPS_SQL)
+
+
+def test_refresh_refuses_an_empty_member_before_any_write(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    import pytest as _pytest
+
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up staged lines: one good member and one whose header line is empty.
+    lines = spark.createDataFrame(
+        [("a.zip", at, "good.csv", 1, "k,v"), ("a.zip", at, "good.csv", 2, "1,x"), ("a.zip", at, "empty.csv", 1, "")],
+        "archive string, delivered_at timestamp, member string, line_no long, line string",
+    )
+    dest = str(tmp_path / "dest")
+    with _pytest.raises(ValueError, match="empty"):
+        snapshots.refresh({}, lines, dest)
+    assert not os.path.exists(dest)

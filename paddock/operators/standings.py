@@ -97,7 +97,8 @@ class StandingsStore(SnapshotTable):
         if not archives:
             return self.head()[0]
         updates = typed_lines.where(F.col("archive").isin([a for a, _ in archives]))
-        return self.commit(merge(self.current(), updates), archives)
+        version, snapshot = self.head()
+        return self.commit(merge(self.read(snapshot), updates), archives, version)
 
 
 def pending_archives(typed_lines: DataFrame, store: StandingsStore) -> list[tuple[str, object]]:

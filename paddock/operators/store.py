@@ -55,15 +55,22 @@ class SnapshotTable:
             return set()
         return {r.label for r in log.select("label").distinct().collect()}
 
-    def current(self) -> DataFrame:
-        _, snapshot = self.head()
+    def read(self, snapshot: str | None) -> DataFrame:
         if snapshot is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(snapshot)
 
-    def commit(self, contents: DataFrame, entries: Iterable[tuple[str, object]]) -> int:
-        """Write ``contents`` as the next version and record ``entries`` ((label, time) pairs) with it."""
-        version, _ = self.head()
+    def current(self) -> DataFrame:
+        return self.read(self.head()[1])
+
+    def commit(self, contents: DataFrame, entries: Iterable[tuple[str, object]], version: int | None = None) -> int:
+        """Write ``contents`` as the next version and record ``entries`` ((label, time) pairs) with it.
+
+        ``version`` is the version ``contents`` was built on, when the caller
+        already read it; otherwise it is read from the log.
+        """
+        if version is None:
+            version, _ = self.head()
         snapshot = f"{self.root}/data/v{version + 1:010d}-{uuid.uuid4().hex[:12]}"
         contents.write.mode("errorifexists").parquet(snapshot)
         rows = [(version + 1, snapshot, label, at) for label, at in entries] or [(version + 1, snapshot, "", None)]

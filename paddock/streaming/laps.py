@@ -48,8 +48,9 @@ def start_laps_led(laps_stream: DataFrame, table: SnapshotTable, checkpoint: str
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        kept = table.current().join(batch.select("raceId", "driverId"), ["raceId", "driverId"], "left_anti")
-        table.commit(kept.unionByName(batch), [(f"batch-{batch_id}", None)])
+        version, snapshot = table.head()
+        kept = table.read(snapshot).join(batch.select("raceId", "driverId"), ["raceId", "driverId"], "left_anti")
+        table.commit(kept.unionByName(batch), [(f"batch-{batch_id}", None)], version)
 
     return (
         totals.writeStream.outputMode("update")

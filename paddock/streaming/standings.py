@@ -47,7 +47,8 @@ def start_latest_standings(lines_stream: DataFrame, store: StandingsStore, check
     typed = type_standings(standings_records(lines_stream))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.commit(merge(store.current(), batch), [(f"batch-{batch_id}", None)])
+        version, snapshot = store.head()
+        store.commit(merge(store.read(snapshot), batch), [(f"batch-{batch_id}", None)], version)
 
     return typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -79,6 +79,7 @@ def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def public_columns(df: DataFrame) -> DataFrame:
+    """The standings columns users see, with the archive of the winning line."""
     return df.select(*STANDINGS_COLUMNS, "archive")
 
 

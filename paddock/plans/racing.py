@@ -49,10 +49,12 @@ def lap_rows(spark: SparkSession, root: str, by: tuple[str, ...] = ("raceId", "d
 
 
 def race_years(spark: SparkSession, root: str) -> DataFrame:
+    """raceId and the season (INT) of every race."""
     return read_table(spark, root, "races").select("raceId", as_int("year").alias("year"))
 
 
 def results_with_position(spark: SparkSession, root: str) -> DataFrame:
+    """Results with ``pos``, the finishing position text read as an integer (NULL when unclassified)."""
     return read_table(spark, root, "results").withColumn("pos", as_int("position"))
 
 

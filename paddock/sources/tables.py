@@ -23,6 +23,7 @@ DELIVERY_LINES = "delivery_lines"
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -71,4 +72,5 @@ def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = Fa
 def read_tables(
     spark: SparkSession, root: str, names: Iterable[str] = SCANNED_TABLES, spread_rows: bool = False
 ) -> dict[str, DataFrame]:
+    """Several scanned tables by name, each read lazily."""
     return {name: read_table(spark, root, name, spread_rows) for name in names}

@@ -1,0 +1,19 @@
+"""Connected components of the links found inside one task."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of the nodes 0 to n - 1 that each one reaches over the links ``a[i] - b[i]``."""
+    head = np.arange(n)
+    while True:
+        x, y = head[a], head[b]
+        apart = x != y
+        if not apart.any():
+            return head
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(head, np.maximum(x, y), np.minimum(x, y))
+        while (head[head] != head).any():
+            head = head[head]

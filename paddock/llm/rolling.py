@@ -50,9 +50,14 @@ def prefixes(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def unmixed(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``[start, end)`` that are good for comparing with each other only."""
+    return (prefix[end] - prefix[start]) * _powers("down", _INVERSE, len(prefix))[start]
+
+
 def stretches(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the stretches ``[start, end)``."""
-    return mix((prefix[end] - prefix[start]) * _powers("down", _INVERSE, len(prefix))[start])
+    return mix(unmixed(prefix, start, end))
 
 
 def grams(prefix: np.ndarray, size: int) -> np.ndarray:

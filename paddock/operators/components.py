@@ -16,24 +16,25 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     renamed to the nodes moved to, and repeated links and loops are dropped,
     so a hub or a giant component shrinks to few rows before the next
     shuffle.  The hash changes with the round, which keeps the number of
-    rounds logarithmic on long chains too.  Links holding a NULL are ignored.
+    rounds logarithmic on long chains too.  Links that hold a NULL or join
+    a node with itself are ignored.
     Only one count a round reaches the driver; rounds are checkpointed.
     """
     ensure_checkpoint_dir(links.sparkSession)
     left = (
-        links.select(F.least(F.col(a), F.col(b)).alias("u"), F.greatest(F.col(a), F.col(b)).alias("v"))
-        .where(F.col(a).isNotNull() & F.col(b).isNotNull())
+        links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+        .select(F.least(F.col(a), F.col(b)).alias("u"), F.greatest(F.col(a), F.col(b)).alias("v"))
+        .where("u <> v")
         .distinct()
         .checkpoint()
     )
-    # A node linked only with itself is a component too; later rounds hold no such link.
     moves: list[DataFrame] = []
     while not left.isEmpty():
         seed = F.lit(len(moves))
-        hu, hv = F.xxhash64("u", seed), F.xxhash64("v", seed)
-        best = left.select("u", "v", F.least(F.struct(hu, "u"), F.struct(hv, "v")).alias("best"))
+        ranked = [F.struct(F.xxhash64(c, seed).alias("hash"), F.col(c).alias("node")) for c in ("u", "v")]
+        best = left.select("u", "v", F.least(*ranked).alias("best"))
         ends = best.select(F.col("u").alias("node"), "best").unionByName(best.select(F.col("v").alias("node"), "best"))
-        move = ends.groupBy("node").agg(F.min("best").alias("best")).select("node", F.col("best").getField("u").alias("to")).checkpoint()
+        move = ends.groupBy("node").agg(F.min("best").alias("best")).select("node", F.col("best.node").alias("to")).checkpoint()
         moves.append(move)
         left = (
             left.join(move.select(F.col("node").alias("u"), F.col("to").alias("p")), "u")

@@ -135,7 +135,7 @@ def document_frequencies(labelled: DataFrame, text: str) -> np.ndarray:
     return out
 
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 1500) -> LanguageModel:
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 500) -> LanguageModel:
     """Learn the languages named in ``lang``.
 
     Rows with a NULL text or language are left out.  Document frequencies
@@ -167,8 +167,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_
         share = F.when(F.col("lang") == name, F.lit(min(1.0, rows_per_language / count))).otherwise(share)
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
     sample = chosen.mapInArrow(run, "at array<int>, x array<float>, lang string").toPandas()
-    rows = [(np.asarray(a), np.asarray(x, dtype=float), languages.index(y)) for a, x, y in zip(sample["at"], sample["x"], sample["lang"])]
-    rows.sort(key=lambda r: (len(r[0]), r[2], r[1].tobytes()))  # tasks may answer in any order
+    rows = [(np.asarray(a), np.asarray(x), languages.index(y)) for a, x, y in zip(sample["at"], sample["x"], sample["lang"])]
+    rows.sort(key=lambda r: (len(r[0]), r[2], r[0].tolist()[:50], float(r[1].sum())))  # tasks may answer in any order
     kept, learned = rows[::5] if len(rows) >= 50 else [], [r for i, r in enumerate(rows) if i % 5 or len(rows) < 50]
     weights, bias = train_ftrl(learned, 1 << BITS, len(languages))
     scores = np.array([x @ weights[at] + bias for at, x, _ in kept]).reshape(-1, len(languages))

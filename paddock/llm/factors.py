@@ -36,6 +36,9 @@ class EarlierWords(WindowSearch):
         starts, ends = rolling.word_bounds(np.frombuffer(text, dtype=np.uint8))
         return [text[a:b] for a, b in zip(starts[start].tolist(), ends[end - 1].tolist())]
 
+    def settled_here(self, ids: np.ndarray, first_id: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        return ids > first_id
+
     def settled(self) -> Column:
         return F.coalesce("id", F.lit(LAST_ID)) > F.col("same_first")
 

@@ -7,7 +7,9 @@ described by one row per anchor: a hash of the anchor, and one of the passage
 that all windows of this anchor cover.
 
 1. Rows meet by anchor hash.  Where whole passages are equal, all their windows
-   are.  An anchor that occurs once settles its windows too.
+   are.  An anchor that occurs once settles its windows too.  What a task finds
+   repeated among its own documents is settled there, and one row speaks for
+   it, so a passage that fills half the corpus is a few rows to all others.
 2. Only where equal anchors lie in different passages, at the ends of repeated
    stretches, are the passages themselves brought together and compared.
 3. The windows found go back to their documents as spans.
@@ -74,6 +76,14 @@ class WindowSearch(ABC):
     def cut(self, text: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The passages between symbols ``start`` and ``end``."""
 
+    @abstractmethod
+    def settled_here(self, ids: np.ndarray, first_id: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """Which rows are settled by an equal passage in the same task.
+
+        ``first_id`` is the smallest id with the row's passage there, and
+        ``is_first`` marks one row of that id.
+        """
+
     @abstractmethod
     def settled(self) -> Column:
         """Whether all windows of a row occur elsewhere, given ``same`` and ``same_first`` of equal passages."""
@@ -84,18 +94,19 @@ class WindowSearch(ABC):
 
     def describe(self, text: bytes) -> list[np.ndarray]:
         """Anchor hash, passage hash, first window, last window and anchor position of every anchor of a text."""
-        values, found = self.values(text), []
+        values = self.values(text)
+        found = [[np.empty(0, dtype=kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64)]]
         for at in range(0, len(values) - self.window + 1, BLOCK):
             prefix = rolling.prefixes(values[at : at + BLOCK + self.window - 1])
             hashes = rolling.grams(prefix, self.anchor)
             place, first, last = anchors(hashes, self.window - self.anchor + 1)
             found.append([hashes[place], rolling.stretches(prefix, first, last + self.window), first + at, last + at, place + at])
-        return [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0, dtype=np.int64)] * 5
+        return [np.concatenate(x) for x in zip(*found)]
 
     def repeated(self, docs: DataFrame) -> DataFrame:
         """``docs`` (id, version, text, ...) with ``runs``, an array of (first, last) windows that occur elsewhere."""
         ensure_checkpoint_dir(docs.sparkSession)
-        names = ["id", "version", "anchor", "passage", "first", "last", "place"]
+        names = ["id", "version", "anchor", "passage", "first", "last", "place", "here", "known"]
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -104,19 +115,26 @@ class WindowSearch(ABC):
                     continue
                 row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 anchor, passage, first, last, place = (np.concatenate(x) for x in zip(*found))
-                columns = [anchor.view(np.int64), passage.view(np.int64), first, (last - first).astype(np.int16), (place - first).astype(np.int16)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *map(pa.array, columns)], names)
-
-        schema = "id long, version int, anchor long, passage long, first long, last short, place short"
+                id = batch.column(0).take(row)
+                known, here = self.meet_here(np.asarray(id.fill_null(LAST_ID)), anchor, passage)
+                # Rows that have their answer need not meet any others, so they go anywhere.
+                anchor = np.where(known, rolling.mix(anchor + np.arange(len(anchor), dtype=np.uint64)), anchor)
+                columns = [anchor.view(np.int64), passage.view(np.int64), first, (last - first).astype(np.int16)]
+                columns += [(place - first).astype(np.int16), here, known]
+                yield pa.RecordBatch.from_arrays([id, batch.column(1).take(row), *map(pa.array, columns)], names)
+
+        schema = "id long, version int, anchor long, passage long, first long, last short, place short, here int, known boolean"
         rows = docs.select("id", "version", "text").mapInArrow(describe, schema).repartition("anchor")
         equal, alike = W.partitionBy("anchor", "passage"), W.partitionBy("anchor")
         rank = F.coalesce("id", F.lit(LAST_ID))
-        met = rows.withColumns({"same": F.count("*").over(equal), "same_first": F.min(rank).over(equal)}).withColumns(
+        met = rows.withColumns({"same": F.sum("here").over(equal), "same_first": F.min(rank).over(equal)}).withColumns(
             {"low": F.min("passage").over(alike), "high": F.max("passage").over(alike)}
         )
         # Of equal passages one speaks for all; which one doesn't matter, but it must be one with the smallest id.
-        speaks = (rank == F.col("same_first")) & (~self.settled() | (F.row_number().over(equal.orderBy(rank, "version", "first")) == 1))
-        state = met.select(*names, self.settled().alias("all"), ((F.col("low") != F.col("high")) & speaks).alias("asks"), "same")
+        settled = F.col("known") | self.settled()
+        speaks = ~F.col("known") & (rank == F.col("same_first")) & (~settled | (F.row_number().over(equal.orderBy(rank, "version", "first")) == 1))
+        kept = ["id", "version", "anchor", "first", "last", "place", "same"]
+        state = met.select(*kept, settled.alias("all"), ((F.col("low") != F.col("high")) & speaks).alias("asks"))
         state = state.where("all or asks").checkpoint()
 
         asking = state.where("asks").groupBy("id", "version").agg(
@@ -137,6 +155,17 @@ class WindowSearch(ABC):
         runs = whole.unionByName(ends).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
         return self.joined(docs, runs, "left")
 
+    def meet_here(self, ids: np.ndarray, anchor: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows are settled within a task, and for how many equal passages each other row speaks."""
+        order = np.lexsort((ids, passage, anchor))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (passage[order[1:]] != passage[order[:-1]]) | (anchor[order[1:]] != anchor[order[:-1]])
+        group = np.cumsum(new) - 1
+        known, here = np.empty(len(order), dtype=bool), np.empty(len(order), dtype=np.int32)
+        known[order] = self.settled_here(ids[order], ids[order[new]][group], new)
+        here[order] = np.where(new, np.bincount(group, minlength=1)[group], 1) if len(order) else 0
+        return known, here
+
     @staticmethod
     def joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
         d, f = docs.alias("d"), found.alias("f")

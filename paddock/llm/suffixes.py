@@ -107,6 +107,9 @@ class RepeatedBytes(WindowSearch):
     def cut(self, text: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
         return [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
 
+    def settled_here(self, ids: np.ndarray, first_id: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        return ~is_first
+
     def settled(self) -> Column:
         return F.col("same") > 1
 

@@ -11,7 +11,6 @@ from paddock.functions.casts import (
     clock_on_date,
     clock_seconds,
     clock_to_timestamp,
-    convert,
     elapsed_millis,
 )
 from paddock.functions.markers import MARKER, is_marker, normalize_nulls, without_marker
@@ -28,7 +27,6 @@ __all__ = [
     "clock_on_date",
     "clock_seconds",
     "clock_to_timestamp",
-    "convert",
     "elapsed_millis",
     "is_marker",
     "normalize_nulls",

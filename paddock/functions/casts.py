@@ -1,9 +1,10 @@
 """Tolerant text-to-type conversions.
 
-Every function maps a Column to a Column, stays inside Spark's built-in
+Every function takes a column's name, stays inside Spark's built-in
 expressions (so it is code-generated and never leaves the JVM) and returns
 NULL for text it cannot read instead of raising, whatever the session's ANSI
-setting.  Inputs are read as text; numbers are first rendered as text.
+setting.  Numbers are cast directly to other numbers and rendered as text for
+everything else.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The same with surrounding space, or NaN.
 SPACED_DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
 # Elapsed time: s.SSS, m:ss.SSS or h:mm:ss.SSS.
-ELAPSED_TEXT = r"^(?:(?:([0-9]+):)?([0-9]+):)?([0-9]+)\.([0-9]{3})$"
+ELAPSED_TEXT = r"^([0-9]+|[0-9]+:[0-5][0-9]|[0-9]+:[0-5][0-9]:[0-5][0-9])\.[0-9]{3}$"
 # Clock time of day: H:MM:SS or HH:MM:SS.
 CLOCK_TEXT = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
-# Calendar text starts with a four-digit year (date, year-month, or date and time).
-DATE_PREFIX = r"^\s*[0-9]{4}([-T\s]|$)"
 # A calendar date, optionally with a time of day, or a bare year.
-DATETIME_TEXT = r"^\s*[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}([T\s]|$)|\s*$)"
+CALENDAR_TEXT = (
+    r"^\s*[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}"
+    r"([T ]+[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]+)?)?( ?(Z|UTC|[+-][0-9:]+))?)?)?\s*$"
+)
+
 
 def sql_literal(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
@@ -35,9 +38,8 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-# SQL text of each conversion, applied to the SQL text ``x`` of its input.  Used
-# for named columns: one expression per column keeps plan building cheap on
-# wide tables.  The Column functions below state the same rules.
+# SQL text of each conversion, applied to the SQL text ``x`` of its input: one
+# expression per column keeps plan building cheap on wide tables.
 
 def _sql_stripped(x: str) -> str:
     return f"regexp_replace(CAST({x} AS STRING), {sql_literal(r'^\s+|\s+$')}, '')"
@@ -50,7 +52,7 @@ def sql_int(x: str, to: str = "int") -> str:
     t = _sql_stripped(x)
     whole = f"concat(regexp_extract({t}, {sql_literal('^([+-]?)')}, 1), '0', regexp_extract({t}, {sql_literal('^[+-]?([0-9]*)')}, 1))"
     fraction = f"CASE WHEN {t} RLIKE {sql_literal(INTEGER_TEXT)} THEN TRY_CAST({whole} AS {to.upper()}) END"
-    return f"coalesce(TRY_CAST(CAST({x} AS STRING) AS {to.upper()}), {fraction})"
+    return f"coalesce(TRY_CAST({x} AS {to.upper()}), {fraction})"
 
 
 def sql_double(x: str) -> str:
@@ -60,12 +62,12 @@ def sql_double(x: str) -> str:
 
 def sql_date(x: str) -> str:
     t = f"CAST({x} AS STRING)"
-    return f"CASE WHEN {t} RLIKE {sql_literal(DATE_PREFIX)} THEN TRY_CAST({t} AS DATE) END"
+    return f"CASE WHEN {t} RLIKE {sql_literal(CALENDAR_TEXT)} THEN TRY_CAST({t} AS DATE) END"
 
 
 def sql_local_datetime(x: str) -> str:
     t = f"CAST({x} AS STRING)"
-    return f"CASE WHEN {t} RLIKE {sql_literal(DATETIME_TEXT)} THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {t} RLIKE {sql_literal(CALENDAR_TEXT)} THEN TRY_CAST({t} AS TIMESTAMP_NTZ) END"
 
 
 def sql_timestamp(x: str) -> str:
@@ -74,6 +76,10 @@ def sql_timestamp(x: str) -> str:
     return f"TRY_CAST(concat(CAST({sql_local_datetime(x)} AS STRING), 'Z') AS TIMESTAMP)"
 
 
+def sql_midnight(x: str) -> str:
+    return f"TRY_CAST(concat(CAST({sql_date(x)} AS STRING), ' 00:00:00Z') AS TIMESTAMP)"
+
+
 def sql_clock_seconds(x: str) -> str:
     t = f"CAST({x} AS STRING)"
     pat = sql_literal(CLOCK_TEXT)
@@ -114,120 +120,75 @@ SQL_CONVERTERS = {
     "string": lambda x: f"CAST({x} AS STRING)",
     "date": sql_date,
     "timestamp": sql_timestamp,
+    "midnight": sql_midnight,
     "clock": sql_clock,
     "elapsed_ms": sql_elapsed,
 }
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _text(c: Column | str) -> Column:
-    return _col(c).cast("string")
-
-
-def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_text(c), r"^\s+|\s+$", "")
-
-
-def as_int(c: Column | str, to: str = "int") -> Column:
+def as_int(name: str, to: str = "int") -> Column:
     """Integer text to INT (or BIGINT with ``to="bigint"``).
 
     Accepts an optional sign and a fraction, which is truncated toward zero
     (``10.0`` gives 10, ``-1.9`` gives -1, ``.5`` gives 0).  Exponents, junk and
     values outside the target range give NULL.  Surrounding space is ignored.
     """
-    if isinstance(c, str):
-        return F.expr(sql_int(quote_name(c), to))
-    t = strip_space(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.lit("0"), digits)
-    return F.when(t.rlike(INTEGER_TEXT), whole.try_cast(to))
+    return F.expr(sql_int(quote_name(name), to))
 
 
-def as_bigint(c: Column | str) -> Column:
-    return as_int(c, "bigint")
+def as_bigint(name: str) -> Column:
+    return as_int(name, "bigint")
 
 
-def as_double(c: Column | str) -> Column:
+def as_double(name: str) -> Column:
     """Decimal or exponent text to DOUBLE; ``NaN`` is allowed, clocks and junk are not."""
-    if isinstance(c, str):
-        return F.expr(sql_double(quote_name(c)))
-    t = strip_space(c)
-    return F.when(t.rlike(DECIMAL_TEXT) | (t == F.lit("NaN")), t.try_cast("double"))
+    return F.expr(sql_double(quote_name(name)))
 
 
-def as_text(c: Column | str) -> Column:
+def as_text(name: str) -> Column:
     """Text stays character for character; numbers become their decimal text."""
-    return _text(c)
+    return F.col(quote_name(name)).cast("string")
 
 
-def as_date(c: Column | str) -> Column:
+def as_date(name: str) -> Column:
     """Calendar text to DATE.
 
     Reads ``yyyy-MM-dd``, unpadded ``yyyy-M-d``, a bare year and a date followed
-    by a time of day.  Impossible dates and junk give NULL.
+    by a time of day.  Impossible dates and all other text give NULL.
     """
-    if isinstance(c, str):
-        return F.expr(sql_date(quote_name(c)))
-    t = _text(c)
-    return F.when(t.rlike(DATE_PREFIX), t.try_cast("date"))
+    return F.expr(sql_date(quote_name(name)))
 
 
-def as_local_datetime(c: Column | str) -> Column:
+def as_local_datetime(name: str) -> Column:
     """Date or date-and-time text to TIMESTAMP_NTZ (wall clock, no zone).
 
     A bare date means midnight.  Text without a calendar date, such as a clock
     time or an elapsed time, gives NULL instead of taking today's date.
     """
-    t = _text(c)
-    return F.when(t.rlike(DATETIME_TEXT), t.try_cast("timestamp_ntz"))
+    return F.expr(sql_local_datetime(quote_name(name)))
 
 
-def local_to_utc_instant(ntz: Column) -> Column:
-    """Read a TIMESTAMP_NTZ wall clock as UTC and return the TIMESTAMP instant.
-
-    The wall clock is printed with an explicit ``Z`` zone and read back, so it
-    is exact for any date (before 1900 included) and does not depend on the
-    session time zone.
-    """
-    return F.concat(ntz.cast("string"), F.lit("Z")).try_cast("timestamp")
-
-
-def as_timestamp(c: Column | str) -> Column:
+def as_timestamp(name: str) -> Column:
     """Date or date-and-time text to a TIMESTAMP read as UTC; midnight for a bare date."""
-    if isinstance(c, str):
-        return F.expr(sql_timestamp(quote_name(c)))
-    return local_to_utc_instant(as_local_datetime(c))
+    return F.expr(sql_timestamp(quote_name(name)))
 
 
-def clock_seconds(c: Column | str) -> Column:
+def clock_seconds(name: str) -> Column:
     """Seconds after midnight of clock text ``H:MM:SS`` (hour 0-23), else NULL."""
-    if isinstance(c, str):
-        return F.expr(sql_clock_seconds(quote_name(c)))
-    t = _text(c)
-    h = F.regexp_extract(t, CLOCK_TEXT, 1).try_cast("int")
-    m = F.regexp_extract(t, CLOCK_TEXT, 2).try_cast("int")
-    s = F.regexp_extract(t, CLOCK_TEXT, 3).try_cast("int")
-    return F.when(t.rlike(CLOCK_TEXT) & (h <= 23), h * 3600 + m * 60 + s)
+    return F.expr(sql_clock_seconds(quote_name(name)))
 
 
-def clock_to_timestamp(c: Column | str) -> Column:
+def clock_to_timestamp(name: str) -> Column:
     """Clock text to the TIMESTAMP of that clock on 1970-01-01 UTC.
 
     The date is fixed so the value never depends on the day the job runs.
     """
-    if isinstance(c, str):
-        return F.expr(sql_clock(quote_name(c)))
-    return F.timestamp_seconds(clock_seconds(c).cast("bigint"))
+    return F.expr(sql_clock(quote_name(name)))
 
 
-def clock_on_date(day: Column | str, clock: Column | str) -> Column:
-    """A DATE at a clock time, as TIMESTAMP_NTZ (local time without a zone)."""
-    d = _col(day)
+def clock_on_date(day: Column | str, clock: str) -> Column:
+    """A DATE at the clock time that the column ``clock`` holds, as TIMESTAMP_NTZ (local time without a zone)."""
+    d = F.col(day) if isinstance(day, str) else day
     secs = clock_seconds(clock)
     return F.when(
         d.isNotNull() & secs.isNotNull(),
@@ -238,41 +199,17 @@ def clock_on_date(day: Column | str, clock: Column | str) -> Column:
     )
 
 
-def elapsed_millis(c: Column | str) -> Column:
+def elapsed_millis(name: str) -> Column:
     """Elapsed-time text to whole milliseconds as BIGINT.
 
     ``s.SSS``, ``m:ss.SSS`` and ``h:mm:ss.SSS`` give
-    h*3600000 + m*60000 + s*1000 + SSS; anything else (signs, junk, markers)
-    gives NULL.  Overflow gives NULL.
+    h*3600000 + m*60000 + s*1000 + SSS; anything else (signs, junk, markers,
+    60 seconds or more beside minutes) gives NULL.  Overflow gives NULL.
     """
-    if isinstance(c, str):
-        return F.expr(sql_elapsed(quote_name(c)))
-    t = _text(c)
-
-    def part(i: int) -> Column:
-        g = F.regexp_extract(t, ELAPSED_TEXT, i)
-        return F.when(g == "", F.lit(0).cast("bigint")).otherwise(g.try_cast("bigint"))
+    return F.expr(sql_elapsed(quote_name(name)))
 
-    total = F.try_add(
-        F.try_add(F.try_multiply(part(1), F.lit(3_600_000)), F.try_multiply(part(2), F.lit(60_000))),
-        F.try_add(F.try_multiply(part(3), F.lit(1000)), part(4)),
-    )
-    return F.when(t.rlike(ELAPSED_TEXT), total)
-
-
-# Converter names understood by contracts: declared types plus two overrides.
-CONVERTERS = {
-    "int": lambda c: as_int(c, "int"),
-    "bigint": lambda c: as_int(c, "bigint"),
-    "double": as_double,
-    "string": as_text,
-    "date": as_date,
-    "timestamp": as_timestamp,
-    "clock": clock_to_timestamp,
-    "elapsed_ms": elapsed_millis,
-}
 
-# Spark type each converter yields, by its simple name.
+# Spark type that each converter of a contract yields, by its simple name.
 CONVERTER_TYPES = {
     "int": "int",
     "bigint": "bigint",
@@ -280,6 +217,7 @@ CONVERTER_TYPES = {
     "string": "string",
     "date": "date",
     "timestamp": "timestamp",
+    "midnight": "timestamp",
     "clock": "timestamp",
     "elapsed_ms": "bigint",
 }
@@ -292,27 +230,10 @@ def convert_sql(name: str, kind: str, source_type: str = "string", x: str | None
     """
     x = x or quote_name(name)
     numeric = source_type in ("tinyint", "smallint", "int", "bigint", "float", "double") or source_type.startswith("decimal")
-    if source_type == CONVERTER_TYPES[kind] and kind not in ("clock", "elapsed_ms"):
+    if source_type == CONVERTER_TYPES[kind] and kind not in ("midnight", "clock", "elapsed_ms"):
         return x
     if numeric and kind in ("int", "bigint", "double"):
         return f"TRY_CAST({x} AS {kind.upper()})"
     if kind not in SQL_CONVERTERS:
         raise ValueError(f"unknown converter {kind!r}")
     return SQL_CONVERTERS[kind](x)
-
-
-def convert(c: Column | str, kind: str, source_type: str = "string") -> Column:
-    """Apply the named converter to a column whose current simple type is ``source_type``.
-
-    Numeric columns take the direct cast path (a BIGINT narrowed to INT gives
-    NULL when it does not fit); text goes through the tolerant readers.
-    """
-    col = _col(c)
-    numeric = source_type in ("tinyint", "smallint", "int", "bigint", "float", "double") or source_type.startswith("decimal")
-    if source_type == CONVERTER_TYPES[kind] and kind not in ("clock", "elapsed_ms"):
-        return col
-    if numeric and kind in ("int", "bigint", "double"):
-        return col.try_cast(kind)
-    if kind not in CONVERTERS:
-        raise ValueError(f"unknown converter {kind!r}")
-    return CONVERTERS[kind](col)

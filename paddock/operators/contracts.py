@@ -1,7 +1,7 @@
 """Declared table contracts.
 
 A contract maps column names to converter names (see
-``paddock.functions.casts.CONVERTERS``).  It is open: columns it does not name
+``paddock.functions.casts.SQL_CONVERTERS``).  It is open: columns it does not name
 pass through, columns it names but the table lacks are skipped, and the
 table's own column order is kept.
 """
@@ -86,8 +86,9 @@ GRAIN: dict[str, tuple[str, ...]] = {
 }
 
 # Per-column overrides of the shipped contract set: a clock of day has no
-# date, so it is read on a fixed date instead of taking the run's date.
-SHIPPED_OVERRIDES: dict[str, dict[str, str]] = {"pit_stops": {"time": "clock"}}
+# date, so it is read on a fixed date instead of taking the run's date, and a
+# birth date is a day, whatever time its text may hold.
+SHIPPED_OVERRIDES: dict[str, dict[str, str]] = {"pit_stops": {"time": "clock"}, "drivers": {"dob": "midnight"}}
 
 # Overrides that keep elapsed times readable, as milliseconds.
 ELAPSED_OVERRIDES: dict[str, dict[str, str]] = {

@@ -9,20 +9,9 @@ from paddock.functions import casts
 from paddock.functions.markers import normalize_nulls
 
 
-PATH = {"value": "name"}
-
-
 def _eval(spark, fn, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    arg = "t" if PATH["value"] == "name" else F.col("t")
-    return [r[0] for r in df.select(fn(arg)).collect()]
-
-
-@pytest.fixture(params=["name", "column"], autouse=True)
-def input_path(request):
-    """Each conversion is built from SQL text for a column name and from Column expressions otherwise."""
-    PATH["value"] = request.param
-    yield request.param
+    return [r[0] for r in df.select(fn("t")).collect()]
 
 
 @pytest.fixture(params=["true", "false"])
@@ -50,14 +39,15 @@ def test_as_double(spark, ansi):
 
 
 def test_as_date(spark, ansi):
-    got = _eval(spark, casts.as_date, ["1896-12-28", "2020-1-5", "2020-01-05 10:00:00", "2020", "2021-02-30", "\\N", "junk", None])
-    assert got == [dt.date(1896, 12, 28), dt.date(2020, 1, 5), dt.date(2020, 1, 5), dt.date(2020, 1, 1), None, None, None, None]
+    got = _eval(spark, casts.as_date, ["1896-12-28", "2020-1-5", "2020-01-05 10:00:00", "2020", "2021-02-30", "\\N", "junk", None,
+                                        "2020-01-05 junk", "2020-05", "2020-01-05T10:00"])
+    assert got == [dt.date(1896, 12, 28), dt.date(2020, 1, 5), dt.date(2020, 1, 5), dt.date(2020, 1, 1), None, None, None, None,
+                   None, None, dt.date(2020, 1, 5)]
 
 
 def test_as_timestamp_is_utc_midnight(spark, ansi):
     df = spark.createDataFrame([("1896-12-28",), ("1:38.109",), ("12:30:00",), ("2001-02-03 04:05:06",), ("1500-03-01",)], "t string")
-    arg = "t" if PATH["value"] == "name" else F.col("t")
-    got = [r[0] for r in df.select(F.unix_micros(casts.as_timestamp(arg))).collect()]
+    got = [r[0] for r in df.select(F.unix_micros(casts.as_timestamp("t"))).collect()]
     assert got[0] == (dt.date(1896, 12, 28) - dt.date(1970, 1, 1)).days * 86_400_000_000
     assert got[1] is None and got[2] is None
     assert got[3] == int(dt.datetime(2001, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
@@ -66,8 +56,7 @@ def test_as_timestamp_is_utc_midnight(spark, ansi):
 
 def test_clock(spark, ansi):
     df = spark.createDataFrame([("17:05:23",), ("9:00:00",), ("25:00:00",), ("1:38.109",), ("\\N",), (None,), ("23:59:59",)], "t string")
-    arg = "t" if PATH["value"] == "name" else F.col("t")
-    got = [r[0] for r in df.select(F.unix_seconds(casts.clock_to_timestamp(arg))).collect()]
+    got = [r[0] for r in df.select(F.unix_seconds(casts.clock_to_timestamp("t"))).collect()]
     assert got == [17 * 3600 + 5 * 60 + 23, 9 * 3600, None, None, None, None, 86399]
 
 
@@ -79,8 +68,8 @@ def test_clock_on_date(spark, ansi):
 
 def test_elapsed_millis(spark, ansi):
     vals = ["26.898", "1:38.109", "16:44.718", "1:02:03.456", "abc", "-1.9", "\\N", None, "21:37.123", "26.9",
-            "99999999999999999999:00.000", "1:2:3:4.000", "0.000"]
-    assert _eval(spark, casts.elapsed_millis, vals) == [26898, 98109, 1004718, 3723456, None, None, None, None, 1297123, None, None, None, 0]
+            "99999999999999999999:00.000", "1:2:3:4.000", "0.000", "1:5.123", "1:99.000", "1:2:03.456"]
+    assert _eval(spark, casts.elapsed_millis, vals) == [26898, 98109, 1004718, 3723456, None, None, None, None, 1297123, None, None, None, 0, None, None, None]
 
 
 def test_normalize_nulls_exact_cells_only(spark):

@@ -42,10 +42,9 @@ def double_rule(v):
 @given(st.lists(TEXT, min_size=40, max_size=120))
 def test_integer_and_double_readers_follow_their_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    rows = df.select("t", as_int("t").alias("i"), as_int(F.col("t")).alias("ci"), as_double("t").alias("d")).collect()
+    rows = df.select("t", as_int("t").alias("i"), as_double("t").alias("d")).collect()
     for r in rows:
         assert r.i == int_rule(r.t), r.t
-        assert r.ci == int_rule(r.t), r.t
         expected = double_rule(r.t)
         if expected == "NaN":
             assert r.d != r.d

@@ -42,13 +42,13 @@ def standings_text(lines: DataFrame) -> DataFrame:
 def type_standings(text: DataFrame) -> DataFrame:
     """Markers to NULL; ids BIGINT, position and wins INT, points DOUBLE; unreadable values NULL."""
     return text.select(
-        as_int(without_marker("driverStandingsId"), "bigint").alias("driverStandingsId"),
-        as_int(without_marker("raceId"), "bigint").alias("raceId"),
-        as_int(without_marker("driverId"), "bigint").alias("driverId"),
-        as_double(without_marker("points")).alias("points"),
-        as_int(without_marker("position")).alias("position"),
+        as_int("driverStandingsId", "bigint").alias("driverStandingsId"),
+        as_int("raceId", "bigint").alias("raceId"),
+        as_int("driverId", "bigint").alias("driverId"),
+        as_double("points").alias("points"),
+        as_int("position").alias("position"),
         without_marker("positionText").alias("positionText"),
-        as_int(without_marker("wins")).alias("wins"),
+        as_int("wins").alias("wins"),
         "archive",
         "delivered_at",
         "line_no",

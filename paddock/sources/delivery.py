@@ -2,41 +2,37 @@
 
 The staged form has one row per line of every member of every archive:
 ``archive``, ``delivered_at``, ``member``, ``line_no`` (1-based within the
-archive's member) and ``line``.  A member is a table when its name ends in
+archive's member) and ``line``.  A file of zero bytes has one row with
+``line_no`` 0 and a NULL ``line``.  A member is a table when its name ends in
 ``.csv`` (case-sensitive); the table name is the member name minus that final
 suffix.  Line 1 of each archive's member is its header; empty lines after it
 are skipped; every other line is a record, repeats kept.
 
-Records are split with Spark's own CSV reader (``from_csv``): comma
-separated, double quotes removed (a quoted field may hold commas, a backslash
-escapes a quote inside quotes), an empty unquoted field and ``""`` are NULL,
-short records are padded with NULL and long ones cut to the header's width.
-The missing-value marker stays text.
+Records are split with Spark's own CSV reader (``from_csv``), once per line:
+comma separated, double quotes removed (a quoted field may hold commas, a
+backslash escapes a quote inside quotes), an empty unquoted field and ``""``
+are NULL, short records are padded with NULL and long ones cut to the header's
+width.  The missing-value marker stays text.
 
-Only header lines are collected to the Spark driver (one short row per archive
-member, needed to know the widths when the plan is built); record lines stay on
-the executors.
+Every file's own header names its columns.  Only the different headers of each
+table reach the Spark driver, which needs the names when the plan is built;
+what belongs to a single file is joined on the executors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CSV_SUFFIX = ".csv"
-# Largest header listing joined by broadcast; beyond it the join shuffles.
-BROADCAST_HEADER_ROWS = 200_000
+# What tells one delivered file from all others.
+FILE = ["archive", "delivered_at", "member"]
 
 _QUOTED = r'"(?:[^"\\]|\\.)*"'
 
 
-def is_csv_member(member: Column | str = "member") -> Column:
-    m = F.col(member) if isinstance(member, str) else member
-    return m.endswith(CSV_SUFFIX)
-
-
 def table_name_of(member: Column | str = "member") -> Column:
     """Member name minus its final ``.csv`` only (``a.csv.csv`` gives ``a.csv``)."""
     m = F.col(member) if isinstance(member, str) else member
@@ -50,19 +46,22 @@ def field_count(line: Column | str = "line") -> Column:
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
-def split_fields(line: Column | str, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array of text (padded with NULL)."""
-    c = F.col(line) if isinstance(line, str) else line
+def with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """``lines`` with ``fields``: the first ``width`` fields of each line as an array of text, padded with NULL.
+
+    The parsed record has a projection of its own, so a line is parsed once
+    however many of its fields are used.
+    """
     if width <= 0:
-        return F.array().cast("array<string>")
+        return lines.withColumn("fields", F.array().cast("array<string>"))
     ddl = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(c, ddl)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    parsed = lines.withColumn("_record", F.from_csv("line", ddl))
+    return parsed.withColumn("fields", F.array(*[F.col("_record")[f"c{i}"] for i in range(width)])).drop("_record")
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
     """Lines of CSV members, with their table name."""
-    return lines.where(is_csv_member()).withColumn("table_name", table_name_of())
+    return lines.where(F.col("member").endswith(CSV_SUFFIX)).withColumn("table_name", table_name_of())
 
 
 def is_data_line() -> Column:
@@ -75,96 +74,90 @@ def is_blank_line() -> Column:
 
 @dataclass(frozen=True)
 class Header:
-    archive: str
-    delivered_at: object
-    member: str
+    """One of the headers that a table's files have."""
+
     table_name: str
     line: str
-    names: tuple[str | None, ...]
-
-    @property
-    def width(self) -> int:
-        return len(self.names)
+    names: tuple[str, ...]
 
 
-def collect_headers(lines: DataFrame) -> list[Header]:
-    """Header (line 1) of every archive's CSV member.
+def find_headers(lines: DataFrame) -> list[Header]:
+    """The different headers of each table, in the order in which they were first delivered.
 
-    A filter on ``line_no = 1`` that reaches the Parquet scan; the result has
-    one short row per archive member, so it is safe to bring to the driver.
+    A column without a name is called ``_c`` and its position, a repeated name
+    gets its position too.
     """
-    hdr = csv_lines(lines).where(F.col("line_no") == 1)
-    counted = hdr.select("archive", "delivered_at", "member", "table_name", "line", field_count("line").alias("w"))
-    rows = counted.collect()
+    first = F.min(F.struct("delivered_at", "archive")).alias("first")
+    found = csv_lines(lines).where("line_no = 1").groupBy("table_name", "line").agg(first)
+    rows = found.select("table_name", "line", "first", field_count("line").alias("width")).collect()
     if not rows:
         return []
-    width = max(r.w for r in rows)
-    names_df = counted.select("archive", "member", split_fields("line", width).alias("names"), "w")
-    names = {(r.archive, r.member): tuple(r.names[: r.w]) for r in names_df.collect()}
+    widest = lines.sparkSession.createDataFrame([(r.line,) for r in rows], "line string")
+    fields = {r.line: r.fields for r in with_fields(widest, max(r.width for r in rows)).collect()}
     out = []
-    for r in rows:
-        n = names[(r.archive, r.member)] if r.line != "" else ()
-        out.append(Header(r.archive, r.delivered_at, r.member, r.table_name, r.line, n))
+    for r in sorted(rows, key=lambda r: (r.table_name, r.first)):
+        names: list[str] = []
+        for i, name in enumerate(fields[r.line][: r.width] if r.line else []):
+            names.append(f"_c{i}" if name is None else f"{name}_{i}" if name in names else name)
+        out.append(Header(r.table_name, r.line, tuple(names)))
     return out
 
 
-def table_headers(headers: list[Header]) -> dict[str, Header]:
-    """Per table, the header of the earliest-delivered archive holding it (ties by archive name)."""
+def first_headers(headers: list[Header]) -> dict[str, Header]:
+    """Per table, the header of its earliest file."""
     best: dict[str, Header] = {}
-    for h in sorted(headers, key=lambda h: (h.delivered_at, h.archive)):
+    for h in headers:
         best.setdefault(h.table_name, h)
     return best
 
 
-def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A DataFrame of rows already on the Spark driver, broadcast when their count is under the limit."""
-    df = spark.createDataFrame(rows, schema)
-    return F.broadcast(df) if len(rows) <= BROADCAST_HEADER_ROWS else df
-
-
-def member_records(lines: DataFrame, headers: list[Header] | None = None) -> DataFrame:
+def member_records(lines: DataFrame) -> DataFrame:
     """Every record of every CSV member, as ``fields`` cut or padded to its member's header width.
 
     Columns: archive, delivered_at, member, table_name, line_no, fields.
     """
-    headers = collect_headers(lines) if headers is None else headers
-    spark = lines.sparkSession
-    if not headers:
-        return csv_lines(lines).where(F.lit(False)).select(
-            "archive", "delivered_at", "member", "table_name", "line_no", F.array().cast("array<string>").alias("fields")
-        )
-    widest = max(h.width for h in headers)
-    widths = small_frame(spark, [(h.archive, h.member, h.width) for h in headers], "archive string, member string, width int")
-    data = csv_lines(lines).where(is_data_line()).join(widths, ["archive", "member"])
-    return data.select(
-        "archive", "delivered_at", "member", "table_name", "line_no",
-        F.slice(split_fields("line", widest), 1, F.col("width")).alias("fields"),
-    )
+    files = csv_lines(lines)
+    widths = files.where("line_no = 1").select(*FILE, F.when(F.col("line") == "", 0).otherwise(field_count("line")).alias("width"))
+    widest = widths.agg(F.max("width")).first()[0] or 0
+    data = with_fields(files.where(is_data_line()), widest).join(widths, FILE)
+    return data.select(*FILE, "table_name", "line_no", F.slice("fields", 1, F.col("width")).alias("fields"))
 
 
 def assembled_table(lines: DataFrame, table: str, headers: list[Header] | None = None, with_origin: bool = True) -> DataFrame:
-    """One delivered table: records of every archive's member, columns named by the earliest header.
+    """One delivered table: the records of every file of it, each read by its own header.
 
-    All columns are text as delivered.  With ``with_origin`` the archive,
-    delivery time and line number of each record lead the columns.
+    Columns come in the order of the earliest header, then those that only
+    later files have; a file without a column gives NULL there.  All are text
+    as delivered.  With ``with_origin`` the archive, delivery time and line
+    number of each record lead the columns.
     """
-    headers = collect_headers(lines) if headers is None else headers
-    hdr = table_headers(headers).get(table)
-    if hdr is None:
+    headers = [h for h in (find_headers(lines) if headers is None else headers) if h.table_name == table]
+    if not headers:
         raise ValueError(f"no delivered table named {table!r}")
-    data = csv_lines(lines).where((F.col("table_name") == table) & is_data_line())
-    fields = split_fields("line", hdr.width)
-    cols = [fields[i].alias(name if name is not None else f"_c{i}") for i, name in enumerate(hdr.names)]
+    names = list(dict.fromkeys(n for h in headers for n in h.names))
+    own = lines.where(F.col("member") == table + CSV_SUFFIX)
+    data = with_fields(own.where(is_data_line()), max(len(h.names) for h in headers))
+    if len(headers) == 1:
+        value = {n: F.col("fields")[i] for i, n in enumerate(names)}
+    else:
+        data = data.join(own.where("line_no = 1").select(*FILE, F.col("line").alias("_header")), FILE)
+        places = F.lit(None).cast("array<int>")
+        for h in headers:
+            at = F.array(*[F.lit(h.names.index(n) if n in h.names else None).cast("int") for n in names])
+            places = F.when(F.col("_header") == h.line, at).otherwise(places)
+        data = data.withColumn("_places", places)
+        value = {n: F.get("fields", F.col("_places")[i]) for i, n in enumerate(names)}
     origin = [F.col("archive"), F.col("delivered_at"), F.col("line_no")] if with_origin else []
-    return data.select(*origin, *cols)
+    return data.select(*origin, *[v.alias(n) for n, v in value.items()])
 
 
 def delivered_tables(lines: DataFrame, headers: list[Header] | None = None) -> dict[str, DataFrame]:
     """Every delivered table, text columns only, without origin columns."""
-    headers = collect_headers(lines) if headers is None else headers
-    return {t: assembled_table(lines, t, headers, with_origin=False) for t in sorted(table_headers(headers))}
+    headers = find_headers(lines) if headers is None else headers
+    return {t: assembled_table(lines, t, headers, with_origin=False) for t in sorted(first_headers(headers))}
 
 
-def empty_members(headers: list[Header]) -> list[str]:
-    """Tables with a member whose header line is empty: they have no columns and cannot be written."""
-    return sorted({h.table_name for h in headers if h.width == 0})
+def empty_files(lines: DataFrame) -> DataFrame:
+    """Delivered tables without a header: files of zero bytes or with an empty first line."""
+    headless = (F.col("line_no") == 0) | ((F.col("line_no") == 1) & (F.coalesce("line", F.lit("")) == ""))
+    return csv_lines(lines).where(headless).select("archive", "delivered_at", "table_name").distinct()

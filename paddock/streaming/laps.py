@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paddock.functions.casts import as_int
 from paddock.operators.sinks import source_slot, work_root
 from paddock.operators.store import SnapshotTable
+from paddock.sources.tables import table_path
 from paddock.streaming.sources import read_stream, run_to_end
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -69,7 +70,7 @@ def stream_dedup_lap_times(
     ``dest`` holds the table and the stream's checkpoint, so a rerun resumes.
     """
     base = dest or work_root(spark, f"stream_dedup_lap_times/{source_slot(root)}")
-    source = read_stream(spark, root, "lap_times.parquet", max_files_per_trigger)
+    source = read_stream(spark, table_path(root, "lap_times"), max_files_per_trigger)
     run_to_end(start_lap_dedup(source, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
@@ -83,6 +84,6 @@ def stream_laps_led(
     """
     base = dest or work_root(spark, f"stream_laps_led/{source_slot(root)}")
     table = SnapshotTable(spark, f"{base}/table", LAPS_LED_SCHEMA)
-    source = read_stream(spark, root, "lap_times.parquet", max_files_per_trigger)
+    source = read_stream(spark, table_path(root, "lap_times"), max_files_per_trigger)
     run_to_end(start_laps_led(source, table, f"{base}/checkpoint"))
     return table.current()

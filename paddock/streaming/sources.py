@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (names matching ``pattern``) as a stream.
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's Parquet files as a stream: one file, or a folder in which further part files may arrive.
 
     The schema is taken from the files already there, since a stream needs it
     up front.  Each file is read once; which files were read is kept in the
     query's checkpoint, so a restarted query resumes after the last one.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Only as a pattern may the path name a single file; this one matches the path alone.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from paddock.operators.sinks import source_slot, work_root
 from paddock.operators.standings import STANDINGS_COLUMNS, StandingsStore, merge, public_columns, type_standings
-from paddock.sources.delivery import is_data_line, split_fields
+from paddock.sources.delivery import is_data_line, with_fields
+from paddock.sources.tables import table_path
 from paddock.streaming.sources import read_stream, run_to_end
 
 STANDINGS_MEMBER = "driver_standings.csv"
@@ -25,8 +26,8 @@ STANDINGS_MEMBER = "driver_standings.csv"
 def standings_records(lines: DataFrame) -> DataFrame:
     """Data lines of ``driver_standings.csv`` members split into the seven standings columns (text)."""
     data = lines.where((F.col("member") == STANDINGS_MEMBER) & is_data_line())
-    fields = split_fields("line", len(STANDINGS_COLUMNS))
-    return data.select("archive", "delivered_at", "line_no", *[fields[i].alias(c) for i, c in enumerate(STANDINGS_COLUMNS)])
+    columns = [F.col("fields")[i].alias(c) for i, c in enumerate(STANDINGS_COLUMNS)]
+    return with_fields(data, len(STANDINGS_COLUMNS)).select("archive", "delivered_at", "line_no", *columns)
 
 
 def start_standings_ingest(lines_stream: DataFrame, sink: str, checkpoint: str):
@@ -62,7 +63,7 @@ def stream_delivery_ingest(
     the same ``dest`` resumes after the last line already ingested.
     """
     base = dest or work_root(spark, f"stream_delivery_ingest/{source_slot(root)}")
-    source = read_stream(spark, root, "delivery_lines.parquet", max_files_per_trigger)
+    source = read_stream(spark, table_path(root, "delivery_lines"), max_files_per_trigger)
     run_to_end(start_standings_ingest(source, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
@@ -76,6 +77,6 @@ def stream_standings_latest(
     """
     base = dest or work_root(spark, f"stream_standings_latest/{source_slot(root)}")
     store = StandingsStore(spark, f"{base}/store")
-    source = read_stream(spark, root, "delivery_lines.parquet", max_files_per_trigger)
+    source = read_stream(spark, table_path(root, "delivery_lines"), max_files_per_trigger)
     run_to_end(start_latest_standings(source, store, f"{base}/checkpoint"))
     return public_columns(store.current())

@@ -34,11 +34,11 @@ def _run_in_two_goes(spark, tmp_path, table, start):
     land, parts = _land(os.path.join(os.environ["TEST_DATA_DIR"], "odd", f"{table}.parquet"), landing)
     for i in range(parts // 2):
         land(i)
-    run_to_end(start(read_stream(spark, landing, "*.parquet", 1)))
+    run_to_end(start(read_stream(spark, landing, 1)))
     for i in range(parts // 2, parts):
         land(i)
     land(0, "resent-000.parquet")
-    run_to_end(start(read_stream(spark, landing, "*.parquet", 1)))
+    run_to_end(start(read_stream(spark, landing, 1)))
 
 
 def test_stream_delivery_ingest_equals_batch(spark, data_dir, tmp_path):
@@ -47,10 +47,10 @@ def test_stream_delivery_ingest_equals_batch(spark, data_dir, tmp_path):
     land, parts = _land(f"{data_dir}/odd/delivery_lines.parquet", landing)
     for i in range(3):
         land(i)
-    run_to_end(standing_streams.start_standings_ingest(read_stream(spark, landing, "*.parquet", 1), sink, ck))
+    run_to_end(standing_streams.start_standings_ingest(read_stream(spark, landing, 1), sink, ck))
     for i in range(3, parts):
         land(i)
-    run_to_end(standing_streams.start_standings_ingest(read_stream(spark, landing, "*.parquet", 1), sink, ck))
+    run_to_end(standing_streams.start_standings_ingest(read_stream(spark, landing, 1), sink, ck))
     got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
     expected = sorted(tuple(r) for r in delivery.standings_lines(spark, f"{data_dir}/odd").collect())
     assert got == expected
@@ -103,3 +103,12 @@ def test_stream_state_is_kept_per_source(spark, data_dir):
     larger = lap_streams.stream_dedup_lap_times(spark, f"{data_dir}/sf0.01").count()
     assert small == duck(f"{data_dir}/sf0.001", "SELECT count(*) FROM (SELECT DISTINCT raceId, driverId, lap FROM lap_times)")[1][0][0]
     assert larger == duck(f"{data_dir}/sf0.01", "SELECT count(*) FROM (SELECT DISTINCT raceId, driverId, lap FROM lap_times)")[1][0][0]
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, data_dir, tmp_path):
+    source, root = f"{data_dir}/odd", str(tmp_path / "tables")
+    for table in ("lap_times", "delivery_lines"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    for job in (lap_streams.stream_laps_led, lap_streams.stream_dedup_lap_times, standing_streams.stream_delivery_ingest, standing_streams.stream_standings_latest):
+        whole, parts = (Counter(tuple(r) for r in job(spark, r, dest=str(tmp_path / job.__name__ / n)).collect()) for n, r in (("one", source), ("many", root)))
+        assert whole == parts, job.__name__

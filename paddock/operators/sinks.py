@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,46 +86,53 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p + "/"
+def _folder(spark: SparkSession, path: str):
+    """A path's Hadoop filesystem and its full form, whatever scheme or relative form it is given in."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(p)
 
 
 def source_files(tables: Mapping[str, DataFrame]) -> list[str]:
-    files: list[str] = []
-    for df in tables.values():
-        try:
-            files.extend(df.inputFiles())
-        except Exception:
-            pass
-    return files
+    """The files that the tables are read from."""
+    return sorted({f for df in tables.values() for f in df.inputFiles()})
 
 
-def check_destination(dest_root: str, sources: list[str]) -> None:
-    """Refuse a destination that contains a source file or lies inside a source folder."""
-    dest = _norm(dest_root)
-    for s in sources:
-        src = _norm(s)
-        src_dir = src.rsplit("/", 2)[0] + "/"
-        if src.startswith(dest) or dest.startswith(src) or dest == src_dir:
-            raise ValueError(f"destination {dest_root} overlaps the source {s}")
+def check_destination(spark: SparkSession, dest_root: str, sources: list[str]) -> None:
+    """Refuse a destination that holds a source file or lies inside a table that is read.
+
+    A file named ``part-...`` belongs to the table that its folder is; any
+    other file is a table of its own.
+    """
+    dest = f"{_folder(spark, dest_root)[1].toString().rstrip('/')}/"
+    for source in sources:
+        file = _folder(spark, source)[1]
+        table = file.getParent() if file.getName().startswith("part-") else file
+        table = f"{table.toString().rstrip('/')}/"
+        if table.startswith(dest) or dest.startswith(table):
+            raise ValueError(f"destination {dest_root} overlaps the source {source}")
+
 
+def table_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables under ``root``: its folders, without those that start with ``_`` or a dot."""
+    fs, path = _folder(spark, root)
+    found = fs.listStatus(path) if fs.exists(path) else []
+    return sorted(s.getPath().getName() for s in found if s.isDirectory() and s.getPath().getName()[0] not in "._")
 
-def read_back_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """table_name and row_count of what each ``<root>/<name>`` folder holds (Parquet footers only)."""
+
+def read_back_counts(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """table_name and row_count of what each table folder under ``root`` holds (Parquet footers only)."""
     frames = [
         spark.read.parquet(f"{root.rstrip('/')}/{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("table_name"), "row_count"
         )
-        for n in names
+        for n in (table_folders(spark, root) if names is None else names)
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
+
+
+# Table folders that this process has created, by full path.
+_created: set[str] = set()
 
 
 def publish(tables: Mapping[str, DataFrame], dest_root: str, parallelism: int = 8) -> DataFrame:
@@ -134,13 +142,24 @@ def publish(tables: Mapping[str, DataFrame], dest_root: str, parallelism: int =
     before the first write.  Tables are written from a small thread pool so
     independent jobs share the cluster.  Overwrite is not atomic: a failed
     publish leaves some folders replaced and is completed by running it again.
+
+    A table that an earlier publish of the same run created and this one
+    doesn't hold leaves the destination.  Folders made by anyone else, earlier
+    runs included, are never removed; they are listed by ``table_folders``.
     """
     if not tables:
         raise ValueError("nothing to publish")
-    check_destination(dest_root, source_files(tables))
+    spark = next(iter(tables.values())).sparkSession
+    check_destination(spark, dest_root, source_files(tables))
     for df in tables.values():
         df.schema  # resolve every plan before anything is written
+    fs, root = _folder(spark, dest_root)
+    there = {f"{root.toString()}/{name}" for name in table_folders(spark, dest_root)}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(lambda item: write_table(item[1], dest_root, item[0]), tables.items()))
-    spark = next(iter(tables.values())).sparkSession
+    written = {f"{root.toString()}/{name}" for name in tables}
+    for stale in (there & _created) - written:
+        fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stale), True)
+        _created.discard(stale)
+    _created.update(written - there)
     return read_back_counts(spark, dest_root, list(tables))

@@ -19,7 +19,7 @@ from paddock.operators.conform import clean_and_conform
 from paddock.operators.contracts import ELAPSED_OVERRIDES, contract, shipped_contracts
 from paddock.plans.casting import duck_elapsed, duck_int
 from paddock.operators.sinks import check_destination, publish, source_files, source_slot, work_root, write_table
-from paddock.sources.delivery import collect_headers, delivered_tables, empty_members
+from paddock.sources.delivery import delivered_tables, empty_files
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
 
 
@@ -40,7 +40,7 @@ def typed_lap_times_frame(lap_times: DataFrame) -> DataFrame:
 
 def typed_lap_times(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Lap times cleaned and typed, every row kept, written as a Parquet table folder."""
-    return _write_and_read(spark, typed_lap_times_frame(read_table(spark, root, "lap_times", spread_rows=True)), "lap_times", dest, root)
+    return _write_and_read(spark, typed_lap_times_frame(read_table(spark, root, "lap_times")), "lap_times", dest, root)
 
 
 def typed_pit_stops(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def typed_races(spark: SparkSession, root: str, dest: str | None = None) -> Data
 
 def typed_drivers(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Drivers cleaned and typed by the declared contract (birth date a UTC timestamp), written as Parquet."""
-    return _write_and_read(spark, clean_and_conform(read_table(spark, root, "drivers"), contract("drivers")), "drivers", dest, root)
+    return _write_and_read(spark, clean_and_conform(read_table(spark, root, "drivers"), shipped_contracts()["drivers"]), "drivers", dest, root)
 
 
 def typed_qualifying(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -74,8 +74,7 @@ def dedup_lap_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_snapshot_frame(drivers: DataFrame) -> DataFrame:
-    c = contract("drivers")
-    return clean_and_conform(drivers, c).select("driverId", "forename", "surname", "dob")
+    return clean_and_conform(drivers, shipped_contracts()["drivers"]).select("driverId", "forename", "surname", "dob")
 
 
 def parquet_snapshot(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -126,11 +125,10 @@ def refresh_tables(
             raise ValueError(f"table {name!r} has no columns")
         out[name] = clean_and_conform(df, contracts.get(name, {}))
     if lines is not None:
-        headers = collect_headers(lines)
-        empty = empty_members(headers)
+        empty = sorted(r.table_name for r in empty_files(lines).select("table_name").distinct().collect())
         if empty:
             raise ValueError(f"empty member for table(s) {', '.join(empty)}: nothing was written")
-        for name, df in delivered_tables(lines, headers).items():
+        for name, df in delivered_tables(lines).items():
             if name in out:
                 raise ValueError(f"table {name!r} is delivered twice")
             out[name] = clean_and_conform(df, contracts.get(name, {}))
@@ -150,7 +148,8 @@ def refresh(
     stop or failure leaves exactly one copy of every table.
     """
     sources = source_files(tables) + (lines.inputFiles() if lines is not None else [])
-    check_destination(dest_root, sources)
+    spark = (next(iter(tables.values())) if lines is None else lines).sparkSession
+    check_destination(spark, dest_root, sources)
     prepared = refresh_tables(tables, lines, contracts)
     return publish(prepared, dest_root)
 

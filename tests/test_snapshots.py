@@ -5,6 +5,7 @@ import math
 import pytest
 from support import assert_same, duck
 
+from paddock.operators.sinks import publish, table_folders
 from paddock.plans import casting, racing, snapshots
 from paddock.sources.tables import SCANNED_TABLES
 
@@ -177,3 +178,22 @@ def test_refresh_refuses_an_empty_member_before_any_write(spark, tmp_path):
     with _pytest.raises(ValueError, match="empty"):
         snapshots.refresh({}, lines, dest)
     assert not os.path.exists(dest)
+
+
+def test_publish_drops_only_its_own_stale_tables(spark, tmp_path):
+    dest = tmp_path / "out"
+    spark.range(3).write.parquet(str(dest / "someone_elses"))
+    publish({"kept": spark.range(4), "dropped": spark.range(5)}, str(dest))
+    publish({"kept": spark.range(2)}, str(dest))
+    assert table_folders(spark, str(dest)) == ["kept", "someone_elses"]
+    assert spark.read.parquet(str(dest / "kept")).count() == 2
+
+
+def test_publish_refuses_a_destination_inside_a_source(spark, tmp_path, monkeypatch):
+    source = str(tmp_path / "in" / "laps.parquet")
+    spark.range(3).write.parquet(source)
+    tables = {"laps": spark.read.parquet(source)}
+    for dest in (source, f"{source}/sub", f"file://{source}/sub", str(tmp_path / "in"), f"{tmp_path}/in/../in/laps.parquet/sub"):
+        with pytest.raises(ValueError):
+            publish(tables, dest)
+    assert publish(tables, str(tmp_path / "elsewhere")).collect()[0].row_count == 3

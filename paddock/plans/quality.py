@@ -26,7 +26,7 @@ from paddock.operators.profile import (
     validate_dataset,
 )
 from paddock.operators.sinks import source_slot, write_table, work_root
-from paddock.sources.delivery import collect_headers, table_headers
+from paddock.sources.delivery import find_headers, first_headers
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
 
 
@@ -38,7 +38,7 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The scanned tables with markers removed and the shipped contracts applied (ids BIGINT)."""
     contracts = shipped_contracts()
-    return {name: clean_and_conform(df, contracts.get(name, {})) for name, df in read_tables(spark, root, spread_rows=True).items()}
+    return {name: clean_and_conform(df, contracts.get(name, {})) for name, df in read_tables(spark, root).items()}
 
 
 def cleaned_validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -53,13 +53,13 @@ def conformed_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing-value markers and NULL cells per text column of every table as delivered."""
-    return union_all([marker_counts(df, name) for name, df in read_tables(spark, root, spread_rows=True).items()])
+    return union_all([marker_counts(df, name) for name, df in read_tables(spark, root).items()])
 
 
 def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
     """Per table and declared non-text column: present values that their declared cast turns into NULL."""
     contracts = shipped_contracts()
-    return union_all([cast_failures(df, name, contracts[name]) for name, df in read_tables(spark, root, spread_rows=True).items()])
+    return union_all([cast_failures(df, name, contracts[name]) for name, df in read_tables(spark, root).items()])
 
 
 def quarantine_contracts() -> dict[str, dict[str, str]]:
@@ -93,7 +93,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str, dest: str | None = None)
         return name
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        names = list(pool.map(split, read_tables(spark, root, spread_rows=True).items()))
+        names = list(pool.map(split, read_tables(spark, root).items()))
     frames = []
     for name in names:
         back = spark.read.parquet(f"{dest}/quarantine/{name}")
@@ -113,8 +113,8 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """
     found: dict[str, list[str]] = {name: df.columns for name, df in read_tables(spark, root).items()}
     lines = read_table(spark, root, DELIVERY_LINES)
-    for name, hdr in table_headers(collect_headers(lines)).items():
-        found.setdefault(name, [n if n is not None else f"_c{i}" for i, n in enumerate(hdr.names)])
+    for name, hdr in first_headers(find_headers(lines)).items():
+        found.setdefault(name, list(hdr.names))
     rows = []
     for table, columns in sorted(found.items()):
         declared = [n for n, _ in DECLARED.get(table, ())]
@@ -169,17 +169,17 @@ REFERENCES = (
 def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Per reference: child rows and distinct values pointing at ids missing from the parent table.
 
-    A left anti join per reference; parents are the small id tables, so Spark
-    broadcasts them when their measured size allows and shuffles otherwise.
+    Child rows are counted per id first, so an id that holds a large share of
+    them is one row by the time it meets the parent table.
     """
     tables = read_tables(spark, root)
     frames = []
     for child, column, parent in REFERENCES:
         ids = tables[parent].select(F.col(column).alias("_id")).where(F.col("_id").isNotNull())
         values = tables[child].select(F.col(column).alias("_id")).where(F.col("_id").isNotNull())
-        orphans = values.join(ids, "_id", "left_anti")
+        orphans = values.groupBy("_id").count().join(ids, "_id", "left_anti")
         frames.append(
-            orphans.agg(F.count("*").alias("orphan_rows"), F.count_distinct("_id").alias("orphan_values")).select(
+            orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows"), F.count("*").alias("orphan_values")).select(
                 F.lit(f"{child}.{column}").alias("child"), F.lit(f"{parent}.{column}").alias("parent"), "orphan_rows", "orphan_values"
             )
         )
@@ -192,13 +192,13 @@ def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
     The tables' cells are stacked first, so all the sketches come from one
     aggregate instead of one small job per table.
     """
-    tables = read_tables(spark, root, (*SCANNED_TABLES, DELIVERY_LINES), spread_rows=True)
+    tables = read_tables(spark, root, (*SCANNED_TABLES, DELIVERY_LINES))
     return approx_distinct(tables)
 
 
 def top_values_profile(spark: SparkSession, root: str) -> DataFrame:
     """The five most frequent values of every text column of every table, markers included."""
-    return top_values(read_tables(spark, root, spread_rows=True))
+    return top_values(read_tables(spark, root))
 
 
 # --- DuckDB statements of the same results -------------------------------

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_date, as_int, clock_on_date, elapsed_millis
 from paddock.functions.markers import without_marker
-from paddock.operators.sinks import ensure_checkpoint_dir
+from paddock.operators.components import connected_components
 from paddock.plans.casting import duck_elapsed, duck_int
 from paddock.sources.tables import read_table
 
@@ -216,12 +216,12 @@ def lap_time_stats(spark: SparkSession, root: str) -> DataFrame:
 def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
     """The fastest lap of each race with driver and lap; ties all listed.
 
-    The rank filter is applied per task before the final window (a group
-    limit), so only the leading laps of each race cross the shuffle.
+    The best time of each race is a minimum that every task takes of its own
+    laps first; joined back, it leaves only the leading laps to de-duplicate.
     """
-    laps = lap_rows(spark, root, by=("raceId",)).where(F.col("ms").isNotNull())
-    w = Window.partitionBy("raceId").orderBy("ms")
-    return laps.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).select("raceId", "driverId", "lap", "ms")
+    laps = read_table(spark, root, "lap_times").select("raceId", "driverId", "lap", as_int("milliseconds").cast("bigint").alias("ms"))
+    best = laps.groupBy("raceId").agg(F.min("ms").alias("ms"))
+    return laps.join(best, ["raceId", "ms"]).select("raceId", "driverId", "lap", "ms").distinct()
 
 
 def circuit_lap_record(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +259,7 @@ def laps_led_from(lap_times: DataFrame) -> DataFrame:
 
 def laps_led(spark: SparkSession, root: str) -> DataFrame:
     """Laps led by each driver in each race, from the running order of every lap."""
-    return laps_led_from(read_table(spark, root, "lap_times", spread_rows=True))
+    return laps_led_from(read_table(spark, root, "lap_times"))
 
 
 def lap_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +316,7 @@ def lap_time_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     One global aggregate (partial counts per task) unfolded into the five
     categories, zeros included.
     """
-    lt = read_table(spark, root, "lap_times", spread_rows=True).select(elapsed_millis("time").alias("t"), as_int("milliseconds").cast("bigint").alias("m"))
+    lt = read_table(spark, root, "lap_times").select(elapsed_millis("time").alias("t"), as_int("milliseconds").cast("bigint").alias("m"))
     t, m = F.col("t"), F.col("m")
     cases = {
         "equal": t.isNotNull() & m.isNotNull() & (t == m),
@@ -403,54 +403,77 @@ def race_weekend_schedule(spark: SparkSession, root: str) -> DataFrame:
     return unfolded.select("raceId", "session", day.alias("session_date"), clock_on_date(day, "t").alias("starts_at"))
 
 
-# --- teammate graph ------------------------------------------------------
+# --- runs and overtakes --------------------------------------------------
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = 200) -> DataFrame:
-    """Connected components of nodes linked through shared groups; labels are the smallest node id.
-
-    Each node is linked to the smallest node of each of its groups (a star per
-    group, so no group emits all its pairs).  Labels then spread by
-    minimum-label propagation with pointer jumping: every round takes the
-    smallest label among a node's neighbours and then the label of that
-    label.  Labels are checkpointed each round to cut lineage, and the loop
-    stops when no label changes.  Only a count reaches the driver per round.
-    Pointer jumping needs few rounds even on long chains; if ``max_rounds``
-    pass without convergence the job fails rather than return partial labels.
+def points_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's longest unbroken run of races in the points, and the run after their last race.
+
+    A running count of a driver's races without points numbers the runs: all
+    races between two of them share a number.
     """
-    ensure_checkpoint_dir(memberships.sparkSession)
-    m = memberships.select(F.col(node).alias("v"), F.col(group).alias("g")).where(F.col("v").isNotNull()).distinct()
-    heads = m.groupBy("g").agg(F.min("v").alias("h"))
-    star = m.join(heads, "g").where(F.col("v") != F.col("h")).select("v", "h").distinct()
-    edges = star.select(F.col("v").alias("a"), F.col("h").alias("b")).unionByName(
-        star.select(F.col("h").alias("a"), F.col("v").alias("b"))
-    ).checkpoint()
-    labels = m.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = edges.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
-        step = labels.join(nbr.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("s")
-            .join(step.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("s.label") == F.col("lv"), "left")
-            .select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    races = read_table(spark, root, "races").select("raceId", "year", "round")
+    entries = read_table(spark, root, "results").where("driverId is not null").groupBy("driverId", "raceId").agg(
+        (F.sum(F.coalesce("points", F.lit(0.0))) > 0).alias("scored")
+    )
+    order = Window.partitionBy("driverId").orderBy("year", "round", "raceId")
+    numbered = entries.join(races, "raceId").withColumns(
+        {"nth": F.row_number().over(order), "run": F.count_if(~F.col("scored")).over(order)}
+    )
+    scored = F.when(F.col("scored"), F.struct("nth", "raceId"))
+    runs = numbered.groupBy("driverId", "run").agg(
+        F.count("*").alias("races"), F.count_if("scored").alias("length"), F.min(scored).alias("first"), F.max(scored).alias("last")
+    )
+    best = F.max(F.struct("length", (-F.col("first.nth")).alias("earliest"), "first", "last"))
+    out = runs.groupBy("driverId").agg(F.sum("races").alias("races"), best.alias("best"), F.max(F.struct("run", "length")).alias("now"))
+    return out.select(
+        "driverId", "races", F.col("best.length").alias("longest"), F.col("best.first.raceId").alias("first_race"),
+        F.col("best.last.raceId").alias("last_race"), F.col("now.length").alias("current_streak"),
+    )
 
 
-def teammate_components(spark: SparkSession, root: str) -> DataFrame:
-    """Drivers grouped into connected components of the teammate graph, with component size."""
-    res = read_table(spark, root, "results").select(
-        "driverId", F.concat_ws("|", F.col("raceId").cast("string"), F.col("constructorId").cast("string")).alias("team_race")
+def race_overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """Places that each driver took and lost in each race, lap by lap, and those taken while the other one pitted.
+
+    The drivers of one lap of a race stand in one array and are compared
+    there, so no pair of drivers becomes a row.
+    """
+    laps = read_table(spark, root, "lap_times").select("raceId", "driverId", "lap", as_int("position").alias("now"))
+    stops = read_table(spark, root, "pit_stops").select("raceId", "driverId", "lap").distinct().withColumn("pits", F.lit(True))
+    own = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    before = F.when(F.lag("lap").over(own) == F.col("lap") - 1, F.lag("now").over(own))
+    places = laps.repartition("raceId").distinct().withColumn("before", before).join(stops, ["raceId", "driverId", "lap"], "left")
+    field = places.groupBy("raceId", "lap").agg(F.collect_list(F.struct("driverId", "before", "now", "pits")).alias("field"))
+    passed = lambda a, b: (a["before"] > b["before"]) & (a["now"] < b["now"])
+    count = lambda fits: F.size(F.filter("field", fits)).cast("bigint")
+    each = F.transform(
+        "field",
+        lambda a: F.struct(
+            a["driverId"].alias("driverId"),
+            count(lambda b: passed(a, b)).alias("made"),
+            count(lambda b: passed(b, a)).alias("suffered"),
+            count(lambda b: passed(a, b) & b["pits"]).alias("at_stops"),
+        ),
     )
-    comps = connected_components(res, "driverId", "team_race")
-    sizes = comps.groupBy("component").agg(F.count("*").alias("size"))
-    return comps.join(sizes, "component").select("driverId", "component", "size")
+    return field.select("raceId", F.inline(each)).groupBy("raceId", "driverId").agg(
+        F.sum("made").alias("overtakes"), F.sum("suffered").alias("overtaken"), F.sum("at_stops").alias("overtakes_at_stops")
+    )
+
+
+# --- teammate graph ------------------------------------------------------
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers grouped into connected components of the teammate graph, with component size.
+
+    Each driver is linked to the smallest driver id of each of their teams in a
+    race, so no team emits all its pairs.
+    """
+    entries = read_table(spark, root, "results").select("raceId", "constructorId", "driverId").where("driverId is not null").distinct()
+    first = entries.groupBy("raceId", "constructorId").agg(F.min("driverId").alias("first"))
+    links = entries.join(first, ["raceId", "constructorId"]).select("driverId", "first").where("driverId <> first")
+    groups = connected_components(links, "driverId", "first").withColumnRenamed("node", "driverId")
+    drivers = entries.select("driverId").distinct().join(groups, "driverId", "left")
+    drivers = drivers.select("driverId", F.coalesce("component", "driverId").alias("component"))
+    return drivers.join(drivers.groupBy("component").agg(F.count("*").alias("size")), "component").select("driverId", "component", "size")
 
 
 # --- DuckDB statements of the same results -------------------------------
@@ -639,3 +662,40 @@ SELECT raceId, session, {_duck_date('d')} AS session_date,
        CAST({_duck_date('d')} AS TIMESTAMP) + to_seconds({_duck_clock_secs('t')}) AS starts_at
 FROM u WHERE d IS NOT NULL AND d <> '\\N'
 """
+
+POINTS_STREAKS_SQL = """
+WITH entries AS (
+  SELECT r.driverId, r.raceId, coalesce(sum(r.points), 0) > 0 AS scored, any_value(a.year) AS year, any_value(a.round) AS round
+  FROM results r JOIN races a USING (raceId) WHERE r.driverId IS NOT NULL GROUP BY r.driverId, r.raceId
+), numbered AS (
+  SELECT *, row_number() OVER w AS nth, count(*) FILTER (WHERE NOT scored) OVER w AS run
+  FROM entries WINDOW w AS (PARTITION BY driverId ORDER BY year, round, raceId)
+), runs AS (
+  SELECT driverId, run, count(*) FILTER (WHERE scored) AS length, min(nth) AS started,
+         arg_min(raceId, nth) FILTER (WHERE scored) AS first_race, arg_max(raceId, nth) FILTER (WHERE scored) AS last_race
+  FROM numbered GROUP BY driverId, run
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY length DESC, started) AS best,
+         row_number() OVER (PARTITION BY driverId ORDER BY run DESC) AS latest
+  FROM runs
+)
+SELECT driverId, (SELECT count(*) FROM entries e WHERE e.driverId = b.driverId) AS races, b.length AS longest,
+       b.first_race, b.last_race, l.length AS current_streak
+FROM ranked b JOIN ranked l USING (driverId) WHERE b.best = 1 AND l.latest = 1
+"""
+
+RACE_OVERTAKES_SQL = f"""
+WITH laps AS (SELECT DISTINCT raceId, driverId, lap, {duck_int('position')} AS now FROM lap_times),
+moves AS (
+  SELECT b.raceId, b.driverId, b.lap, a.now AS before, b.now
+  FROM laps a JOIN laps b ON a.raceId = b.raceId AND a.driverId = b.driverId AND a.lap = b.lap - 1
+), passes AS (
+  SELECT x.raceId, x.driverId AS ahead, y.driverId AS behind,
+         EXISTS (SELECT 1 FROM pit_stops p WHERE p.raceId = y.raceId AND p.driverId = y.driverId AND p.lap = y.lap) AS at_stop
+  FROM moves x JOIN moves y ON x.raceId = y.raceId AND x.lap = y.lap AND x.before > y.before AND x.now < y.now
+), made AS (SELECT raceId, ahead AS driverId, count(*) AS n, count(*) FILTER (WHERE at_stop) AS s FROM passes GROUP BY ALL),
+suffered AS (SELECT raceId, behind AS driverId, count(*) AS n FROM passes GROUP BY ALL)
+SELECT raceId, driverId, coalesce(made.n, 0) AS overtakes, coalesce(suffered.n, 0) AS overtaken, coalesce(made.s, 0) AS overtakes_at_stops
+FROM (SELECT DISTINCT raceId, driverId FROM laps)
+LEFT JOIN made USING (raceId, driverId) LEFT JOIN suffered USING (raceId, driverId)
+"""

@@ -55,13 +55,3 @@ def test_contract_ids_are_wide_and_overrides_apply():
     assert contract("no_such_table") == {}
     with pytest.raises(KeyError):
         contract("results")["nope"]
-
-
-def test_spread_only_small_but_not_tiny_inputs(spark, data_dir):
-    from paddock.sources.tables import read_table
-
-    tiny = read_table(spark, f"{data_dir}/sf0.01", "status", spread_rows=True)
-    assert tiny.rdd.getNumPartitions() == spark.read.parquet(f"{data_dir}/sf0.01/status.parquet").rdd.getNumPartitions()
-    laps = read_table(spark, f"{data_dir}/sf0.1", "lap_times", spread_rows=True)
-    assert laps.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert laps.count() == spark.read.parquet(f"{data_dir}/sf0.1/lap_times.parquet").count()

@@ -100,6 +100,7 @@ CHECKS = {
     "bigint": lambda v: _int_ok(v, 64),
     "double": lambda v: bool(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN", v.strip())),
     "date": _date_ok,
+    "midnight": lambda v: _date_ok(v) and not re.fullmatch(r"\s*[0-9]{4}-[0-9]{1,2}\s*", v),
     "timestamp": lambda v: _date_ok(v) and not re.fullmatch(r"\s*[0-9]{4}-[0-9]{1,2}\s*", v),
     "clock": _clock_ok,
     "elapsed_ms": _elapsed_ok,

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.forest import matrix, usable
-from paddock.llm.groups import components
-from paddock.operators.components import connected_components
+from paddock.operators.components import connected_components, join_numbers
 from paddock.operators.sinks import ensure_checkpoint_dir
 from paddock.sources.tables import read_table
 
@@ -115,7 +114,7 @@ def link_vectors(
             a += at
             a, b = a[a != b], b[a != b]
             links += np.bincount(a, minlength=len(ids))
-            head = components(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, head]))
+            head = join_numbers(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, head]))
         links[~own] = 0  # counted where the vector is at home
         told = (links > 0) | (head != np.arange(len(ids)))
         return pa.table({"id": ids[told], "links": links[told], "head": ids[head][told]})

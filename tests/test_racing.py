@@ -3,6 +3,7 @@
 import pytest
 from support import assert_same, duck
 
+from paddock.operators.components import connected_components
 from paddock.plans import racing
 
 CASES = [
@@ -24,6 +25,8 @@ CASES = [
     (racing.qualifying_grid_comparison, racing.QUALIFYING_GRID_COMPARISON_SQL),
     (racing.driver_age_at_race, racing.DRIVER_AGE_AT_RACE_SQL),
     (racing.head_to_head_teammates, racing.HEAD_TO_HEAD_TEAMMATES_SQL),
+    (racing.points_streaks, racing.POINTS_STREAKS_SQL),
+    (racing.race_overtakes, racing.RACE_OVERTAKES_SQL),
     (racing.race_weekend_schedule, racing.RACE_WEEKEND_SCHEDULE_SQL),
 ]
 
@@ -67,8 +70,10 @@ def test_teammate_components_brute_force(spark, sf):
 
 
 def test_connected_components_on_a_long_chain(spark):
-    # A made-up chain 1-2-3-...-60 plus a separate pair 100-101: one group per link.
-    links = [(i, f"g{i}") for i in range(1, 60)] + [(i + 1, f"g{i}") for i in range(1, 60)] + [(100, "h"), (101, "h"), (7, "g6")]
-    df = spark.createDataFrame(links, "driverId long, team_race string")
-    got = {r.driverId: r.component for r in racing.connected_components(df, "driverId", "team_race").collect()}
-    assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+    # A made-up chain 1-2-3-...-60, a pair 100-101, a hub, and links that join nothing.
+    links = [(i, i + 1) for i in range(1, 60)] + [(101, 100), (7, 6), (5, 5), (None, 3)] + [(300, i) for i in range(200, 230)]
+    hub = {i: 200 for i in (*range(200, 230), 300)}
+    for task_links in (1_000_000, 5):  # joined in one task, or contracted first
+        found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b", task_links)
+        assert {r.node: r.component for r in found.collect()} == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100, **hub}
+    assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0

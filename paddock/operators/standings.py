@@ -6,23 +6,18 @@ higher line number.  This winner rule is associative and commutative, so
 applying archives one at a time in delivery order, all at once, or again
 gives the same rows; that is what makes restarts and replays safe.
 
-The store is a folder holding immutable snapshot folders and an append-only
-log.  Applying archives writes a new snapshot (a fresh folder), then appends
-one log row per applied archive naming that snapshot.  The log is the
-commit: a snapshot without log rows (a stopped run) is ignored, so a restart
-applies that archive again in full, and nothing is ever deleted.
+The store records each applied delivery together with the data, so a restart
+skips those and applies one that was stopped midway again in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_double, as_int
 from paddock.functions.markers import without_marker
-from paddock.operators.store import SnapshotTable
+from paddock.operators.store import KeyedTable
 from paddock.sources.delivery import assembled_table
 
 STANDINGS_MEMBER_TABLE = "driver_standings"
@@ -83,54 +78,44 @@ def public_columns(df: DataFrame) -> DataFrame:
     return df.select(*STANDINGS_COLUMNS, "archive")
 
 
-class StandingsStore(SnapshotTable):
-    """The stored standings table; its commit labels are the archives applied so far."""
+def delivery_label() -> Column:
+    """A delivery's name in the commit log: an archive may come again under the same path at another time."""
+    return F.concat_ws("@", F.col("archive"), F.unix_micros("delivered_at").cast("string"))
+
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, TYPED_SCHEMA)
+class StandingsStore(KeyedTable):
+    """The stored standings table; its commit labels are the archive deliveries applied so far."""
 
-    def applied(self) -> set[str]:
-        return self.labels()
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        super().__init__(spark, root, TYPED_SCHEMA, ["driverStandingsId"], buckets)
 
-    def apply(self, typed_lines: DataFrame, archives: Iterable[tuple[str, object]]) -> int:
-        """Merge the lines of ``archives`` ((name, delivered_at) pairs) and commit them as one new version."""
-        archives = list(archives)
-        if not archives:
-            return self.head()[0]
-        updates = typed_lines.where(F.col("archive").isin([a for a, _ in archives]))
-        version, snapshot = self.head()
-        return self.commit(merge(self.read(snapshot), updates), archives, version)
+    def apply(self, typed_lines: DataFrame, labels: list[str]) -> int:
+        """Merge the lines of the deliveries named ``labels`` and commit them as one new version."""
+        return self.upsert(typed_lines.where(delivery_label().isin(labels)), merge, [(label, None) for label in labels])
 
 
-def pending_archives(typed_lines: DataFrame, store: StandingsStore) -> list[tuple[str, object]]:
-    """Archives present in the lines but not yet recorded in the store, in delivery order.
+def pending_deliveries(typed_lines: DataFrame, store: StandingsStore, at_most: int | None = None) -> list[str]:
+    """Labels of the deliveries in the lines that the store doesn't hold yet, in delivery order.
 
-    One row per archive reaches the driver.
+    What has been applied is compared on the executors; only the labels still
+    to apply, ``at_most`` of them, reach the driver.
     """
-    done = store.applied()
-    rows = typed_lines.groupBy("archive").agg(F.min("delivered_at").alias("d")).collect()
-    todo = [(r.archive, r.d) for r in rows if r.archive not in done]
-    return sorted(todo, key=lambda a: (a[1], a[0]))
+    found = typed_lines.select("delivered_at", "archive", delivery_label().alias("label")).distinct()
+    todo = found.join(store.log().select("label"), "label", "left_anti").orderBy("delivered_at", "archive")
+    return [r.label for r in (todo if at_most is None else todo.limit(at_most)).collect()]
 
 
 def apply_incrementally(
     lines: DataFrame, store: StandingsStore, one_at_a_time: bool = True, max_archives: int | None = None
 ) -> int:
-    """Apply archives not yet applied, in delivered_at order; returns how many were applied.
+    """Apply deliveries not yet applied, in delivered_at order; returns how many were applied.
 
-    With ``one_at_a_time`` each archive is its own commit, so a stop loses at
-    most the archive in progress, which the next run applies again in full.
+    With ``one_at_a_time`` each delivery is its own commit, so a stop loses at
+    most the one in progress, which the next run applies again in full.
     ``max_archives`` bounds the work of one run.
     """
     typed = type_standings(standings_text(lines))
-    todo = pending_archives(typed, store)
-    if max_archives is not None:
-        todo = todo[:max_archives]
-    if not todo:
-        return 0
-    if one_at_a_time:
-        for a in todo:
-            store.apply(typed, [a])
-    else:
-        store.apply(typed, todo)
+    todo = pending_deliveries(typed, store, max_archives)
+    for labels in [[label] for label in todo] if one_at_a_time else [todo] if todo else []:
+        store.apply(typed, labels)
     return len(todo)

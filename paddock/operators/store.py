@@ -1,78 +1,73 @@
-"""A table kept as immutable Parquet snapshots with an append-only commit log.
+"""A keyed table kept as immutable Parquet folders with an append-only commit log.
 
-Each commit writes the new table contents to a fresh folder, then appends
-one log row per label it applies (an archive name, a micro-batch id, ...)
-naming that folder.  The log is the commit point: a folder written by a run
+Rows are dealt into buckets by a hash of their key.  A commit rewrites only the
+buckets that its updates touch, into a fresh folder, then appends one log row
+per label it applies (an archive's delivery, a micro-batch, ...) naming that
+folder and its buckets.  The log is the commit point: a folder written by a run
 that stopped before its log rows is never read, so rerunning after any stop
 needs no clean-up and nothing is ever deleted or overwritten.
 
-Readers take the folder of the highest committed version.  One writer at a
+Readers take each bucket from the latest commit that wrote it.  One writer at a
 time is assumed (a scheduled job or a single streaming query).
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version bigint, snapshot string, label string, at timestamp"
+LOG_SCHEMA = "version bigint, folder string, buckets array<int>, label string, at timestamp"
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.key = list(key)
+        self.buckets = buckets
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def log(self) -> DataFrame | None:
+    def log(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def head(self) -> tuple[int, str | None]:
-        """Highest committed version and its folder (0 and None before the first commit)."""
-        log = self.log()
-        if log is None:
-            return 0, None
-        row = log.agg(F.max(F.struct("version", "snapshot")).alias("h")).first()
-        if row is None or row.h is None:
-            return 0, None
-        return int(row.h.version), row.h.snapshot
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
+        except AnalysisException:  # nothing committed yet
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def labels(self) -> set[str]:
-        """Labels of every commit so far (one small row each)."""
+    def head(self) -> tuple[int, dict[int, str]]:
+        """The highest committed version and the folder that holds each bucket; one row per bucket is read."""
         log = self.log()
-        if log is None:
-            return set()
-        return {r.label for r in log.select("label").distinct().collect()}
+        latest = log.select("version", "folder", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+            F.max(F.struct("version", "folder")).alias("last")
+        )
+        version = log.agg(F.max("version")).first()[0] or 0
+        return version, {r.bucket: f"{r.last.folder}/bucket={r.bucket}" for r in latest.collect()}
 
-    def read(self, snapshot: str | None) -> DataFrame:
-        if snapshot is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(snapshot)
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        folders = sorted(folders)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def current(self) -> DataFrame:
-        return self.read(self.head()[1])
-
-    def commit(self, contents: DataFrame, entries: Iterable[tuple[str, object]], version: int | None = None) -> int:
-        """Write ``contents`` as the next version and record ``entries`` ((label, time) pairs) with it.
-
-        ``version`` is the version ``contents`` was built on, when the caller
-        already read it; otherwise it is read from the log.
-        """
-        if version is None:
-            version, _ = self.head()
-        snapshot = f"{self.root}/data/v{version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        contents.write.mode("errorifexists").parquet(snapshot)
-        rows = [(version + 1, snapshot, label, at) for label, at in entries] or [(version + 1, snapshot, "", None)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        return self._read(self.head()[1].values())
+
+    def upsert(
+        self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], entries: Iterable[tuple[str, object]]
+    ) -> int:
+        """Commit ``merge(stored rows of the touched buckets, updates)`` and record ``entries`` ((label, time) pairs) with it."""
+        bucket = F.pmod(F.hash(*self.key), F.lit(self.buckets)).alias("bucket")
+        updates = updates.persist()  # read for its buckets and for the merge
+        try:
+            touched = sorted(r.bucket for r in updates.select(bucket).distinct().collect())
+            version, folders = self.head()
+            folder = f"{self.root}/data/v{version + 1:010d}-{uuid.uuid4().hex[:12]}"
+            if touched:
+                merged = merge(self._read(folders[b] for b in touched if b in folders), updates)
+                merged.select("*", bucket).repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(folder)
+        finally:
+            updates.unpersist()
+        rows = [(version + 1, folder, touched, label, at) for label, at in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return version + 1

@@ -2,11 +2,13 @@
 
 Spark's CSV reader cannot open a ZIP file, so each archive is read whole by
 the ``binaryFile`` source and unpacked inside the executor task that holds it,
-emitting Arrow batches of bounded size: archive name, delivery time (the
-archive file's modification time), member name, 1-based line number and the
-line without its line break.  Member names are only data; nothing is ever
-extracted to a local path.  Parallelism is one task per archive, and an
-archive must fit the binaryFile limit of about 2 GB.
+emitting Arrow batches of bounded size: the archive's full path, delivery time
+(the archive file's modification time), member name, 1-based line number and
+the line without its line break.  A member of zero bytes gives one row with
+line number 0 and a NULL line.  Members are decompressed line by line and their
+names are only data; nothing is ever extracted to a local path.  Parallelism is
+one task per archive, and an archive must fit the binaryFile limit of about
+2 GB.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ def _unpacker(batch_lines: int):
 
     def unpack(batches):
         import io
-        import posixpath
         import zipfile
 
         import pyarrow as pa
@@ -51,22 +52,21 @@ def _unpacker(batch_lines: int):
         for batch in batches:
             cols = batch.to_pydict()
             for path, mtime, content in zip(cols["path"], cols["modificationTime"], cols["content"]):
-                archive = posixpath.basename(path)
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for info in zf.infolist():
                         if info.is_dir():
                             continue
-                        parts = zf.read(info).decode("utf-8", errors="replace").split("\n")
-                        if parts and parts[-1] == "":
-                            parts.pop()
-                        for n, line in enumerate(parts, start=1):
-                            buf["archive"].append(archive)
-                            buf["delivered_at"].append(mtime)
-                            buf["member"].append(info.filename)
-                            buf["line_no"].append(n)
-                            buf["line"].append(line[:-1] if line.endswith("\r") else line)
-                            if len(buf["line"]) >= batch_lines:
-                                yield flush()
+                        with zf.open(info) as member:
+                            lines = enumerate(member, start=1) if info.file_size else [(0, None)]
+                            for n, line in lines:
+                                buf["archive"].append(path)
+                                buf["delivered_at"].append(mtime)
+                                buf["member"].append(info.filename)
+                                buf["line_no"].append(n)
+                                text = line and line.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+                                buf["line"].append(text)
+                                if len(buf["line"]) >= batch_lines:
+                                    yield flush()
         if buf["line"]:
             yield flush()
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_int
 from paddock.operators.sinks import source_slot, work_root
-from paddock.operators.store import SnapshotTable
+from paddock.operators.store import KeyedTable
 from paddock.sources.tables import table_path
 from paddock.streaming.sources import read_stream, run_to_end
 
 LAP_KEY = ["raceId", "driverId", "lap"]
+DRIVER_KEY = ["raceId", "driverId"]
 LAPS_LED_SCHEMA = "raceId bigint, driverId bigint, laps_led bigint, first_led bigint, last_led bigint"
 
 
@@ -35,7 +36,7 @@ def start_lap_dedup(laps_stream: DataFrame, sink: str, checkpoint: str):
     )
 
 
-def start_laps_led(laps_stream: DataFrame, table: SnapshotTable, checkpoint: str):
+def start_laps_led(laps_stream: DataFrame, table: KeyedTable, checkpoint: str):
     """Maintain laps led per (raceId, driverId) in ``table`` as lap rows arrive.
 
     Only leading laps are kept, de-duplicated by key, then counted in a
@@ -48,10 +49,11 @@ def start_laps_led(laps_stream: DataFrame, table: SnapshotTable, checkpoint: str
         F.count("*").alias("laps_led"), F.min("lap").alias("first_led"), F.max("lap").alias("last_led")
     )
 
+    def replace(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        return stored.join(totals, DRIVER_KEY, "left_anti").unionByName(totals)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version, snapshot = table.head()
-        kept = table.read(snapshot).join(batch.select("raceId", "driverId"), ["raceId", "driverId"], "left_anti")
-        table.commit(kept.unionByName(batch), [(f"batch-{batch_id}", None)], version)
+        table.upsert(batch, replace, [(f"batch-{batch_id}", None)])
 
     return (
         totals.writeStream.outputMode("update")
@@ -83,7 +85,7 @@ def stream_laps_led(
     ``dest`` holds the table and the stream's checkpoint, so a rerun resumes.
     """
     base = dest or work_root(spark, f"stream_laps_led/{source_slot(root)}")
-    table = SnapshotTable(spark, f"{base}/table", LAPS_LED_SCHEMA)
+    table = KeyedTable(spark, f"{base}/table", LAPS_LED_SCHEMA, DRIVER_KEY)
     source = read_stream(spark, table_path(root, "lap_times"), max_files_per_trigger)
     run_to_end(start_laps_led(source, table, f"{base}/checkpoint"))
     return table.current()

@@ -48,8 +48,7 @@ def start_latest_standings(lines_stream: DataFrame, store: StandingsStore, check
     typed = type_standings(standings_records(lines_stream))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version, snapshot = store.head()
-        store.commit(merge(store.read(snapshot), batch), [(f"batch-{batch_id}", None)], version)
+        store.upsert(batch, merge, [(f"batch-{batch_id}", None)])
 
     return typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -9,6 +9,8 @@ import pytest
 from paddock.operators.conform import clean_and_conform
 from paddock.operators.contracts import contract, shipped_contracts
 from paddock.operators.profile import null_profile
+from paddock.operators.standings import StandingsStore, apply_incrementally
+from paddock.plans.snapshots import refresh
 from paddock.sources.archives import load_archives
 from paddock.sources.csv import load_dataset, read_csv
 from paddock.sources.delivery import delivered_tables
@@ -96,7 +98,7 @@ def test_archives_and_folders_give_equal_tables(spark, tmp_path):
     _zip(arch / "a2.zip", {"seasons.csv": "year,url\r\n1952,u3\r\n\r\n", "dir/": ""})
     os.utime(arch / "a2.zip", (1_700_100_000, 1_700_100_000))
     lines = load_archives(spark, str(arch))
-    got = sorted((r.archive, r.member, r.line_no, r.line) for r in lines.collect())
+    got = sorted((r.archive.rsplit("/", 1)[1], r.member, r.line_no, r.line) for r in lines.collect())
     assert ("a2.zip", "seasons.csv", 2, "1952,u3") in got
     assert ("a1.zip", "readme.txt", 1, "x") in got
     tables = delivered_tables(lines)
@@ -107,3 +109,25 @@ def test_archives_and_folders_give_equal_tables(spark, tmp_path):
     flat.mkdir()
     _write(flat / "seasons.csv", 'year,url\n1950,"u,1"\n1951,u2\n1952,u3\n')
     assert sorted(tuple(r) for r in load_dataset(spark, str(flat), infer=False)["seasons"].collect()) == rows
+
+
+def test_empty_members_and_repeated_deliveries(spark, tmp_path):
+    member = "driverStandingsId,raceId,driverId,points,position,positionText,wins\n"
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        _zip(tmp_path / folder / "day.zip", {"driver_standings.csv": f"{member}{ord(folder)},1,1,5,1,1,0\n"})
+    store = StandingsStore(spark, str(tmp_path / "store"), buckets=4)
+    assert apply_incrementally(load_archives(spark, f"{tmp_path}/*/day.zip"), store) == 2
+    assert apply_incrementally(load_archives(spark, f"{tmp_path}/*/day.zip"), store) == 0
+    _zip(tmp_path / "a" / "day.zip", {"driver_standings.csv": f"{member}97,1,1,9,1,1,0\n"})
+    os.utime(tmp_path / "a" / "day.zip", (2_000_000_000, 2_000_000_000))
+    assert apply_incrementally(load_archives(spark, f"{tmp_path}/*/day.zip"), store) == 1
+    assert {r.driverStandingsId: r.points for r in store.current().collect()} == {97: 9.0, 98: 5.0}
+    assert [len(r.buckets) for r in store.log().orderBy("version").collect()] == [1, 1, 1]  # only touched buckets are rewritten
+
+    _zip(tmp_path / "bad.zip", {"good.csv": "a\n1\n", "empty.csv": ""})
+    lines = load_archives(spark, f"{tmp_path}/bad.zip")
+    assert (0, None) in {(r.line_no, r.line) for r in lines.collect()}
+    with pytest.raises(ValueError, match="empty"):
+        refresh({}, lines, str(tmp_path / "published"))
+    assert not (tmp_path / "published").exists()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from support import duck
 
 from paddock.operators.standings import StandingsStore
-from paddock.operators.store import SnapshotTable
+from paddock.operators.store import KeyedTable
 from paddock.plans import delivery, racing
 from paddock.streaming import laps as lap_streams
 from paddock.streaming import standings as standing_streams
@@ -66,7 +66,7 @@ def test_stream_standings_latest_equals_merge(spark, data_dir, tmp_path):
 
 
 def test_stream_laps_led_equals_batch(spark, data_dir, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "table"), lap_streams.LAPS_LED_SCHEMA)
+    table = KeyedTable(spark, str(tmp_path / "table"), lap_streams.LAPS_LED_SCHEMA, lap_streams.DRIVER_KEY)
     ck = str(tmp_path / "ck")
     _run_in_two_goes(spark, tmp_path, "lap_times", lambda s: lap_streams.start_laps_led(s, table, ck))
     got = sorted(tuple(r) for r in table.current().collect())

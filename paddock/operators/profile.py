@@ -129,7 +129,7 @@ def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataF
     spark = next(iter(tables.values())).sparkSession
     est = union_all(frames).groupBy("i").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
     listing = spark.createDataFrame(names, "i int, table_name string, column_name string")
-    return F.broadcast(listing).join(est, "i", "left").select(
+    return listing.join(est, "i", "left").select(
         "table_name", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
     )
 

@@ -86,6 +86,11 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back: its plan is cut, and Spark knows how large it is."""
+    return df.sparkSession.read.parquet(write_table(df, fresh_root(df.sparkSession, name), "table"))
+
+
 def _folder(spark: SparkSession, path: str):
     """A path's Hadoop filesystem and its full form, whatever scheme or relative form it is given in."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

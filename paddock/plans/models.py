@@ -15,12 +15,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_int
-from paddock.operators.sinks import ensure_checkpoint_dir
+from paddock.operators.sinks import stored
 from paddock.sources.tables import read_table
 
 HELD_OUT_SEASONS = 0.2
@@ -125,15 +124,15 @@ def fit_lap_model(laps: DataFrame, rounds: int = 2) -> tuple[DataFrame, DataFram
     is one least-squares slope of the remaining residual on the lap number.
     Returns the level table, the driver table and the slope.  The effect
     tables are small (one row per circuit-season or driver) and are
-    checkpointed each round, so the plan does not grow with the rounds.
+    written and read back each round, so the plan does not grow with the rounds
+    and Spark can broadcast them by their measured size.
     """
-    ensure_checkpoint_dir(laps.sparkSession)
-    drivers = laps.select("driverId").distinct().withColumn("d", F.lit(0.0)).checkpoint()
+    drivers = laps.select("driverId").distinct().withColumn("d", F.lit(0.0))
     for _ in range(rounds):
         with_d = laps.join(drivers, "driverId", "left").withColumn("d", F.coalesce("d", F.lit(0.0)))
-        levels = _median_effect(with_d, ["circuitId", "year"], F.col("y") - F.col("d"), "b").checkpoint()
+        levels = stored(_median_effect(with_d, ["circuitId", "year"], F.col("y") - F.col("d"), "b"), "lap_levels")
         with_b = laps.join(levels, ["circuitId", "year"])
-        drivers = _median_effect(with_b, ["driverId"], F.col("y") - F.col("b"), "d").checkpoint()
+        drivers = stored(_median_effect(with_b, ["driverId"], F.col("y") - F.col("b"), "d"), "lap_drivers")
     rest = laps.join(levels, ["circuitId", "year"]).join(drivers, "driverId").withColumn("r", F.col("y") - F.col("b") - F.col("d"))
     stats = rest.agg(F.covar_pop("r", "lap").alias("c"), F.var_pop("lap").alias("v")).first()
     slope = float(stats.c / stats.v) if stats.v else 0.0
@@ -150,12 +149,8 @@ def lap_time_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.
     stay unflagged.  Columns: raceId, driverId, lap, ms, expected_ms, residual
     (log of actual over expected), is_anomaly.
     """
-    ensure_checkpoint_dir(spark)
-    # The laps are read by every fitting round and by the scoring; they are
-    # written once to the shared checkpoint folder instead of being recomputed.
-    examples = lap_examples(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    laps = examples.checkpoint()
-    examples.unpersist()
+    # Every fitting round and the scoring read the laps, so they are written once.
+    laps = stored(lap_examples(spark, root), "lap_examples")
     levels, drivers, slope = fit_lap_model(laps)
     pred = F.col("b") + F.col("d") + F.lit(slope) * F.col("lap")
     scored = (

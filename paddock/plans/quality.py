@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,17 +78,12 @@ def quarantine_bad_rows(spark: SparkSession, root: str, dest: str | None = None)
     contracts = quarantine_contracts()
 
     def split(item):
-        # Conversions run once per row: the checked rows are kept (memory, then
-        # local disk) for the two writes that read them, then released.
         name, df = item
         c = contracts[name]
-        tagged = checked(df, c).withColumn("_bad", F.size("_failed") > 0).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(typed_from_checked(df, tagged.where(~F.col("_bad")), c), f"{dest}/clean", name)
-            held = tagged.where("_bad").select(*[F.col(f"`{n}`") for n in df.columns], "_failed")
-            write_table(held.withColumn("_row_key", row_key(GRAIN[name])).withColumn("_table", F.lit(name)), f"{dest}/quarantine", name)
-        finally:
-            tagged.unpersist()
+        tagged = checked(df, c).withColumn("_bad", F.size("_failed") > 0)
+        write_table(typed_from_checked(df, tagged.where(~F.col("_bad")), c), f"{dest}/clean", name)
+        held = tagged.where("_bad").select(*[F.col(f"`{n}`") for n in df.columns], "_failed")
+        write_table(held.withColumn("_row_key", row_key(GRAIN[name])).withColumn("_table", F.lit(name)), f"{dest}/quarantine", name)
         return name
 
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -93,15 +93,14 @@ def parquet_snapshot(spark: SparkSession, root: str, dest: str | None = None) ->
 def season_partitioned_export(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Cleaned, de-duplicated lap times written as one folder per season; rows per season read back.
 
-    Rows are range-partitioned by (year, raceId) before the write, so each
-    task writes few season folders and a large season spreads over many
-    tasks, instead of every task opening a file in every season.
+    Rows are dealt out by year and race before the write, so a race is written
+    by one task and a large season by many.
     """
     folder = f"{dest or work_root(spark, f'exports/{source_slot(root)}')}/lap_times_by_season"
     laps = dedup_lap_times(spark, root)
     years = read_table(spark, root, "races").select("raceId", as_int("year").alias("year"))
     rows = laps.join(years, "raceId", "left")
-    rows.repartitionByRange("year", "raceId").write.mode("overwrite").partitionBy("year").parquet(folder)
+    rows.repartition("year", "raceId").write.mode("overwrite").partitionBy("year").parquet(folder)
     back = spark.read.parquet(folder)
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(F.count("*").alias("rows"))
 

@@ -38,3 +38,18 @@ def test_finish_probability_scores_every_odd_result(spark, data_dir):
     assert scored.count() == spark.read.parquet(f"{odd}/results.parquet").join(
         spark.read.parquet(f"{odd}/races.parquet").where("year IS NOT NULL").select("raceId"), "raceId"
     ).count()
+
+
+def test_finish_probability_learns_from_the_grid(spark, tmp_path):
+    # Made up for the test: whoever starts in the first ten finishes.
+    races = spark.range(60).selectExpr("id AS raceId", "id % 3 AS circuitId", "2000 + id div 3 AS year")
+    entries = races.selectExpr("raceId", "explode(sequence(1, 20)) AS grid").selectExpr(
+        "raceId * 100 + grid AS resultId", "raceId", "grid AS driverId", "grid % 4 AS constructorId", "grid",
+        "if(grid <= 10, '1', '\\\\N') AS position",
+    )
+    empty = spark.createDataFrame([], "raceId long, driverId long, position string")
+    for name, df in {"races": races, "results": entries, "qualifying": empty}.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    held_out = models.finish_probability_model(spark, str(tmp_path)).where("split = 'test'")
+    assert held_out.groupBy("finished").agg(F.min("p_finish").alias("low"), F.max("p_finish").alias("high")).count() == 2
+    assert held_out.where("finished").agg(F.min("p_finish")).first()[0] > held_out.where("not finished").agg(F.max("p_finish")).first()[0]

@@ -11,6 +11,7 @@ length and looks up their places, so no piece passes through the driver.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter
@@ -32,10 +33,15 @@ from paddock.sources.tables import read_table
 SEQUENCE = 2048
 
 # Words remembered by a task; a full table is emptied.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 # The byte-level tokenizer's own way to split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for texts of ASCII and Western European letters only, which Python's own matcher reads faster.
+PLAIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
+PLAIN_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ÿ]+|\s+(?!\S)|\s+"
+)
 # Separators on which libraries disagree whether they are white space.
 UNSURE = regex.compile("[\x1c-\x1f\x85᠎]")
 
@@ -59,13 +65,14 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The tokenizer's ids of a text as 32-bit integers."""
-        if UNSURE.search(text):
+        plain = PLAIN.fullmatch(text)
+        if not plain and UNSURE.search(text):
             return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.at_special and self.at_special.search(text):
             parts = self.at_special.split(text)
             return b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self.encode(p) for p in parts if p)
         known = self.words
-        return b"".join([known.get(w) or self.word(w) for w in WORDS.findall(text)])
+        return b"".join([known.get(w) or self.word(w) for w in (PLAIN_WORDS if plain else WORDS).findall(text)])
 
 
 @lru_cache(maxsize=1)

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -184,9 +185,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
+    def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]

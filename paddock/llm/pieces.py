@@ -31,7 +31,7 @@ MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 
 # Words and piece pairs remembered by a task; a full table is emptied.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class PieceCodec:

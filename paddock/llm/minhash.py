@@ -55,12 +55,15 @@ def band_keys(items: np.ndarray) -> np.ndarray:
     return rolling.mix((signature * MIXERS).sum(axis=1, dtype=np.uint64))
 
 
-def join_similar(sets: list[np.ndarray], least: int, pivots: np.ndarray | None = None) -> np.ndarray:
+def join_similar(
+    sets: list[np.ndarray], least: int, pivots: np.ndarray | None = None, links: np.ndarray | None = None
+) -> np.ndarray:
     """For each set the first set of its group, where sets with ``100 * common >= least * all`` are linked.
 
     One set at a time is compared with all others.  Sets of the largest group
     need no turn, as the sets outside it have theirs, so a group of copies is
     done after one.  With ``pivots``, these sets have a turn each and no others.
+    ``links`` receives the number of sets linked to each set that had a turn.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -80,9 +83,28 @@ def join_similar(sets: list[np.ndarray], least: int, pivots: np.ndarray | None =
         common = np.add.reduceat(marked[items], starts)
         marked[own] = 0
         linked = head[100 * common >= least * (sizes + sizes[p] - common)]
+        if links is not None:
+            links[p] = len(linked)
         head[np.isin(head, linked)] = linked.min()
 
 
+def compare(rows: pa.Table, words: int, least: int) -> pa.Table:
+    """For each document the first one that it is joined to within its component, part and turn."""
+    rows = rows.sort_by([("component", "ascending"), ("part", "ascending"), ("turn", "ascending"), ("id", "ascending")])
+    keys = np.stack([np.asarray(rows[c]) for c in ("component", "part", "turn")])
+    cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
+    ids, pivots = np.asarray(rows["id"]), np.asarray(rows["pivot"])
+    found = [np.empty((3, 0), dtype=np.int64)]
+    for a, b in zip(cuts, cuts[1:]):
+        sets = [shingles(t, words) for t in rows["text"][a:b].to_pylist()]
+        full = np.flatnonzero([len(s) > 0 for s in sets])
+        if len(full) > 1:
+            asks, links = pivots[a:b][full], np.zeros(len(full), dtype=np.int64)
+            head = join_similar([sets[i] for i in full], least, None if asks.all() else asks, links)
+            found.append(np.stack([ids[a:b][full], ids[a:b][full[head]], links]))
+    return pa.table(dict(zip(("id", "head", "links"), np.concatenate(found, axis=1))))
+
+
 def link_documents(
     docs: DataFrame, words: int = 5, least: int = 80, id: str = "doc_id", text: str = "text", task_shingles: int = 2_000_000
 ) -> DataFrame:
@@ -94,8 +116,11 @@ def link_documents(
 
     Documents with equal sets are joined first and go on as one.  A candidate
     group with more than ``task_shingles`` shingles is split: each part is
-    compared in itself and with the group's first document, and then only the
-    documents not yet joined to that one meet the other parts.
+    compared in itself, then all parts with the document that had the most
+    links, and then only the documents outside the largest set joined so far
+    meet the other parts.  A task holds one part and at most as many shingles of
+    the documents that it meets.  If few documents of a group are linked, the
+    time still grows with the square of the group.
 
     A text that is NULL or has no word has no shingles and is linked with
     nothing.  Rows that share an id count as one document with the links of all
@@ -132,45 +157,42 @@ def link_documents(
         return _grouped(sketches, equal, id)
     tasks = math.ceil(2 * total / task_shingles) + 1
 
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("component", "ascending"), ("part", "ascending"), ("turn", "ascending"), ("id", "ascending")])
-        keys = np.stack([np.asarray(rows[c]) for c in ("component", "part", "turn")])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
-        ids, pivots = np.asarray(rows["id"]), np.asarray(rows["pivot"])
-        pairs = []
-        for a, b in zip(cuts, cuts[1:]):
-            sets = [shingles(t, words) for t in rows["text"][a:b].to_pylist()]
-            full = np.flatnonzero([len(s) > 0 for s in sets])
-            if len(full) > 1:
-                asks = pivots[a:b][full]
-                head = join_similar([sets[i] for i in full], least, None if asks.all() else asks)
-                pairs.append(np.stack([ids[a:b][full], ids[a:b][full[head]]]))
-        found = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), dtype=np.int64)
-        return pa.table({"id": found[0], "head": found[1]})
+    def run(rows: pa.Table) -> pa.Table:
+        return compare(rows, words, least)
 
     def compared(members: DataFrame) -> DataFrame:
-        """Links found between the pivots and all other documents of the same component, part and turn."""
-        task = F.pmod(F.xxhash64("component", "part", "turn"), F.lit(tasks)).alias("task")
-        met = texts.join(members.select("id", "component", "part", "turn", "pivot"), "id").select("*", task)
-        return met.groupBy("task").applyInArrow(compare, "id long, head long").where("id <> head")
+        """What the pivots find among all other documents of the same component, part and turn."""
+        # Small groups share tasks; each part of a split one has a task to itself in every turn.
+        own = F.xxhash64("component", "part", "turn")
+        task = F.when(F.col("parts") > 1, own).otherwise(F.pmod(own, F.lit(tasks))).alias("task")
+        met = texts.join(members.select("id", "component", "parts", "part", "turn", "pivot"), "id").select("*", task)
+        return met.groupBy("task").applyInArrow(run, "id long, head long, links long").checkpoint()
 
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    once = members.withColumn("part", F.explode(F.when(F.col("id") == F.col("component"), everywhere).otherwise(F.array("part"))))
-    links = compared(once.withColumns({"turn": F.lit(0), "pivot": F.lit(True)})).checkpoint()
+    found = compared(members.withColumns({"turn": F.lit(0), "pivot": F.lit(True)}))
+    links = found.where("id <> head")
 
     split = members.where("parts > 1")
     if not split.isEmpty():
+        everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+        most = F.struct(F.coalesce("links", F.lit(0)), "id")
+        hubs = split.join(found, "id", "left").groupBy("component").agg(F.max_by("id", most).alias("hub"))
+        once = split.join(hubs, "component").withColumns({"turn": F.lit(0), "pivot": F.col("id") == F.col("hub")})
+        once = once.withColumn("part", F.explode(F.when(F.col("pivot"), everywhere).otherwise(F.array("part"))))
+        links = links.unionByName(compared(once).where("id <> head"))
+
         joined = connected_components(links, "id", "head").withColumnRenamed("component", "joined").withColumnRenamed("node", "id")
-        state = split.join(joined, "id", "left").withColumn("joined", F.coalesce("joined", "id"))
-        # A group's first document has its smallest id, so what is joined to it carries that id.
-        strays = state.where("joined <> component")
+        state = split.join(joined, "id", "left").withColumn("joined", F.coalesce("joined", "id")).checkpoint()
+        sizes = state.groupBy("component", "joined").agg(F.sum("n").alias("size"))
+        largest = sizes.groupBy("component").agg(F.max_by("joined", F.struct("size", "joined")).alias("largest"))
+        strays = state.join(largest, "component").where("joined <> largest")
         turns = strays.groupBy("component").agg(F.ceil(F.sum("n") / task_shingles).cast("int").alias("turns"))
         ahead = strays.join(turns, "component").withColumns(
             {"turn": F.pmod(F.xxhash64("id", F.lit(1)), F.col("turns")).cast("int"), "part": F.explode(everywhere), "pivot": F.lit(True)}
         )
         rest = state.join(turns, "component").withColumns({"turn": F.explode(F.sequence(F.lit(0), F.col("turns") - 1)), "pivot": F.lit(False)})
-        columns = ["id", "component", "part", "turn", "pivot"]
-        links = links.unionByName(compared(ahead.select(columns).unionByName(rest.select(columns))).checkpoint())
+        columns = ["id", "component", "parts", "part", "turn", "pivot"]
+        links = links.unionByName(compared(ahead.select(columns).unionByName(rest.select(columns))).where("id <> head"))
+    links = links.select("id", "head")
     return _grouped(sketches, equal.unionByName(links), id)
 
 

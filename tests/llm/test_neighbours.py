@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from paddock.llm import minhash
 from paddock.llm.forest import search
 from paddock.llm.minhash import join_similar, link_documents
 from paddock.llm.vectors import link_vectors
@@ -109,6 +110,34 @@ def test_linked_documents(spark, task_shingles):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id)
 
 
+@pytest.mark.parametrize("changed", [2, 9])
+def test_tasks_of_a_split_group_hold_one_part(spark, tmp_path, monkeypatch, changed):
+    """Made-up pages of one template: with 2 changed words they are near copies, with 9 only loosely alike."""
+    template = [f"w{i}" for i in range(200)]
+
+    def page(i, n):
+        return " ".join(f"x{i}" if k % (200 // n) == i % (200 // n) else w for k, w in enumerate(template))
+
+    texts = [page(0, 10), *(page(i, changed) for i in range(1, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compare, log = minhash.compare, str(tmp_path / "tasks")
+
+    def logged(rows, *args):
+        parts = set(zip(*(rows[c].to_pylist() for c in ("component", "part", "turn"))))
+        with open(log, "a") as f:
+            f.write(f"{len(parts)} {rows.num_rows}\n")
+        return compare(rows, *args)
+
+    monkeypatch.setattr(minhash, "compare", logged)
+    got = {r.doc_id: r.component_id for r in link_documents(docs, words=4, task_shingles=1500).collect()}
+    sets = [word_sets(t, 4) for t in texts]
+    assert got == smallest_reached(range(60), [(i, j) for i in range(60) for j in range(i) if alike(sets[i], sets[j])])
+    parts, rows = zip(*(map(int, line.split()) for line in open(log)))
+    assert max(parts) == 1 and len(parts) > 8
+    if changed == 2:  # the first page is linked to none, the others are done after one meeting each
+        assert sum(rows) < 4 * len(texts)
+
+
 def test_documents_without_any_link(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k l"), (3, None)], "doc_id long, text string")
     assert {(r.doc_id, r.component_id, r.kept) for r in link_documents(docs).collect()} == {(1, 1, True), (2, 2, True), (3, 3, True)}

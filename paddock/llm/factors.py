@@ -42,6 +42,9 @@ class EarlierWords(WindowSearch):
     def settled(self) -> Column:
         return F.coalesce("id", F.lit(LAST_ID)) > F.col("same_first")
 
+    def elsewhere(self) -> Column:
+        return F.coalesce("id", F.lit(LAST_ID)) > F.col("first_id")
+
     def compare(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids = np.asarray(rows["id"].fill_null(LAST_ID))
         first, count = np.asarray(rows["first"]), np.asarray(rows["last"]).astype(np.int64) + 1

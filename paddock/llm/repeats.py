@@ -11,7 +11,9 @@ that all windows of this anchor cover.
    repeated among its own documents is settled there, and one row speaks for
    it, so a passage that fills half the corpus is a few rows to all others.
 2. Only where equal anchors lie in different passages, at the ends of repeated
-   stretches, are the passages themselves brought together and compared.
+   stretches, are the passages themselves brought together and compared.  An
+   anchor in very many rows, such as a common short line, has its passages taken
+   apart instead: equal windows are counted by their hashes, wherever they are.
 3. The windows found go back to their documents as spans.
 
 A document is known by its id and a hash of its text, so rows that repeat an id
@@ -34,6 +36,8 @@ from paddock.llm import rolling
 from paddock.operators.sinks import ensure_checkpoint_dir
 
 BLOCK = 1 << 20
+# Passages of one anchor that are compared in one task; those of anchors in more rows meet window by window.
+CROWD = 10_000
 LAST_ID = (1 << 63) - 1
 
 
@@ -92,6 +96,10 @@ class WindowSearch(ABC):
     def compare(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, first and last window of runs of windows that occur elsewhere in passages with equal anchors."""
 
+    @abstractmethod
+    def elsewhere(self) -> Column:
+        """Whether a window occurs elsewhere, given ``places`` and ``first_id`` of equal windows in different passages."""
+
     def describe(self, text: bytes) -> list[np.ndarray]:
         """Anchor hash, passage hash, first window, last window and anchor position of every anchor of a text."""
         values = self.values(text)
@@ -128,21 +136,21 @@ class WindowSearch(ABC):
         equal, alike = W.partitionBy("anchor", "passage"), W.partitionBy("anchor")
         rank = F.coalesce("id", F.lit(LAST_ID))
         met = rows.withColumns({"same": F.sum("here").over(equal), "same_first": F.min(rank).over(equal)}).withColumns(
-            {"low": F.min("passage").over(alike), "high": F.max("passage").over(alike)}
+            {"low": F.min("passage").over(alike), "high": F.max("passage").over(alike), "crowded": F.count("*").over(alike) > CROWD}
         )
         # Of equal passages one speaks for all; which one doesn't matter, but it must be one with the smallest id.
         settled = F.col("known") | self.settled()
         speaks = ~F.col("known") & (rank == F.col("same_first")) & (~settled | (F.row_number().over(equal.orderBy(rank, "version", "first")) == 1))
-        kept = ["id", "version", "anchor", "first", "last", "place", "same"]
+        kept = ["id", "version", "anchor", "first", "last", "place", "same", "crowded"]
         state = met.select(*kept, settled.alias("all"), ((F.col("low") != F.col("high")) & speaks).alias("asks"))
         state = state.where("all or asks").checkpoint()
 
         asking = state.where("asks").groupBy("id", "version").agg(
-            F.collect_list(F.struct("anchor", "first", "last", "place", "same")).alias("asks")
+            F.collect_list(F.struct("anchor", "first", "last", "place", "same", "crowded")).alias("asks")
         )
         texts = docs.select("id", "version", "text")
-        schema = "id long, version int, anchor long, first long, last short, place short, same long, passage binary"
-        passages = self.joined(texts, asking, "inner").mapInArrow(self.passages, schema)
+        schema = "id long, version int, anchor long, first long, last short, place short, same long, crowded boolean, passage binary"
+        passages = self.joined(texts, asking, "inner").mapInArrow(self.passages, schema).checkpoint()
         tasks = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
         task = F.pmod(F.xxhash64("anchor"), F.lit(int(tasks) * 4)).alias("task")
 
@@ -150,11 +158,37 @@ class WindowSearch(ABC):
             row, first, last = self.compare(table)
             return pa.table({"id": table["id"].take(pa.array(row)), "version": table["version"].take(pa.array(row)), "first": first, "last": last})
 
-        ends = passages.select("*", task).groupBy("task").applyInArrow(compare, "id long, version int, first long, last long")
+        ends = passages.where("not crowded").select("*", task).groupBy("task").applyInArrow(compare, "id long, version int, first long, last long")
         whole = state.where("all").select("id", "version", "first", (F.col("first") + F.col("last")).alias("last"))
-        runs = whole.unionByName(ends).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+        crowd = self.counted(passages.where("crowded").select("id", "version", "first", "passage"))
+        runs = whole.unionByName(ends).unionByName(crowd).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
         return self.joined(docs, runs, "left")
 
+    def counted(self, passages: DataFrame) -> DataFrame:
+        """The windows of passages that occur elsewhere in them, found without bringing the passages together."""
+        windows = passages.mapInArrow(self.windows, "id long, version int, first long, key long, check long")
+        # Tasks add up their own windows first, so a very common one is a few rows here.
+        equal = windows.groupBy("key", "check").agg(
+            F.count("*").alias("places"), F.min(F.coalesce("id", F.lit(LAST_ID))).alias("first_id")
+        )
+        found = windows.join(equal.where("places > 1"), ["key", "check"]).where(self.elsewhere())
+        return found.select("id", "version", "first", F.col("first").alias("last"))
+
+    def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two independent hashes of every window of passages (id, version, first, passage)."""
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                values = [self.values(p) for p in batch.column(3).to_pylist()]
+                keys = [rolling.grams(rolling.prefixes(v), self.window) for v in values]
+                checks = [rolling.grams(rolling.prefixes(rolling.mix(v)), self.window) for v in values]
+                sizes = np.array([len(k) for k in keys])
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                first = np.asarray(batch.column(2))[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                own = [batch.column(c).take(pa.array(row)) for c in (0, 1)]
+                hashes = [pa.array(np.concatenate(x).view(np.int64)) for x in (keys, checks)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(first), *hashes], ["id", "version", "first", "key", "check"])
+
     def meet_here(self, ids: np.ndarray, anchor: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which rows are settled within a task, and for how many equal passages each other row speaks."""
         order = np.lexsort((ids, passage, anchor))
@@ -176,7 +210,7 @@ class WindowSearch(ABC):
         """The passages asked for, cut out of their documents (id, version, text, asks)."""
         for batch in batches:
             asks = batch.column(batch.schema.get_field_index("asks"))
-            anchor, first, last, place, same = asks.flatten().flatten()
+            anchor, first, last, place, same, crowded = asks.flatten().flatten()
             sizes = np.diff(np.asarray(asks.offsets))
             a = np.asarray(first)
             b = a + np.asarray(last) + self.window
@@ -187,8 +221,8 @@ class WindowSearch(ABC):
             row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             own = [batch.column(batch.schema.get_field_index(c)).take(row) for c in ("id", "version")]
             yield pa.RecordBatch.from_arrays(
-                [*own, anchor, first, last, place, same, pa.array(cuts, pa.binary())],
-                ["id", "version", "anchor", "first", "last", "place", "same", "passage"],
+                [*own, anchor, first, last, place, same, crowded, pa.array(cuts, pa.binary())],
+                ["id", "version", "anchor", "first", "last", "place", "same", "crowded", "passage"],
             )
 
 

@@ -113,6 +113,9 @@ class RepeatedBytes(WindowSearch):
     def settled(self) -> Column:
         return F.col("same") > 1
 
+    def elsewhere(self) -> Column:
+        return F.col("places") > 1
+
     def compare(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         texts = rows["passage"].to_pylist()
         group, first, most, cut = (np.asarray(rows[c]).astype(np.int64) for c in ("anchor", "first", "last", "place"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from paddock.llm import repeats
+from paddock.llm import factors, repeats, suffixes
 from paddock.llm.factors import remove_copied_passages
 from paddock.llm.suffixes import remove_repeats
 
@@ -74,6 +74,34 @@ def test_copied_passages(spark, block, window):
         assert r.kept == " ".join(x for x, c in zip(w, covered) if not c) and r.n_words == len(w)
 
 
+@pytest.mark.parametrize(
+    "module, search, remove, unit, glue",
+    [(suffixes, "RepeatedBytes", remove_repeats, "abcdeé", ""), (factors, "EarlierWords", remove_copied_passages, ["a", "b", "the", "é", "X"], " ")],
+)
+def test_no_task_compares_all_passages_of_a_common_anchor(spark, tmp_path, monkeypatch, module, search, remove, unit, glue):
+    rng, window = random.Random(5), 13
+    new = lambda n: glue.join(rng.choice(unit) for _ in range(n))
+    line, sides = new(8), [new(7) for _ in range(6)]  # a made-up line that stands in changing surroundings
+    texts = [glue.join([new(20), rng.choice(sides), line, rng.choice([new(7), *sides]), new(20)]) for _ in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[3])], "doc_id long, text string")
+    expected = sorted(map(str, remove(docs, window).collect()))
+    log = str(tmp_path / "passages")
+
+    class Logged(getattr(module, search)):
+        def compare(self, rows):
+            with open(log, "a") as f:
+                f.write(f"{max(Counter(rows['anchor'].to_pylist()).values())}\n")
+            return super().compare(rows)
+
+    monkeypatch.setattr(module, search, Logged)
+    assert sorted(map(str, remove(docs, window).collect())) == expected
+    assert max(map(int, open(log))) > 5
+    monkeypatch.setattr(repeats, "CROWD", 5)
+    log = str(tmp_path / "fewer")
+    assert sorted(map(str, remove(docs, window).collect())) == expected
+    assert max(map(int, open(log))) <= 5
+
+
 def test_repeated_ids_and_missing_ids(spark):
     text, other = "0123456789 made up", "abcdefghij made up"
     rows = [(1, text), (1, text), (1, other), (None, other), (None, "unique text without copies")]

@@ -1,11 +1,9 @@
-"""Removing word passages that an earlier document holds, by relative Lempel-Ziv parsing.
-
-Passages that may have a copy meet in a task, which indexes those of all
-documents as its reference block.  Each passage is then parsed against the
-block: a factor starts where ``window`` words in a row stand in an earlier
-document, and goes on, word by word, for as long as they do.  Windows across
-the border of two factors are looked up like all others, so that a copy cut in
-two by the parsing is found too.
+"""Removing word passages that an earlier document holds, by hashes of word windows.
+
+Passages that may have a copy meet in a task.  Every window of ``window`` words
+in them is hashed, and the smallest id is found for each hash; a window is
+copied if that id is smaller than its own.  Neighbouring copied windows make up
+the stretches to remove.
 """
 
 from __future__ import annotations

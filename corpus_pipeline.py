@@ -22,8 +22,15 @@ LEAST_SCORE = 0.5
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is told from their text; texts without letters or of unsure language go."""
-    judged = identify_languages(docs, fit_languages(docs))
+    """Documents whose language is told from their text; texts without letters or of unsure language go.
+
+    Languages are learned from the column ``lang``.  If it names none, no text
+    can be judged, and all that have letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model)
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
 
 

@@ -40,6 +40,13 @@ def test_stages(spark, tmp_path):
             assert r.text == next(t for i, t, *_ in rows if i == r.doc_id)  # clean documents are left alone
 
 
+def test_documents_with_letters_stay_if_no_language_is_named(spark, tmp_path):
+    rows = [(1, "made up text", None), (2, "été", None), (3, "12 345", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_run(spark, tmp_path):
     rows, _ = made_up_documents()
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))

@@ -35,10 +35,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; rows without an id stay."""
-    kept = link_documents(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    copy = F.row_number().over(W.partitionBy("doc_id").orderBy(F.hash("text")))
-    firsts = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    """One document of each group of near-duplicates, the one with the smallest id; rows without an id stay.
+
+    Rows that share an id are told apart by their text: one goes only if its
+    text is a near copy, or if id and text are repeated.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = link_documents(keyed, id="_key").select("_key", "component_id").distinct()
+    named = keyed.select("_key", "doc_id").join(groups, "_key")
+    kept = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    copy = F.row_number().over(W.partitionBy("_key").orderBy("_key"))
+    firsts = keyed.join(kept, "_key", "left_semi").withColumn("_copy", copy).where("_copy = 1")
     return firsts.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

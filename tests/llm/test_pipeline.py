@@ -47,6 +47,14 @@ def test_documents_with_letters_stay_if_no_language_is_named(spark, tmp_path):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
 
 
+def test_different_texts_of_one_id_stay(spark, tmp_path):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(80)) for c in "abc")  # made-up texts
+    rows = [(1, one), (1, two), (1, two), (2, one + " end"), (2, three), (0, three + " end"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (0, three + " end"), (None, one)], key=str)
+
+
 def test_run(spark, tmp_path):
     rows, _ = made_up_documents()
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))

@@ -58,33 +58,50 @@ class Forest:
         bits = (rows @ self.planes > 0).reshape(len(rows), -1, BITS)
         return (bits @ (np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64))).T
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query the numbers of the rows found, at least ``wanted`` matches if there are so many."""
+    def ranges(self, strings: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where in each tree's sorted array the first ``depth`` bits are those of ``strings`` (trees x queries)."""
+        free = np.uint64(BITS - depth)
+        first = strings >> free << free
+        last = first | ((np.uint64(1) << free) - np.uint64(1))
+        lo = np.stack([np.searchsorted(s, f, "left") for s, f in zip(self.sorted, first)])
+        return lo, np.stack([np.searchsorted(s, f, "right") for s, f in zip(self.sorted, last)])
+
+    def candidates(self, queries: np.ndarray, wanted: int, least: int = 0):
+        """For each query the numbers of the rows found.
+
+        A search ends with ``wanted`` matches, counted in all trees together,
+        if these are ``least`` different rows; otherwise it goes on upwards, in
+        the end to all rows.
+        """
         strings = self.strings(np.hstack([queries, np.zeros((len(queries), 1))]))
         low = np.zeros(strings.shape, dtype=np.int64)
         high = np.full(strings.shape, len(self.vectors))
+        depths = np.zeros(len(queries), dtype=np.int64)
         open_ = np.arange(len(queries))
         for depth in range(BITS, 0, -1):
-            free = np.uint64(BITS - depth)
-            first = strings[:, open_] >> free << free
-            last = first | ((np.uint64(1) << free) - np.uint64(1))
-            lo = np.stack([np.searchsorted(s, f, "left") for s, f in zip(self.sorted, first)])
-            hi = np.stack([np.searchsorted(s, f, "right") for s, f in zip(self.sorted, last)])
+            lo, hi = self.ranges(strings[:, open_], depth)
             done = (hi - lo).sum(axis=0) >= wanted
-            low[:, open_[done]], high[:, open_[done]] = lo[:, done], hi[:, done]
+            low[:, open_[done]], high[:, open_[done]], depths[open_[done]] = lo[:, done], hi[:, done], depth
             open_ = open_[~done]
             if not len(open_):
                 break
         for q in range(len(queries)):
             found = np.zeros(len(self.vectors), dtype=bool)
-            for order, a, b in zip(self.orders, low[:, q], high[:, q]):
-                found[order[a:b]] = True
+            ranges = low[:, q], high[:, q]
+            while True:
+                for order, a, b in zip(self.orders, *ranges):
+                    found[order[a:b]] = True
+                if not depths[q] or np.count_nonzero(found) >= least:
+                    break
+                depths[q] -= 1
+                ranges = [side[:, 0] for side in self.ranges(strings[:, q : q + 1], int(depths[q]))] if depths[q] else ([0], [len(found)])
             yield np.flatnonzero(found)
 
 
 def nearest(forest: Forest, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, wanted: int):
     """For each query the ids and inner products of its ``k`` nearest candidates, other than itself."""
-    for q, own, found in zip(queries, query_ids, forest.candidates(queries, wanted)):
+    copies = np.bincount(np.unique(ids, return_inverse=True)[1]).max(initial=0)  # rows that may share the query's id
+    for q, own, found in zip(queries, query_ids, forest.candidates(queries, wanted, k + int(copies))):
         found = found[ids[found] != own]
         score = (forest.vectors[found] * q).sum(axis=1)  # summed in the same order for equal vectors
         best = np.lexsort((ids[found], -score))[:k]

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from paddock.sources.tables import read_table
@@ -26,6 +27,7 @@ LETTER = regex.compile(r"\p{L}")
 BITS = 14  # n-grams are hashed into 2**BITS features
 ORDERS = (1, 2, 3)
 CHUNK = 1 << 20
+FEW = 20  # texts of a language, all of which are used for training if there are no more
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -140,8 +142,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_
     """Learn the languages named in ``lang``.
 
     Rows with a NULL text or language are left out.  Document frequencies
-    cover all others; about ``rows_per_language`` of each language, chosen by a
-    hash of their text, give the weights, a fifth of them the temperature.
+    cover all others; ``rows_per_language`` different texts of each language, or
+    all if it has fewer, give the weights, some of them the temperature.  They
+    are chosen by a hash of the text, and no more than these reach the driver.
     Without any labelled row the model knows no language.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
@@ -163,14 +166,20 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows_
             columns = [pa.array(at, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32())), batch.column(1)]
             yield pa.RecordBatch.from_arrays(columns, ["at", "x", "lang"])
 
-    share = F.lit(0.0)
-    for name, count in sizes.items():
-        share = F.when(F.col("lang") == name, F.lit(min(1.0, rows_per_language / count))).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    # Of each language the texts with the smallest hashes, each once however often it is repeated.
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(W.partitionBy("lang").orderBy("hash"))
+    first = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    chosen = hashed.join(F.broadcast(first.drop("place")), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("text", "lang")
     sample = chosen.mapInArrow(run, "at array<int>, x array<float>, lang string").toPandas()
     rows = [(np.asarray(a), np.asarray(x), languages.index(y)) for a, x, y in zip(sample["at"], sample["x"], sample["lang"])]
     rows.sort(key=lambda r: (len(r[0]), r[2], r[0].tolist()[:50], float(r[1].sum())))  # tasks may answer in any order
-    kept, learned = rows[::5] if len(rows) >= 50 else [], [r for i, r in enumerate(rows) if i % 5 or len(rows) < 50]
+    kept, learned = [], []
+    for label in range(len(languages)):
+        own = [r for r in rows if r[2] == label]
+        kept += own[::5] if len(own) >= FEW else []
+        # A language with few texts sees them several times, so that it isn't drowned out by the others.
+        learned += own[1::5] + own[2::5] + own[3::5] + own[4::5] if len(own) >= FEW else own * -(-FEW // max(len(own), 1))
     weights, bias = train_ftrl(learned, 1 << BITS, len(languages))
     scores = np.array([x @ weights[at] + bias for at, x, _ in kept]).reshape(-1, len(languages))
     temperature = fit_temperature(scores, np.array([y for *_, y in kept], dtype=int))

@@ -54,6 +54,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows) and all(r.score == 0 for r in rows if r.lang_pred == "und")
 
 
+def test_languages_with_few_repeated_texts(spark):
+    rows = [("aa", text) for _, text in sentences(3, 5)[:3] for _ in range(500)] + [r for r in sentences(100, 6) if r[0] != "aa"]
+    train = spark.createDataFrame(rows, "lang string, text string")
+    model = fit_languages(train, rows_per_language=50)
+    assert {(r.lang, r.lang_pred) for r in identify_languages(train, model).where("lang = 'aa'").collect()} == {("aa", "aa")}
+
+
 def test_no_labelled_rows(spark):
     model = fit_languages(spark.createDataFrame([(None, "text")], "lang string, text string"))
     assert model.predict("text") == ("und", 0.0)

@@ -49,6 +49,17 @@ def test_nearest_vectors(spark):
     assert search(index.where("vec_id < 3"), asked.where("vec_id = 0")).count() == 2
 
 
+def test_answers_are_complete(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    few, many = unit(rng.standard_normal((40, 8))), unit(rng.standard_normal((500, 8)))
+    many[100:112] = many[100]  # as many equal vectors as a short search would be content with
+    for x in (few, many):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        answers = search(rows, rows, 20).groupBy("query_id").count().collect()
+        assert len(answers) == len(x) and {r["count"] for r in answers} == {20}
+
+
 @pytest.mark.parametrize("cell_rows", [2048, 40])
 def test_linked_vectors(spark, cell_rows):
     rng = np.random.default_rng(2)

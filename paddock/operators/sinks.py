@@ -136,6 +136,13 @@ def read_back_counts(spark: SparkSession, root: str, names: list[str] | None = N
     return reduce(DataFrame.unionByName, frames)
 
 
+def remove_own(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders; callers pass only those that they have made themselves in this run."""
+    for folder in folders:
+        fs, path = _folder(spark, folder)
+        fs.delete(path, True)
+
+
 # Table folders that this process has created, by full path.
 _created: set[str] = set()
 
@@ -151,6 +158,8 @@ def publish(tables: Mapping[str, DataFrame], dest_root: str, parallelism: int =
     A table that an earlier publish of the same run created and this one
     doesn't hold leaves the destination.  Folders made by anyone else, earlier
     runs included, are never removed; they are listed by ``table_folders``.
+    Where each run is a process of its own, use ``Publication``, whose record of
+    the tables in force outlives it.
     """
     if not tables:
         raise ValueError("nothing to publish")
@@ -158,13 +167,13 @@ def publish(tables: Mapping[str, DataFrame], dest_root: str, parallelism: int =
     check_destination(spark, dest_root, source_files(tables))
     for df in tables.values():
         df.schema  # resolve every plan before anything is written
-    fs, root = _folder(spark, dest_root)
+    root = _folder(spark, dest_root)[1]
     there = {f"{root.toString()}/{name}" for name in table_folders(spark, dest_root)}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(lambda item: write_table(item[1], dest_root, item[0]), tables.items()))
     written = {f"{root.toString()}/{name}" for name in tables}
-    for stale in (there & _created) - written:
-        fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stale), True)
-        _created.discard(stale)
+    stale = (there & _created) - written
+    remove_own(spark, sorted(stale))
+    _created.difference_update(stale)
     _created.update(written - there)
     return read_back_counts(spark, dest_root, list(tables))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import zipfile
+import zlib
 
 import pytest
 
@@ -11,7 +12,7 @@ from paddock.operators.contracts import contract, shipped_contracts
 from paddock.operators.profile import null_profile
 from paddock.operators.standings import StandingsStore, apply_incrementally
 from paddock.plans.snapshots import refresh
-from paddock.sources.archives import load_archives
+from paddock.sources.archives import BATCH_LINES, ZipReader, load_archives, unpack_archives
 from paddock.sources.csv import load_dataset, read_csv
 from paddock.sources.delivery import delivered_tables
 
@@ -131,3 +132,35 @@ def test_empty_members_and_repeated_deliveries(spark, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         refresh({}, lines, str(tmp_path / "published"))
     assert not (tmp_path / "published").exists()
+
+
+def test_members_are_dealt_out_checked_and_unpacked_once(spark, tmp_path):
+    names = ["a.csv", "b.csv", "empty.csv", "../up.csv"]
+    _zip(tmp_path / "good.zip", {name: "" if name == "empty.csv" else f"{name}\n1\n2" for name in names})
+    _zip(tmp_path / "bad.zip", {"a.csv": "x\n1\n", "b.csv": "made up for the test\n"})
+    data = (tmp_path / "bad.zip").read_bytes()
+    (tmp_path / "bad.zip").write_bytes(data.replace(b"made up", b"made UP", 1))
+    (tmp_path / "cut.zip").write_bytes(data[:40])
+    reader = ZipReader(str(tmp_path), task_bytes=0)
+    assert sorted(len(p.places or []) for p in reader.partitions()) == [0, 1, 1, 1, 1, 1, 1]
+    assert sorted(len(p.places or []) for p in ZipReader(str(tmp_path), 1 << 20).partitions()) == [0, 2, 4]
+
+    found = unpack_archives(spark, f"file://{tmp_path}", task_bytes=0)
+    for name in ("good", "bad", "cut"):  # what was unpacked is kept, so the archives are no longer needed
+        (tmp_path / f"{name}.zip").write_bytes(b"")
+    got = {(r.archive.split("/")[-1], r.member): (r.damaged, r.byte_count, r.line_count, r.crc32, r.archive_ok) for r in found.members.collect()}
+    expected = {("good.zip", n): (False, len(t), t.count(b"\n"), zlib.crc32(t), True) for n in names for t in [b"" if n == "empty.csv" else f"{n}\n1\n2".encode()]}
+    expected |= {("bad.zip", "a.csv"): (False, 4, 2, zlib.crc32(b"x\n1\n"), False), ("bad.zip", "b.csv"): (True, None, None, None, False)}
+    assert got == expected | {("cut.zip", None): (True, None, None, None, False)}
+    tables = delivered_tables(found.lines.where("member <> 'empty.csv'"))
+    assert {name: df.count() for name, df in tables.items()} == {"a": 2, "b": 2, "../up": 2}
+    assert found.lines.where("line_no = 0 and line is null").count() == 1
+
+
+def test_a_member_larger_than_a_batch_is_read_piece_by_piece(tmp_path):
+    with zipfile.ZipFile(tmp_path / "large.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("large.csv", "line\n" * 100_000)
+    reader = ZipReader(str(tmp_path / "large.zip"), 0)
+    (partition,) = reader.partitions()
+    sizes = [batch.num_rows for batch in reader.read(partition)]
+    assert sum(sizes) == 100_001 and max(sizes) == BATCH_LINES

@@ -123,6 +123,33 @@ def member_records(lines: DataFrame) -> DataFrame:
     return data.select(*FILE, "table_name", "line_no", F.slice("fields", 1, F.col("width")).alias("fields"))
 
 
+def named_records(lines: DataFrame, with_headers: bool = False) -> DataFrame:
+    """Every record of every CSV member with its file's column names: archive, delivered_at, table_name, names, fields.
+
+    With ``with_headers`` each file also has a row for its header, whose
+    ``fields`` are NULL, so that columns without any record are seen.
+
+    A file's header is its first line that is neither NULL nor blank.  Names
+    are joined to the records on the executors, so no header reaches the
+    driver; columns without a name, and repeated ones, are named as in
+    ``find_headers``.
+    """
+    files = csv_lines(lines).where("line <> ''")
+    first = files.groupBy(*FILE).agg(F.min(F.struct("line_no", "line")).alias("first"))
+    first = first.select(*FILE, F.col("first.line_no").alias("_at"), F.col("first.line").alias("line"), field_count("first.line").alias("width"))
+    widest = first.agg(F.max("width")).first()[0] or 0
+    written = F.slice("fields", 1, F.col("width"))
+    headers = with_fields(first, widest).select(*FILE, "_at", written.alias("_written"))
+    name = lambda n, i: F.when(n.isNull(), F.concat(F.lit("_c"), i)).when(
+        F.array_contains(F.slice("_written", 1, i), n), F.concat(n, F.lit("_"), i)
+    ).otherwise(n)
+    headers = headers.select(*FILE, "_at", F.transform("_written", name).alias("names"))
+    data = with_fields(files, widest).join(headers, FILE)
+    is_record = F.col("line_no") > F.col("_at")
+    data = data.where((F.col("line_no") >= F.col("_at")) if with_headers else is_record)
+    return data.select("archive", "delivered_at", "table_name", "names", F.when(is_record, F.slice("fields", 1, F.size("names"))).alias("fields"))
+
+
 def assembled_table(lines: DataFrame, table: str, headers: list[Header] | None = None, with_origin: bool = True) -> DataFrame:
     """One delivered table: the records of every file of it, each read by its own header.
 

@@ -24,7 +24,7 @@ from paddock.operators.profile import (
     union_all,
     validate_dataset,
 )
-from paddock.operators.sinks import source_slot, write_table, work_root
+from paddock.operators.sinks import source_slot, stored, work_root, write_table
 from paddock.sources.delivery import find_headers, first_headers
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
 
@@ -80,7 +80,8 @@ def quarantine_bad_rows(spark: SparkSession, root: str, dest: str | None = None)
     def split(item):
         name, df = item
         c = contracts[name]
-        tagged = checked(df, c).withColumn("_bad", F.size("_failed") > 0)
+        # Conversions run once: both outputs come from the checked rows as written.
+        tagged = stored(checked(df, c).withColumn("_bad", F.size("_failed") > 0), f"checked_{name}")
         write_table(typed_from_checked(df, tagged.where(~F.col("_bad")), c), f"{dest}/clean", name)
         held = tagged.where("_bad").select(*[F.col(f"`{n}`") for n in df.columns], "_failed")
         write_table(held.withColumn("_row_key", row_key(GRAIN[name])).withColumn("_table", F.lit(name)), f"{dest}/quarantine", name)

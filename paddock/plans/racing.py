@@ -405,6 +405,37 @@ def race_weekend_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 # --- runs and overtakes --------------------------------------------------
 
+def championship_decided(spark: SparkSession, root: str) -> DataFrame:
+    """The race after which no driver could catch the season's leader any more, and the leader's margin then.
+
+    What can still be won after a race is the highest score of each later one.
+    Only sums per driver and race are shuffled; a season's drivers times its
+    races, which sport keeps small, are then followed race by race.
+    """
+    races = read_table(spark, root, "races").select("raceId", F.col("year").cast("int").alias("year"), "round")
+    results = read_table(spark, root, "results").groupBy("raceId", "driverId").agg(F.sum(F.coalesce("points", F.lit(0.0))).alias("points"))
+    scores = results.join(races, "raceId")
+    calendar = scores.groupBy("year", "round", "raceId").agg(F.greatest(F.max("points"), F.lit(0.0)).alias("best"))
+    order = Window.partitionBy("year").orderBy("round", "raceId")
+    calendar = calendar.select(
+        "year", "raceId", F.row_number().over(order).alias("nth"), F.count("*").over(Window.partitionBy("year")).alias("races"),
+        F.coalesce(F.sum("best").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0)).alias("open"),
+    )
+    standings = calendar.join(scores.select("year", "driverId").distinct(), "year").join(scores.select("raceId", "driverId", "points"), ["raceId", "driverId"], "left")
+    so_far = F.sum(F.coalesce("points", F.lit(0.0))).over(Window.partitionBy("year", "driverId").orderBy("nth")).alias("total")
+    totals = standings.select("year", "raceId", "nth", "races", "open", "driverId", so_far)
+    place = F.row_number().over(Window.partitionBy("year", "nth").orderBy(F.desc("total"), "driverId"))
+    leaders = totals.withColumn("place", place).where("place <= 2").groupBy("year", "raceId", "nth", "races", "open").agg(
+        F.max(F.when(F.col("place") == 1, F.col("driverId"))).alias("driverId"),
+        (F.max(F.when(F.col("place") == 1, F.col("total"))) - F.max(F.when(F.col("place") == 2, F.col("total")))).alias("lead"),
+    )
+    decided = F.when(F.col("lead").isNull() | (F.col("lead") > F.col("open")), F.struct("nth", "raceId", "driverId", "lead"))
+    found = leaders.groupBy("year").agg(F.max("races").alias("races"), F.min(decided).alias("first"))
+    return found.select(
+        "year", "races", F.col("first.raceId").alias("decided_race"), (F.col("races") - F.col("first.nth")).alias("races_left"), "first.driverId", "first.lead"
+    )
+
+
 def points_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Every driver's longest unbroken run of races in the points, and the run after their last race.
 

@@ -18,6 +18,8 @@ from paddock.functions.markers import normalize_nulls
 from paddock.operators.conform import clean_and_conform
 from paddock.operators.contracts import ELAPSED_OVERRIDES, contract, shipped_contracts
 from paddock.plans.casting import duck_elapsed, duck_int
+from paddock.operators.layout import files_to_read, smallest_draws, write_clustered
+from paddock.operators.profile import union_all
 from paddock.operators.sinks import check_destination, publish, source_files, source_slot, work_root, write_table
 from paddock.sources.delivery import delivered_tables, empty_files
 from paddock.sources.tables import DELIVERY_LINES, SCANNED_TABLES, read_table, read_tables
@@ -105,6 +107,25 @@ def season_partitioned_export(spark: SparkSession, root: str, dest: str | None =
     return back.groupBy(F.col("year").cast("int").alias("year")).agg(F.count("*").alias("rows"))
 
 
+def clustered_laps(spark: SparkSession, root: str, dest: str | None = None, files: int = 32) -> DataFrame:
+    """Lap times stored so that one race, and one driver's whole career, are each read from few files.
+
+    Returns for either column and each of its values the rows with it and the
+    files that a reader of that value has to open.
+    """
+    dest = dest or work_root(spark, f"clustered/{source_slot(root)}")
+    laps = spark.read.parquet(write_clustered(read_table(spark, root, "lap_times"), dest, "lap_times", ["raceId", "driverId"], files))
+    return union_all([files_to_read(laps, c).select(F.lit(c).alias("column_name"), "value", "row_count", "files_read") for c in ("raceId", "driverId")])
+
+
+def sampled_laps(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
+    """A repeatable random sample of laps from every season; exact repeats count once."""
+    races = read_table(spark, root, "races").select("raceId", F.col("year").cast("int").alias("year"))
+    laps = read_table(spark, root, "lap_times").distinct().join(races, "raceId")
+    drawn = smallest_draws(laps, ["year"], F.sha2(F.concat_ws("|", "raceId", "driverId", "lap"), 256), size)
+    return drawn.select("year", "draw_rank", "raceId", "driverId", "lap", "position", "time", "milliseconds")
+
+
 def refresh_tables(
     tables: Mapping[str, DataFrame],
     lines: DataFrame | None,
@@ -161,6 +182,14 @@ def full_refresh(spark: SparkSession, root: str, dest: str | None = None) -> Dat
 
 # --- DuckDB statements of the same results -------------------------------
 
+STRATIFIED_LAP_SAMPLE_SQL = """
+SELECT CAST(year AS INTEGER) AS year, CAST(draw_rank AS INTEGER) AS draw_rank, raceId, driverId, lap, position, time, milliseconds
+FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY sha256(raceId || '|' || driverId || '|' || lap)) AS draw_rank
+      FROM (SELECT DISTINCT raceId, driverId, lap, position, l.time, milliseconds, year
+            FROM lap_times l JOIN (SELECT raceId, year FROM races) USING (raceId)))
+WHERE draw_rank <= 20
+"""
+
 _LAP_COLUMNS_SQL = (
     "raceId, driverId, CAST(lap AS INTEGER) AS lap, "
     f"{duck_int('position')} AS position, {duck_elapsed('time')} AS time_ms, {duck_int('milliseconds')} AS milliseconds"

@@ -32,9 +32,9 @@ IN_WORD = np.ones(256, dtype=np.int8)
 IN_WORD[[ord(" "), ord(".")]] = 0
 
 BITS = 26  # the bitmap has 2**BITS bits, 8 MB
-GROUP = 1 << 23  # bytes of text that are split together
+GROUP = 1 << 22  # bytes of text that are split together
 BURST = 4096  # phrases in one container
-FULL = 1_000_000  # phrases in a task's trie
+FULL = 600_000  # phrases in a task's trie
 ROWS = 1 << 16
 
 

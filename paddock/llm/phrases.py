@@ -100,14 +100,12 @@ class PhraseCounter:
         self.trie = PhraseTrie()
         self.numbers: dict[bytes, int] = {}
         self.names: list[bytes] = []
-        self.hashes = np.empty(0, dtype=np.uint64)
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """The task's number of each of some different words."""
         found = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], dtype=np.int32)
         new = [w for w, i in zip(words, found.tolist()) if i >= len(self.names)]
         self.names += new
-        self.hashes = np.concatenate([self.hashes, rolling.word_hashes(np.frombuffer(b" ".join(new), dtype=np.uint8))])
         return found
 
     def add(self, lang: str, texts: list[bytes]) -> None:
@@ -115,13 +113,13 @@ class PhraseCounter:
         data = np.frombuffer(b".".join(texts).translate(LOWER), dtype=np.uint8)
         edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=np.int8(0), append=np.int8(0)))
         start, end = edges[::2], edges[1::2]
-        own = self.number([f"lang {lang}".encode().replace(b" ", b"\0")])[0]
+        own = self.number([b"lang " + lang.encode()])[0]  # no word has a blank in it
         n = max(len(start) - self.size + 1, 0)
         piece = np.searchsorted(np.flatnonzero(data == ord(".")), start)
         wanted = piece[self.size - 1 :] == piece[:n]
         if self.known is not None and n:
             words = rolling.stretches(rolling.prefixes(rolling.BYTE_VALUES[data]), start, end)
-            bit = (phrase_hashes(words, self.size - 1) ^ self.hashes[own]) >> np.uint64(64 - BITS)
+            bit = (phrase_hashes(words, self.size - 1) ^ lang_hash(lang)) >> np.uint64(64 - BITS)
             frequent = self.known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
             wanted &= frequent[:n] & frequent[1 : n + 1]
         at = np.flatnonzero(wanted)
@@ -143,15 +141,14 @@ class PhraseCounter:
         self.trie.add([data[i : i + width] for i in range(0, len(data), width)], count.tolist())
 
     def spill(self, left: int) -> Iterator[pa.RecordBatch]:
-        """Rows of the phrases that leave the trie, in order within a container: lang, phrase, bit and n."""
-        rows: list[tuple[bytes, bytes, int, int]] = []
+        """Rows of the phrases that leave the trie, in order within a container: lang, phrase and n."""
+        rows: list[tuple[bytes, bytes, int]] = []
         for keys, counts in self.trie.spill(left):
             numbers = np.frombuffer(b"".join(keys), dtype=np.int32).reshape(len(keys), -1)
-            bits = (phrase_hashes(self.hashes[numbers[:, 1:]], self.size)[:, 0] ^ self.hashes[numbers[:, 0]]) >> np.uint64(64 - BITS)
             names = self.names
             phrases = [b" ".join([names[i] for i in row]) for row in numbers[:, 1:].tolist()]
             langs = [names[i][5:] for i in numbers[:, 0].tolist()]
-            rows += sorted(zip(langs, phrases, bits.tolist(), counts))
+            rows += sorted(zip(langs, phrases, counts))
             if len(rows) >= ROWS:
                 yield batch_of(rows)
                 rows = []
@@ -159,14 +156,14 @@ class PhraseCounter:
             yield batch_of(rows)
 
 
-def batch_of(rows: list[tuple[bytes, bytes, int, int]]) -> pa.RecordBatch:
-    lang, phrase, bit, n = zip(*rows)
+def batch_of(rows: list[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
+    lang, phrase, n = zip(*rows)
     text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([text(lang), text(phrase), pa.array(bit, pa.int64()), pa.array(n, pa.int64())], ["lang", "phrase", "bit", "n"])
+    return pa.RecordBatch.from_arrays([text(lang), text(phrase), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
 
 def count_phrases(docs: DataFrame, size: int, known: np.ndarray | None) -> DataFrame:
-    """lang, phrase, bit (its place in a bitmap) and n, of all phrases of ``size`` words that may be frequent."""
+    """lang, phrase and n of all phrases of ``size`` words that may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(size, known)
@@ -187,13 +184,32 @@ def count_phrases(docs: DataFrame, size: int, known: np.ndarray | None) -> DataF
             counter.add(name, texts)
         yield from counter.spill(0)
 
-    runs = docs.mapInArrow(run, "lang string, phrase string, bit long, n long")
-    return runs.groupBy("lang", "phrase", "bit").agg(F.sum("n").alias("n"))
+    runs = docs.mapInArrow(run, "lang string, phrase string, n long")
+    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap in which the phrases' bits are set; no more than that reaches the driver."""
+def lang_hash(lang: str) -> np.uint64:
+    """A hash that tells languages apart, whatever characters their names have."""
+    return rolling.word_hashes(np.frombuffer(b"lang" + lang.encode().hex().encode(), dtype=np.uint8))[0]
+
+
+def bitmap(phrases: DataFrame, size: int) -> np.ndarray:
+    """The bitmap in which the bits of phrases of ``size`` words are set; no more than that reaches the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                langs = batch.column(0).dictionary_encode()
+                own = np.array([lang_hash(name) for name in langs.dictionary.to_pylist()])[langs.indices.to_numpy()]
+                text = " ".join(batch.column(1).to_pylist()).encode()
+                data = np.frombuffer(text, dtype=np.uint8)
+                edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=np.int8(0), append=np.int8(0)))
+                words = rolling.stretches(rolling.prefixes(rolling.BYTE_VALUES[data]), edges[::2], edges[1::2])
+                bits = (phrase_hashes(words.reshape(-1, size), size)[:, 0] ^ own) >> np.uint64(64 - BITS)
+                yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int64))], ["bit"])
+
     place = F.col("bit") + 1  # Spark counts these from 1
+    phrases = phrases.select("lang", "phrase").mapInArrow(run, "bit long")
     parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros(1 << BITS - 3, dtype=np.uint8)
     for r in parts.collect():
@@ -225,7 +241,7 @@ def mine_phrases(
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     levels = [words.where(F.col("n") >= least)]
     for size in range(2, longest + 1):
-        known = bitmap(levels[-1])
+        known = bitmap(levels[-1], size - 1)
         if not known.any():
             break
         levels.append(stored(count_phrases(source, size, known).where(F.col("n") >= least), f"phrases{size}"))

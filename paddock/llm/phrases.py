@@ -32,9 +32,9 @@ IN_WORD = np.ones(256, dtype=np.int8)
 IN_WORD[[ord(" "), ord(".")]] = 0
 
 BITS = 26  # the bitmap has 2**BITS bits, 8 MB
-GROUP = 1 << 22  # bytes of text that are split together
+GROUP = 1 << 21  # bytes of text that are split together
 BURST = 4096  # phrases in one container
-FULL = 600_000  # phrases in a task's trie
+FULL = 500_000  # phrases in a task's trie
 ROWS = 1 << 16
 
 
@@ -131,9 +131,12 @@ class PhraseCounter:
         words = different(data, start[used], end[used])
         numbers = np.empty(len(start), dtype=np.int32)
         numbers[used] = self.number(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        node = np.zeros(len(at), dtype=np.int64)
-        for i in range(self.size):  # nodes are numbered anew for each word, so that two numbers fit 64 bits
-            _, first, node, count = np.unique(node << 32 | numbers[at + i], return_index=True, return_inverse=True, return_counts=True)
+        node = numbers[at].astype(np.int64)
+        for i in range(1, self.size - 1):  # nodes are numbered anew for each word, so that two numbers fit 64 bits
+            node = np.unique(node << 32 | numbers[at + i], return_inverse=True)[1]
+        if self.size > 1:
+            node = node << 32 | numbers[at + self.size - 1]
+        _, first, count = np.unique(node, return_index=True, return_counts=True)
         keys = np.empty((len(first), self.size + 1), dtype=np.int32)
         keys[:, 0] = own
         keys[:, 1:] = numbers[at[first][:, None] + np.arange(self.size)]
@@ -183,6 +186,7 @@ def count_phrases(docs: DataFrame, size: int, known: np.ndarray | None) -> DataF
         for name, texts in waiting.items():
             counter.add(name, texts)
         yield from counter.spill(0)
+        pa.default_memory_pool().release_unused()
 
     runs = docs.mapInArrow(run, "lang string, phrase string, n long")
     return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))

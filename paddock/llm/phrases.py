@@ -144,14 +144,13 @@ class PhraseCounter:
         self.trie.add([data[i : i + width] for i in range(0, len(data), width)], count.tolist())
 
     def spill(self, left: int) -> Iterator[pa.RecordBatch]:
-        """Rows of the phrases that leave the trie, in order within a container: lang, phrase and n."""
-        rows: list[tuple[bytes, bytes, int]] = []
+        """Rows of the phrases that leave the trie, in order within a container: the phrase with its language, and n."""
+        rows: list[tuple[bytes, int]] = []
         for keys, counts in self.trie.spill(left):
             numbers = np.frombuffer(b"".join(keys), dtype=np.int32).reshape(len(keys), -1)
             names = self.names
             phrases = [b" ".join([names[i] for i in row]) for row in numbers[:, 1:].tolist()]
-            langs = [names[i][5:] for i in numbers[:, 0].tolist()]
-            rows += sorted(zip(langs, phrases, counts))
+            rows += sorted((phrase + b"\n" + names[i][5:], n) for phrase, i, n in zip(phrases, numbers[:, 0].tolist(), counts))
             if len(rows) >= ROWS:
                 yield batch_of(rows)
                 rows = []
@@ -159,10 +158,9 @@ class PhraseCounter:
             yield batch_of(rows)
 
 
-def batch_of(rows: list[tuple[bytes, bytes, int]]) -> pa.RecordBatch:
-    lang, phrase, n = zip(*rows)
-    text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([text(lang), text(phrase), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+def batch_of(rows: list[tuple[bytes, int]]) -> pa.RecordBatch:
+    key, n = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(key, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], ["key", "n"])
 
 
 def count_phrases(docs: DataFrame, size: int, known: np.ndarray | None) -> DataFrame:
@@ -188,8 +186,9 @@ def count_phrases(docs: DataFrame, size: int, known: np.ndarray | None) -> DataF
         yield from counter.spill(0)
         pa.default_memory_pool().release_unused()
 
-    runs = docs.mapInArrow(run, "lang string, phrase string, n long")
-    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # One string takes less room in the shuffle than two.  No phrase has a line break in it, so the first one ends it.
+    counts = docs.mapInArrow(run, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.select(F.expr("substr(key, instr(key, '\n') + 1)").alias("lang"), F.substring_index("key", "\n", 1).alias("phrase"), "n")
 
 
 def lang_hash(lang: str) -> np.uint64:

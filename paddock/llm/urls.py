@@ -2,8 +2,9 @@
 
 A rule for the longest matching host and path prefix decides a URL.  All other
 URLs are judged by their words: Aho-Corasick finds the vocabulary's terms in
-one pass, a term counts only where it stands as a word of its own, and a URL is
-blocked on one strict term or on several distinct soft ones.
+one pass, a term counts only where it stands as a word of its own, and once
+however often it occurs.  A URL is blocked if its terms weigh enough together:
+one strict term does alone, soft ones only in company.
 """
 
 from __future__ import annotations
@@ -18,17 +19,53 @@ from pyspark.sql import functions as F
 
 from paddock.sources.tables import read_table
 
-STRICT, SOFT = "strict", "soft"
+LIMIT = 6
+STRICT, SOFT, FAINT = 6, 3, 2  # one, two or three of these reach the limit
+
+# Words that mark a kind of site by themselves.
+STRICT_TERMS = """
+porn porno pornhub xxx xvideos hentai camgirl camgirls camsex sexcam sexcams milf blowjob gangbang bdsm
+escorts sexshop nudes upskirt onlyfans-leak
+viagra cialis levitra tramadol xanax kamagra
+warez keygen keygens nulled crackz serialz
+online-casino onlinecasino sportsbook betting-tips casino-bonus
+phishing malware ransomware botnet carding cvv-shop
+"""
+
+# Words that such sites share with a few others.
+SOFT_TERMS = """
+adult sex sexy erotic erotica nude naked fetish webcam escort hookup lingerie
+casino casinos poker roulette blackjack slots betting bets jackpot gambling bookmaker baccarat
+pills pharmacy steroids painkillers diet-pills potency
+crack cracked torrent torrents serials pirated
+payday replica replicas counterfeit backlinks spam
+"""
+
+# Words of advertising that mean little alone.
+FAINT_TERMS = """
+free cheap win winner prize bonus discount deal deals hot girls dating singles
+loan loans credit crypto cash rich earn money instant guaranteed miracle unlimited download
+"""
 
-# Terms of spam and adult sites; strict ones block alone.
-TERMS: Mapping[str, str] = {
-    "porn": STRICT, "xxx": STRICT, "hentai": STRICT, "camgirls": STRICT, "escorts": STRICT, "viagra": STRICT,
-    "cialis": STRICT, "cheap-pills": STRICT, "warez": STRICT, "malware": STRICT, "online-casino": STRICT,
-    "spam": STRICT, "adult-x": STRICT,
-    "adult": SOFT, "sex": SOFT, "nude": SOFT, "casino": SOFT, "poker": SOFT, "betting": SOFT, "bets": SOFT, "jackpot": SOFT,
-    "pills": SOFT, "cheap": SOFT, "pharmacy": SOFT, "replica": SOFT, "crack": SOFT, "keygen": SOFT, "torrent": SOFT,
-    "loans": SOFT, "free": SOFT, "win": SOFT, "prize": SOFT, "hot": SOFT,
-}
+
+def default_terms() -> dict[str, int]:
+    """The weight of each term of the built-in English vocabulary."""
+    return {t: w for w, terms in ((FAINT, FAINT_TERMS), (SOFT, SOFT_TERMS), (STRICT, STRICT_TERMS)) for t in terms.split()}
+
+
+def load_terms(table: DataFrame, at_most: int = 200_000) -> dict[str, int]:
+    """A vocabulary from a table with the columns ``term`` and ``weight``.
+
+    Terms are put in lower case; of repeated ones the highest weight counts.
+    Empty terms and rows with a NULL are left out.  Every task holds the whole
+    vocabulary, so a table of more than ``at_most`` terms is refused.
+    """
+    term = F.lower("term").alias("term")
+    rows = table.where("term != '' and weight is not null").groupBy(term).agg(F.max("weight").cast("int").alias("weight"))
+    found = rows.limit(at_most + 1).collect()
+    if len(found) > at_most:
+        raise ValueError(f"the vocabulary has more than {at_most} terms")
+    return {r.term: r.weight for r in found}
 
 
 @dataclass(frozen=True)
@@ -73,62 +110,62 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def count_terms(found: Iterator[tuple[int, str]], url: str, terms: Mapping[str, str]) -> tuple[int, int]:
-    """Distinct strict and soft terms among the matches that no letter or digit adjoins."""
+def whole_terms(found: Iterator[tuple[int, str]], url: str) -> set[str]:
+    """The different terms among the matches that no letter or digit adjoins."""
     seen = set()
     for end, term in found:
         start = end + 1 - len(term)
         if (start == 0 or not url[start - 1].isalnum()) and (end + 1 == len(url) or not url[end + 1].isalnum()):
             seen.add(term)
-    strict = sum(terms[t] == STRICT for t in seen)
-    return strict, len(seen) - strict
+    return seen
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = RULES,
-    terms: Mapping[str, str] = TERMS,
-    soft_limit: int = 2,
+    terms: Mapping[str, int] | None = None,
+    limit: int = LIMIT,
     id: str = "page_id",
     url: str = "url",
 ) -> DataFrame:
-    """One row per input row: id, ``host``, ``path``, ``rule``, ``verdict``, ``strict_terms``, ``soft_terms``.
+    """One row per input row: id, ``host``, ``path``, ``rule``, ``verdict``, ``terms``, ``weight``.
 
     ``verdict`` is ``allow`` or ``block``: the rule's action, else ``block`` if
-    the URL holds a strict term or ``soft_limit`` distinct soft ones.  Terms are
-    lower case and are looked for in the whole URL in lower case.  A NULL URL
+    the different terms in the URL weigh ``limit`` or more together.  ``terms``
+    gives each term's weight (see ``load_terms``; by default a small English
+    vocabulary); terms are lower case and are looked for in the whole URL in
+    lower case.  The column ``terms`` lists those found, in order.  A NULL URL
     or one without ``://`` has an empty host and path, so no rule fits it; its
     text, if any, is judged by its terms.  Further columns are ignored.
     """
     kind = pages.schema[id].dataType.simpleString()
+    weights = default_terms() if terms is None else dict(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton()
-        for t in terms:
+        for t in weights:
             automaton.add_word(t, t)
         automaton.make_automaton()
         for batch in batches:
-            texts = [(u or "").lower() for u in batch.column(1).to_pylist()]
-            counts = [count_terms(automaton.iter(u), u, terms) if terms else (0, 0) for u in texts]
-            strict, soft = ([c[i] for c in counts] for i in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(strict, pa.int64()), pa.array(soft, pa.int64())],
-                ["id", "url", "strict_terms", "soft_terms"],
-            )
+            urls = [(u or "").lower() for u in batch.column(1).to_pylist()]
+            found = [sorted(whole_terms(automaton.iter(u), u)) if weights else [] for u in urls]
+            weight = [sum(weights[t] for t in terms) for terms in found]
+            columns = [pa.array(found, pa.list_(pa.string())), pa.array(weight, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "url", "terms", "weight"])
 
     counted = pages.select(F.col(id).alias("id"), F.col(url).alias("url")).mapInArrow(
-        run, f"id {kind}, url string, strict_terms long, soft_terms long"
+        run, f"id {kind}, url string, terms array<string>, weight long"
     )
     split = counted.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    by_terms = F.when((F.col("strict_terms") > 0) | (F.col("soft_terms") >= soft_limit), "block").otherwise("allow")
+    by_terms = F.when(F.col("weight") >= limit, "block").otherwise("allow")
     return split.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select(
         F.col("id").alias(id),
         "host",
         "path",
         F.col("found.rule").alias("rule"),
         F.coalesce("found.action", by_terms).alias("verdict"),
-        "strict_terms",
-        "soft_terms",
+        "terms",
+        "weight",
     )
 
 

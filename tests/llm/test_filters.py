@@ -1,11 +1,13 @@
 """URL verdicts and language identification on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
+import pytest
 
 from paddock.llm.language import LanguageModel, fit_languages, gram_counts, identify_languages
-from paddock.llm.urls import judge_urls
+from paddock.llm.urls import default_terms, judge_urls, load_terms
 
 # Made up for the test: (url, host, path, rule, verdict).
 URLS = [
@@ -33,6 +35,31 @@ def test_url_verdicts(spark):
     assert {r.verdict for r in judge_urls(pages, rules=(), terms={}).collect()} == {"allow"}
 
 
+def test_terms_against_a_plain_search(spark):
+    """Made-up URLs of terms, parts of terms and other words, with repeats, odd signs and one very long URL."""
+    rng = random.Random(3)
+    weights = {**default_terms(), "a.b": 1, "b": 2, "a": 1, "é": 3, "free-win": 6}
+    words = [*rng.sample(sorted(weights), 60), "a.b", "free-win", "news", "É", "sussex", "b1", ""]
+    urls = ["x://" + "".join(rng.choice(words) + rng.choice(["/", "-", ".", "_", "", "?", "%20"]) for _ in range(rng.randint(0, 8))) for _ in range(500)]
+    urls += [urls[0], urls[0], "x://" + "casino/" * 50_000, "x://" + "y" * 300_000 + "/xxx"]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, weight string")
+    rows = judge_urls(pages, rules=(), terms=weights).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        found = sorted(t for t in weights if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", urls[r.page_id].lower()))
+        weight = sum(weights[t] for t in found)
+        assert (r.terms, r.weight, r.verdict) == (found, weight, "block" if weight >= 6 else "allow")
+
+
+def test_vocabulary_from_a_table(spark):
+    rows = [("Bad", 2), ("bad", 6), ("dull", 3), ("", 6), (None, 6), ("unweighted", None)]
+    table = spark.createDataFrame(rows, "term string, weight int")
+    assert load_terms(table) == {"bad": 6, "dull": 3}
+    assert load_terms(table.limit(0)) == {}
+    with pytest.raises(ValueError, match="more than 1 terms"):
+        load_terms(table, at_most=1)
+
+
 # Made up for the test: three languages that differ in their syllables.
 SYLLABLES = {"aa": ["ka", "lo", "mi"], "bb": ["ko", "la", "me"], "cc": ["ßu", "ré", "lo"]}
 

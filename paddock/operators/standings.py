@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paddock.functions.casts import as_double, as_int
 from paddock.functions.markers import without_marker
 from paddock.operators.store import KeyedTable
-from paddock.sources.delivery import assembled_table
+from paddock.sources.delivery import CSV_SUFFIX, assembled_table, find_headers, is_data_line
 
 STANDINGS_MEMBER_TABLE = "driver_standings"
 STANDINGS_COLUMNS = ("driverStandingsId", "raceId", "driverId", "points", "position", "positionText", "wins")
@@ -83,6 +83,12 @@ def delivery_label() -> Column:
     return F.concat_ws("@", F.col("archive"), F.unix_micros("delivered_at").cast("string"))
 
 
+def of_delivery(label: str) -> Column:
+    """Whether a row belongs to a delivery; plain comparisons with its columns, so that scans can skip all others."""
+    archive, micros = label.rsplit("@", 1)
+    return (F.col("archive") == archive) & (F.col("delivered_at") == F.timestamp_micros(F.lit(int(micros))))
+
+
 class StandingsStore(KeyedTable):
     """The stored standings table; its commit labels are the archive deliveries applied so far."""
 
@@ -90,17 +96,17 @@ class StandingsStore(KeyedTable):
         super().__init__(spark, root, TYPED_SCHEMA, ["driverStandingsId"], buckets)
 
     def apply(self, typed_lines: DataFrame, labels: list[str]) -> int:
-        """Merge the lines of the deliveries named ``labels`` and commit them as one new version."""
-        return self.upsert(typed_lines.where(delivery_label().isin(labels)), merge, [(label, None) for label in labels])
+        """Merge typed lines, which are all those of the deliveries ``labels``, and commit them as one new version."""
+        return self.upsert(typed_lines, merge, [(label, None) for label in labels])
 
 
-def pending_deliveries(typed_lines: DataFrame, store: StandingsStore, at_most: int | None = None) -> list[str]:
+def pending_deliveries(lines: DataFrame, store: StandingsStore, at_most: int | None = None) -> list[str]:
     """Labels of the deliveries in the lines that the store doesn't hold yet, in delivery order.
 
     What has been applied is compared on the executors; only the labels still
     to apply, ``at_most`` of them, reach the driver.
     """
-    found = typed_lines.select("delivered_at", "archive", delivery_label().alias("label")).distinct()
+    found = lines.select("delivered_at", "archive", delivery_label().alias("label")).distinct()
     todo = found.join(store.log().select("label"), "label", "left_anti").orderBy("delivered_at", "archive")
     return [r.label for r in (todo if at_most is None else todo.limit(at_most)).collect()]
 
@@ -112,10 +118,19 @@ def apply_incrementally(
 
     With ``one_at_a_time`` each delivery is its own commit, so a stop loses at
     most the one in progress, which the next run applies again in full.
-    ``max_archives`` bounds the work of one run.
+    ``max_archives`` bounds the work of one run.  Only the lines of deliveries
+    to apply are read and parsed; lines without any standings apply nothing.
     """
-    typed = type_standings(standings_text(lines))
-    todo = pending_deliveries(typed, store, max_archives)
-    for labels in [[label] for label in todo] if one_at_a_time else [todo] if todo else []:
-        store.apply(typed, labels)
+    own = lines.where(F.col("member") == STANDINGS_MEMBER_TABLE + CSV_SUFFIX)
+    todo = pending_deliveries(own.where(is_data_line()), store, max_archives)
+    if not todo:
+        return 0
+    headers = find_headers(own)
+    typed = lambda part: type_standings(assembled_table(part, STANDINGS_MEMBER_TABLE, headers))
+    if one_at_a_time:
+        for label in todo:
+            store.apply(typed(own.where(of_delivery(label))), [label])
+    else:
+        wanted = lines.sparkSession.createDataFrame([(label,) for label in todo], "label string")
+        store.apply(typed(own.join(wanted, delivery_label() == F.col("label"), "left_semi")), todo)
     return len(todo)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from support import assert_same, fit, parquet_rows, split_csv
 
+from paddock.operators.standings import StandingsStore, apply_incrementally
 from paddock.plans import delivery
 
 
@@ -251,3 +252,21 @@ def test_standings_reconciliation(spark, root, lines):
         t = tuple(r)
         got[r.driverStandingsId] = t[:4] + (None if t[4] is None else round(t[4], 6), t[5])
     assert got == expected
+
+
+def test_an_applied_archive_reads_only_its_own_lines(spark, root, tmp_path):
+    plans = []
+
+    class Store(StandingsStore):
+        def apply(self, typed_lines, labels):
+            plans.append((labels, typed_lines._jdf.queryExecution().executedPlan().toString()))
+            return super().apply(typed_lines, labels)
+
+    store = Store(spark, str(tmp_path / "store"), buckets=2)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")  # plans name all filters of a scan
+    assert apply_incrementally(delivery.delivery_lines(spark, root), store, max_archives=2) == 2
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for (label,), plan in plans:
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert scans and all(f"EqualTo(archive,{label.split('@')[0]})" in line for line in scans)
+    assert {r.archive for r in store.current().select("archive").distinct().collect()} <= {labels[0].split("@")[0] for labels, _ in plans}

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from paddock.sources.tables import read_table
 
-LIMIT = 6
-STRICT, SOFT, FAINT = 6, 3, 2  # one, two or three of these reach the limit
+LIMIT = 5
+STRICT, SOFT, FAINT = 5, 3, 2  # one, two or three of these reach the limit, and so does a soft one with a faint one
 
 # Words that mark a kind of site by themselves.
 STRICT_TERMS = """

@@ -48,7 +48,7 @@ def test_terms_against_a_plain_search(spark):
     for r in rows:
         found = sorted(t for t in weights if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", urls[r.page_id].lower()))
         weight = sum(weights[t] for t in found)
-        assert (r.terms, r.weight, r.verdict) == (found, weight, "block" if weight >= 6 else "allow")
+        assert (r.terms, r.weight, r.verdict) == (found, weight, "block" if weight >= 5 else "allow")
 
 
 def test_vocabulary_from_a_table(spark):

@@ -48,9 +48,26 @@ def visits(vectors: np.ndarray, centres: np.ndarray, distance: float) -> tuple[n
     return row, cell, cell == own[row]
 
 
+def meetings(placed: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
+    """Blocks of the vectors at home in a cell, each with every block of the cell's guests.
+
+    ``home`` and ``met`` number the blocks.  ``itself`` is NULL for a guest; for
+    a vector at home it says whether the vector is among the guests it meets.
+    """
+    parts = lambda rows: F.ceil(rows / block_rows).cast("int")
+    blocks = placed.groupBy(*keys).agg(parts(F.count_if("own")).alias("homes"), parts(F.count("*")).alias("guests")).where("homes > 0")
+    deal = lambda among: F.pmod(F.xxhash64("id", "vector"), F.col(among)).cast("int")
+    dealt = placed.join(blocks, keys).withColumns({"home": deal("homes"), "guest": deal("guests")})
+    every = lambda among: F.explode(F.sequence(F.lit(0), F.col(among) - 1))
+    hosts = dealt.where("own").select(*keys, "id", "vector", "home", "guest", every("guests").alias("met"))
+    hosts = hosts.withColumn("itself", F.col("guest") == F.col("met")).drop("guest")
+    guests = dealt.select(*keys, "id", "vector", every("homes").alias("home"), F.col("guest").alias("met"))
+    return hosts.unionByName(guests.withColumn("itself", F.lit(None).cast("boolean")))
+
+
 def link_vectors(
     vectors: DataFrame, threshold: float = 0.93, id: str = "vec_id", vector: str = "embedding", label: str = "label",
-    cell_rows: int = 2048, sample_rows: int = 20_000,
+    cell_rows: int = 8192, sample_rows: int = 20_000,
 ) -> DataFrame:
     """One row per input row: id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -59,8 +76,10 @@ def link_vectors(
     id reachable over links and ``kept`` marks the row that has it.  No link is
     lost to the cells: a vector also visits every cell that may hold a partner.
     The centres are fitted on about ``sample_rows`` vectors, for speed only.
-    Cells larger than ``cell_rows`` are compared block against block, so a task
-    holds two blocks at most, and only counts and one link per vector leave it.
+    A cell's own vectors are compared with all that visit it, so each pair is
+    looked at twice at most, even where vectors point in all directions and
+    visit every cell.  This is done block against block of about ``cell_rows``
+    vectors; only counts and one link per vector leave a task.
 
     Vectors that are NULL, zero or hold a NULL, NaN or infinite component link
     with nothing, nor do those of another length or without an id.  Rows that
@@ -76,10 +95,14 @@ def link_vectors(
     sizes = good.groupBy("label", "size").count().groupBy("size").agg(F.max("count").alias("most"), F.sum("count").alias("n")).collect()
     centres: dict[int, np.ndarray] = {}
     for s in sizes:
+        cells = math.ceil(s["most"] / cell_rows)
+        if cells == 1:
+            centres[s["size"]] = np.full((1, s["size"]), s["size"] ** -0.5)
+            continue
         share = min(1.0, sample_rows / s["n"])
         chosen = good.where((F.col("size") == s["size"]) & (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) <= F.lit(share * 1_000_003)))
         sample = unit(np.array([*chosen.select("vector").orderBy("vector").toPandas()["vector"]] or [[1.0] * s["size"]]))
-        centres[s["size"]] = spherical_kmeans(sample, math.ceil(s["most"] / cell_rows))
+        centres[s["size"]] = spherical_kmeans(sample, cells)
     distance = math.sqrt(2 - 2 * threshold)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,33 +117,26 @@ def link_vectors(
     keys = ["label", "size", "cell"]
     schema = "id long, label string, vector array<double>, size int, cell long, own boolean"
     placed = good.mapInArrow(assign, schema).checkpoint()
-    blocks = placed.groupBy(*keys).agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("blocks"))
-    dealt = placed.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.col("blocks")).cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
-        {"first": F.least("block", "other"), "second": F.greatest("block", "other")}
-    )
-
     def compare(rows: pa.Table) -> pa.Table:
-        ids, own, x = np.asarray(rows["id"]), np.asarray(rows["own"]), unit(matrix(rows["vector"]))
-        block, same = np.asarray(rows["block"]), rows["first"][0].as_py() == rows["second"][0].as_py()
-        links, head = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for at in range(0, len(ids), 512):
-            mine = slice(at, at + 512)
-            near = x[mine] @ x.T >= threshold
-            near &= own[mine, None] | own[None, :]
-            if not same:
-                near &= block[mine, None] != block[None, :]
-            a, b = np.nonzero(near)
-            a += at
-            a, b = a[a != b], b[a != b]
-            links += np.bincount(a, minlength=len(ids))
+        x, itself = unit(matrix(rows["vector"])), rows["itself"]
+        ids, number = np.unique(np.asarray(rows["id"]), return_inverse=True)
+        host, guest = np.flatnonzero(itself.is_valid()), np.flatnonzero(itself.is_null())
+        alone = np.asarray(itself.fill_null(False)).astype(np.int64)[host]  # a vector meets itself once
+        links, head, others = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids)), x[guest].T
+        for at in range(0, len(host), 512):
+            mine = host[at : at + 512]
+            near = x[mine] @ others >= threshold
+            found = np.count_nonzero(near, axis=1) - alone[at : at + 512]
+            np.add.at(links, number[mine], found)
+            linked = np.flatnonzero(found)
+            a, b = np.nonzero(near[linked])
+            a, b = number[mine[linked[a]]], number[guest[b]]
             head = join_numbers(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, head]))
-        links[~own] = 0  # counted where the vector is at home
         told = (links > 0) | (head != np.arange(len(ids)))
         return pa.table({"id": ids[told], "links": links[told], "head": ids[head][told]})
 
-    wanted = ["id", "vector", "own", "block", "first", "second", *keys]
-    found = met.select(*wanted).groupBy(*keys, "first", "second").applyInArrow(compare, "id long, links long, head long").checkpoint()
+    met = meetings(placed, keys, cell_rows).groupBy(*keys, "home", "met")
+    found = met.applyInArrow(compare, "id long, links long, head long").checkpoint()
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.where("id <> head"), "id", "head").withColumnRenamed("node", "id")
     out = all_ids.join(counts, "id", "left").join(groups, "id", "left")

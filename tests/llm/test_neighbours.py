@@ -8,7 +8,7 @@ import pytest
 from paddock.llm import minhash
 from paddock.llm.forest import search
 from paddock.llm.minhash import join_similar, link_documents
-from paddock.llm.vectors import link_vectors
+from paddock.llm.vectors import link_vectors, meetings
 
 NAN, INF = float("nan"), float("inf")
 ODD_VECTORS = [None, [], [0.0] * 8, [1.0, None] * 4, [NAN] * 8, [INF] * 8]
@@ -159,3 +159,17 @@ def test_pivots_only_look_for_their_own_links():
     sets = [np.arange(n, n + 100, dtype=np.uint64) for n in (0, 1, 500, 501, 2)]
     assert join_similar(sets, 80).tolist() == [0, 0, 2, 2, 0]
     assert join_similar(sets, 80, np.array([False, False, False, True, False])).tolist() == [0, 1, 2, 2, 4]
+
+
+def test_vectors_that_visit_every_cell_meet_once(spark):
+    """However many cells there are, each vector at home is compared with each guest once."""
+    n, cells = 60, 5
+    rows = [("a", cell, i, [float(i), 1.0], i % cells == cell) for i in range(n) for cell in range(cells)]
+    placed = spark.createDataFrame(rows, "label string, cell long, id long, vector array<double>, own boolean")
+    groups = {}
+    for r in meetings(placed, ["label", "cell"], 7).collect():
+        hosts, guests = groups.setdefault((r.cell, r.home, r.met), ([], []))
+        (guests if r.itself is None else hosts).append(r)
+    pairs = [(h.id, g.id) for hosts, guests in groups.values() for h in hosts for g in guests]
+    assert sorted(pairs) == [(a, b) for a in range(n) for b in range(n)]
+    assert sum(h.itself for hosts, _ in groups.values() for h in hosts) == n

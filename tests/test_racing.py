@@ -77,3 +77,11 @@ def test_connected_components_on_a_long_chain(spark):
         found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b", task_links)
         assert {r.node: r.component for r in found.collect()} == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100, **hub}
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_spans_cover_each_number_once(spark):
+    stretches = [(a, b) for a in range(1, 40) for b in range(a + 1, 41)] + [(1, 3000), (777, 2999)]
+    df = spark.createDataFrame(stretches, "a long, b long")
+    for r in df.select("a", "b", racing.spans("a", "b").alias("blocks")).collect():
+        assert sorted(n for k, block in r.blocks for n in range(block << k, block + 1 << k)) == list(range(r.a, r.b))
+        assert len(r.blocks) <= 2 * (r.b - r.a).bit_length()

@@ -85,3 +85,9 @@ def test_spans_cover_each_number_once(spark):
     for r in df.select("a", "b", racing.spans("a", "b").alias("blocks")).collect():
         assert sorted(n for k, block in r.blocks for n in range(block << k, block + 1 << k)) == list(range(r.a, r.b))
         assert len(r.blocks) <= 2 * (r.b - r.a).bit_length()
+
+
+def test_partitions_grow_with_the_rows(spark):
+    """A task's share of the laps stays the same, however many there are."""
+    assert racing.enough_partitions(spark.range(100_000), 100) == 1000
+    assert racing.enough_partitions(spark.range(10), 100) == spark.sparkContext.defaultParallelism

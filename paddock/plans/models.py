@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_int
 from paddock.operators.sinks import stored
+from paddock.plans.racing import enough_partitions
 from paddock.sources.tables import read_table
 
 HELD_OUT_SEASONS = 0.2
@@ -95,18 +96,17 @@ def finish_probability_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct timed laps with their race's circuit and season and the log lap time."""
+    """Distinct timed laps with their race's circuit and season."""
     laps = (
         read_table(spark, root, "lap_times")
+        .select("raceId", "driverId", "lap", "milliseconds")  # the other columns of a lap's copies are equal too
         .repartition("raceId")
         .distinct()
         .select("raceId", "driverId", "lap", as_int("milliseconds").cast("bigint").alias("ms"))
         .where(F.col("ms") > 0)
     )
     races = read_table(spark, root, "races").select("raceId", "circuitId", as_int("year").alias("year"))
-    return laps.join(races, "raceId").select(
-        "raceId", "driverId", "lap", "ms", "circuitId", "year", F.log(F.col("ms").cast("double")).alias("y")
-    )
+    return laps.join(races, "raceId").select("raceId", "driverId", "lap", "ms", "circuitId", "year")
 
 
 def _median_effect(df: DataFrame, keys: list[str], target, name: str) -> DataFrame:
@@ -127,12 +127,12 @@ def fit_lap_model(laps: DataFrame, rounds: int = 2) -> tuple[DataFrame, DataFram
     written and read back each round, so the plan does not grow with the rounds
     and Spark can broadcast them by their measured size.
     """
-    drivers = laps.select("driverId").distinct().withColumn("d", F.lit(0.0))
+    with_d = laps.withColumn("d", F.lit(0.0))
     for _ in range(rounds):
-        with_d = laps.join(drivers, "driverId", "left").withColumn("d", F.coalesce("d", F.lit(0.0)))
         levels = stored(_median_effect(with_d, ["circuitId", "year"], F.col("y") - F.col("d"), "b"), "lap_levels")
         with_b = laps.join(levels, ["circuitId", "year"])
         drivers = stored(_median_effect(with_b, ["driverId"], F.col("y") - F.col("b"), "d"), "lap_drivers")
+        with_d = laps.join(drivers, "driverId", "left").withColumn("d", F.coalesce("d", F.lit(0.0)))
     rest = laps.join(levels, ["circuitId", "year"]).join(drivers, "driverId").withColumn("r", F.col("y") - F.col("b") - F.col("d"))
     stats = rest.agg(F.covar_pop("r", "lap").alias("c"), F.var_pop("lap").alias("v")).first()
     slope = float(stats.c / stats.v) if stats.v else 0.0
@@ -150,11 +150,15 @@ def lap_time_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.
     (log of actual over expected), is_anomaly.
     """
     # Every fitting round and the scoring read the laps, so they are written once.
-    laps = stored(lap_examples(spark, root), "lap_examples")
+    laps = stored(lap_examples(spark, root), "lap_examples").withColumn("y", F.log(F.col("ms").cast("double")))
     levels, drivers, slope = fit_lap_model(laps)
     pred = F.col("b") + F.col("d") + F.lit(slope) * F.col("lap")
+    # Dealt by race before the joins: the effects and predictions needn't be shuffled.
     scored = (
-        laps.join(levels, ["circuitId", "year"])
+        laps.drop("y")
+        .repartition(enough_partitions(laps), "raceId")
+        .withColumn("y", F.log(F.col("ms").cast("double")))
+        .join(levels, ["circuitId", "year"])
         .join(drivers, "driverId")
         .withColumn("prediction", pred)
         .withColumn("residual", F.col("y") - F.col("prediction"))

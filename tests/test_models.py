@@ -53,3 +53,10 @@ def test_finish_probability_learns_from_the_grid(spark, tmp_path):
     held_out = models.finish_probability_model(spark, str(tmp_path)).where("split = 'test'")
     assert held_out.groupBy("finished").agg(F.min("p_finish").alias("low"), F.max("p_finish").alias("high")).count() == 2
     assert held_out.where("finished").agg(F.min("p_finish")).first()[0] > held_out.where("not finished").agg(F.max("p_finish")).first()[0]
+
+
+def test_lap_examples_hold_what_the_model_needs(spark, sf):
+    """Texts that repeat the lap time, and values worked out from it, aren't shuffled or stored."""
+    laps = models.lap_examples(spark, sf)
+    assert laps.columns == ["raceId", "driverId", "lap", "ms", "circuitId", "year"]
+    assert laps.count() == laps.select("raceId", "driverId", "lap").distinct().count()

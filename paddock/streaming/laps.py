@@ -1,20 +1,22 @@
 """Streaming jobs over lap rows: de-duplication and laps led.
 
-A re-sent lap row may arrive at any time, so there is no watermark: the
-de-duplication state holds one key per (raceId, driverId, lap) seen, the
-smallest state that still recognises every repeat (rows with equal keys are
-copies).  On a cluster, use the RocksDB state store provider so this state
-lives on local disk rather than executor memory.
+A re-sent lap row may arrive at any time, so there is no watermark.  Stored
+laps are told by their keys in the stored table itself, so nothing is kept in
+the executors' memory for them (rows with equal keys are copies).  Laps led
+need a state: one key per leading lap seen.  On a cluster, use the RocksDB state
+store provider so that it lives on local disk rather than executor memory.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_int
 from paddock.operators.sinks import source_slot, work_root
 from paddock.operators.store import KeyedTable
+from paddock.plans.racing import enough_partitions
 from paddock.sources.tables import table_path
 from paddock.streaming.sources import read_stream, run_to_end
 
@@ -24,13 +26,22 @@ LAPS_LED_SCHEMA = "raceId bigint, driverId bigint, laps_led bigint, first_led bi
 
 
 def start_lap_dedup(laps_stream: DataFrame, sink: str, checkpoint: str):
-    """Append only the first arrival of every lap row to the Parquet table at ``sink``."""
-    first = laps_stream.dropDuplicates(LAP_KEY)
+    """Append only the first arrival of every lap row to the Parquet table at ``sink``.
+
+    Laps that are stored already are left out of each batch, so one that is
+    replayed after a stop stores nothing twice.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        try:
+            stored = batch.sparkSession.read.schema(batch.schema).parquet(sink).select(*[F.col(c).alias(f"_{c}") for c in LAP_KEY])
+            batch = batch.join(stored, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAP_KEY], "left_anti")
+        except AnalysisException:  # nothing stored yet
+            pass
+        batch.repartition(enough_partitions(batch), *LAP_KEY).dropDuplicates(LAP_KEY).write.mode("append").parquet(sink)
+
     return (
-        first.writeStream.format("parquet")
-        .option("path", sink)
+        laps_stream.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

@@ -112,3 +112,11 @@ def test_stream_jobs_read_tables_of_several_files(spark, data_dir, tmp_path):
     for job in (lap_streams.stream_laps_led, lap_streams.stream_dedup_lap_times, standing_streams.stream_delivery_ingest, standing_streams.stream_standings_latest):
         whole, parts = (Counter(tuple(r) for r in job(spark, r, dest=str(tmp_path / job.__name__ / n)).collect()) for n, r in (("one", source), ("many", root)))
         assert whole == parts, job.__name__
+
+
+def test_stored_laps_are_known_without_the_stream_state(spark, sf, tmp_path):
+    """Reading all laps again, as after the loss of a checkpoint, stores none of them twice."""
+    sink = str(tmp_path / "table")
+    for checkpoint in ("first", "second"):
+        run_to_end(lap_streams.start_lap_dedup(read_stream(spark, f"{sf}/lap_times.parquet"), sink, str(tmp_path / checkpoint)))
+    assert Counter(tuple(r) for r in spark.read.parquet(sink).collect()) == Counter(tuple(r) for r in duck(sf, "SELECT DISTINCT * FROM lap_times")[1])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.casts import as_double, as_int
 from paddock.functions.markers import without_marker
-from paddock.operators.store import KeyedTable
+from paddock.operators.store import MergedTable
 from paddock.sources.delivery import CSV_SUFFIX, assembled_table, find_headers, is_data_line
 
 STANDINGS_MEMBER_TABLE = "driver_standings"
@@ -89,11 +89,11 @@ def of_delivery(label: str) -> Column:
     return (F.col("archive") == archive) & (F.col("delivered_at") == F.timestamp_micros(F.lit(int(micros))))
 
 
-class StandingsStore(KeyedTable):
+class StandingsStore(MergedTable):
     """The stored standings table; its commit labels are the archive deliveries applied so far."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        super().__init__(spark, root, TYPED_SCHEMA, ["driverStandingsId"], buckets)
+        super().__init__(spark, root, TYPED_SCHEMA, ["driverStandingsId"], merge, buckets)
 
     def apply(self, typed_lines: DataFrame, labels: list[str]) -> int:
         """Merge typed lines, which are all those of the deliveries ``labels``, and commit them as one new version."""

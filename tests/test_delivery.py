@@ -270,3 +270,20 @@ def test_an_applied_archive_reads_only_its_own_lines(spark, root, tmp_path):
         scans = [line for line in plan.splitlines() if "FileScan" in line]
         assert scans and all(f"EqualTo(archive,{label.split('@')[0]})" in line for line in scans)
     assert {r.archive for r in store.current().select("archive").distinct().collect()} <= {labels[0].split("@")[0] for labels, _ in plans}
+
+
+def test_small_deliveries_do_not_rewrite_the_store(spark, tmp_path):
+    def typed(ids, day):
+        columns = "0L AS raceId", "0L AS driverId", "1D AS points", "1 AS position", "'1' AS positionText", "0 AS wins"
+        rows = spark.range(*ids).selectExpr("id AS driverStandingsId", *columns, f"'day {day}' AS archive")
+        return rows.selectExpr("*", f"timestamp_seconds({day}) AS delivered_at", "1L AS line_no")
+
+    store = StandingsStore(spark, str(tmp_path), buckets=2)
+    store.apply(typed((0, 400), 0), ["first"])
+    for day in range(1, 13):
+        store.apply(typed((350 + 50 * day, 401 + 50 * day), day), [f"day {day}"])  # one standing comes again the day after
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/data").count()
+    assert written <= 3 * (400 + 12 * 51)
+    rows = {r.driverStandingsId: r.archive for r in store.current().collect()}
+    assert len(rows) == store.current().count() == 1001
+    assert rows[0] == "day 0" and rows[450] == "day 2" and rows[1000] == "day 12"
